@@ -1,0 +1,33 @@
+"""Join helpers that keep large inputs from shuffling or skewing."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from workforce_analytics.sources.workspace import ensure_checkpoint_dir
+
+# Largest number of rows a small side may hold to be broadcast to every task.
+BROADCAST_ROW_LIMIT = 200_000
+
+
+def join_small(
+    large: DataFrame,
+    small: DataFrame,
+    on: Sequence[str],
+    how: str = "left",
+    max_rows: int = BROADCAST_ROW_LIMIT,
+) -> DataFrame:
+    """Join ``large`` to an aggregated ``small`` side without shuffling ``large`` when possible.
+
+    ``small`` is checkpointed (which also cuts its lineage) and its rows are counted; it is
+    broadcast only when it holds at most ``max_rows`` rows.  Otherwise the join is left to the
+    planner as a shuffle join, where adaptive execution splits skewed keys.
+    """
+    ensure_checkpoint_dir(small.sparkSession)
+    small = small.checkpoint(eager=True)
+    if small.limit(max_rows + 1).count() <= max_rows:
+        small = F.broadcast(small)
+    return large.join(small, list(on), how)
