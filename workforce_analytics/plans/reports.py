@@ -11,7 +11,18 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from workforce_analytics.functions import columns as cols
-from workforce_analytics.operators import compensation, health, latest, scores, trends
+from workforce_analytics.operators import (
+    compensation,
+    current,
+    headcount,
+    health,
+    history,
+    latest,
+    quality,
+    retention,
+    scores,
+    trends,
+)
 from workforce_analytics.sources import curate, star, tables
 
 # Columns that must be present before scoring, and that a missing-column check reports.
@@ -129,3 +140,151 @@ def latest_snapshot_per_employee(spark: SparkSession, data_dir: str) -> DataFram
 
 def attrition_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.attrition_drivers(workforce(spark, data_dir))
+
+
+def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return tables.read_parquet_table(spark, data_dir, name)
+
+
+def separations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _table(spark, data_dir, tables.SEPARATIONS_TABLE)
+
+
+def employees(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _table(spark, data_dir, tables.EMPLOYEE_TABLE)
+
+
+def compensation_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _table(spark, data_dir, tables.COMPENSATION_TABLE)
+
+
+def input_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.input_quality(workforce(spark, data_dir))
+
+
+def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.null_profile(workforce(spark, data_dir))
+
+
+def range_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.range_violations(workforce(spark, data_dir))
+
+
+def duplicate_snapshot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.duplicate_snapshot_keys(workforce(spark, data_dir))
+
+
+def orphan_job_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.orphan_job_codes(workforce(spark, data_dir), _table(spark, data_dir, tables.JOB_TABLE))
+
+
+def orphan_compensation_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.orphan_compensation_rows(workforce(spark, data_dir), compensation_facts(spark, data_dir))
+
+
+def dim_employee_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.dim_employee_fanout(workforce(spark, data_dir), employees(spark, data_dir))
+
+
+def snapshot_after_termination(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.snapshot_after_termination(workforce(spark, data_dir), separations(spark, data_dir))
+
+
+def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.late_arrival_report(workforce(spark, data_dir))
+
+
+def attrition_risk_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return current.attrition_risk_latest(workforce(spark, data_dir))
+
+
+def key_talent_flight_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    return current.key_talent_flight_risk(workforce(spark, data_dir))
+
+
+def top_flight_risk_per_unit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return current.top_flight_risk_per_unit(workforce(spark, data_dir))
+
+
+def mobility_candidates_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
+    return current.mobility_candidates_top_k(workforce(spark, data_dir))
+
+
+def comp_anomaly_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return current.comp_anomaly_latest(workforce(spark, data_dir))
+
+
+def diversity_mix_by_unit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return current.diversity_mix_by_unit(workforce(spark, data_dir), employees(spark, data_dir))
+
+
+def gender_pay_gap_by_grade(spark: SparkSession, data_dir: str) -> DataFrame:
+    return current.gender_pay_gap_by_grade(workforce(spark, data_dir), employees(spark, data_dir))
+
+
+def employee_scd2_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.employee_scd2_history(employees(spark, data_dir))
+
+
+def point_in_time_employee_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.point_in_time_employee_join(workforce(spark, data_dir), employees(spark, data_dir))
+
+
+def compensation_as_of_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.compensation_as_of_join(workforce(spark, data_dir), compensation_facts(spark, data_dir))
+
+
+def pay_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.pay_change_history(compensation_facts(spark, data_dir))
+
+
+def comp_grade_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.comp_grade_mismatch(workforce(spark, data_dir), compensation_facts(spark, data_dir))
+
+
+def unit_transfer_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.unit_transfer_flows(workforce(spark, data_dir))
+
+
+def risk_bucket_escalations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.risk_bucket_escalations(workforce(spark, data_dir))
+
+
+def attrition_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return retention.attrition_backtest(workforce(spark, data_dir), separations(spark, data_dir))
+
+
+def risk_calibration_bins(spark: SparkSession, data_dir: str) -> DataFrame:
+    return retention.risk_calibration_bins(workforce(spark, data_dir), separations(spark, data_dir))
+
+
+def separations_by_reason_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return retention.separations_by_reason_month(separations(spark, data_dir))
+
+
+def attrition_rate_actual(spark: SparkSession, data_dir: str) -> DataFrame:
+    return retention.attrition_rate_actual(workforce(spark, data_dir), separations(spark, data_dir))
+
+
+def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return retention.cohort_retention(workforce(spark, data_dir))
+
+
+def tenure_survival_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    return retention.tenure_survival_curve(workforce(spark, data_dir), separations(spark, data_dir))
+
+
+def distinct_headcount_by_unit_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return headcount.distinct_headcount_by_unit_month(workforce(spark, data_dir))
+
+
+def approx_distinct_employees_by_unit_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return headcount.approx_distinct_employees_by_unit_month(workforce(spark, data_dir))
+
+
+def attrition_bucket_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return headcount.attrition_bucket_trend(workforce(spark, data_dir))
+
+
+def engagement_trend_by_unit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return headcount.engagement_trend_by_unit(workforce(spark, data_dir))
