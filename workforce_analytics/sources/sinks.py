@@ -59,8 +59,8 @@ def merge_rows(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> Data
     Keys compare with plain equality, so a NULL key part never matches; repeated keys stay.
     """
     batch_keys = batch.select(*[quoted(k) for k in keys]).distinct()
-    kept = target.join(batch_keys, list(keys), "left_anti")
-    return kept.unionByName(batch)
+    kept = target.join(batch_keys, list(keys), "left_anti").select(*[quoted(c) for c in target.columns])
+    return kept.unionByName(batch.select(*[quoted(c) for c in target.columns]))
 
 
 def merge_into(spark: SparkSession, target: str, batch: DataFrame, keys: Sequence[str], fmt: str = "parquet") -> DataFrame:

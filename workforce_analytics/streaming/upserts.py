@@ -1,0 +1,64 @@
+"""Idempotent per-batch upserts into month-partitioned Parquet folders.
+
+A micro-batch only rewrites the month partitions it touches: those partitions are read back
+(partition pruning), merged with the batch, staged, and written with dynamic partition
+overwrite.  Replaying a batch after a restart rewrites the same partitions with the same rows,
+so the result never depends on how often or in which order batches ran.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from workforce_analytics.operators.latest import latest_rows
+from workforce_analytics.sources.sinks import stage
+
+
+def read_folder(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet rows under ``path``, or None before anything was written."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None
+
+
+def touched_partitions(batch: DataFrame, partition: str) -> list:
+    """Distinct partition values of a micro-batch (a handful of months, not data rows)."""
+    return [row[0] for row in batch.select(partition).distinct().collect()]
+
+
+def overwrite_partitions(df: DataFrame, path: str, partition: str) -> None:
+    (
+        df.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(partition)
+        .parquet(path)
+    )
+
+
+def upsert_latest_partitions(
+    batch: DataFrame, path: str, keys: Sequence[str], order: Sequence[Column], partition: str, purpose: str
+) -> list:
+    """Keep one row per key in the month-partitioned folder: the first by ``order`` among the
+    stored rows and the batch.  Returns the partition values that were rewritten."""
+    spark = batch.sparkSession
+    months = touched_partitions(batch, partition)
+    if not months:
+        return months
+    stored = read_folder(spark, path)
+    rows = batch
+    if stored is not None:
+        stored = stored.withColumn(partition, F.col(partition).cast(batch.schema[partition].dataType))
+        rows = stored.where(F.col(partition).isin(months)).select(*batch.columns).unionByName(batch)
+    merged = latest_rows(rows, keys, order)
+    overwrite_partitions(stage(merged, purpose), path, partition)
+    return months
+
+
+def replace_batch_partition(batch: DataFrame, path: str, batch_id: int) -> None:
+    """Write a micro-batch's rows under its own batch-id partition, replacing any earlier attempt."""
+    overwrite_partitions(batch.withColumn("_batch_id", F.lit(batch_id)), path, "_batch_id")
