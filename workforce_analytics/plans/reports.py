@@ -14,10 +14,12 @@ from workforce_analytics.functions import columns as cols
 from workforce_analytics.operators import (
     compensation,
     current,
+    drift,
     headcount,
     health,
     history,
     latest,
+    model,
     quality,
     retention,
     scores,
@@ -288,3 +290,19 @@ def attrition_bucket_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def engagement_trend_by_unit(spark: SparkSession, data_dir: str) -> DataFrame:
     return headcount.engagement_trend_by_unit(workforce(spark, data_dir))
+
+
+def feature_drift_psi(spark: SparkSession, data_dir: str) -> DataFrame:
+    return drift.feature_drift_psi(workforce(spark, data_dir))
+
+
+def attrition_model_train(spark: SparkSession, data_dir: str) -> DataFrame:
+    return model.train_and_test(workforce(spark, data_dir), separations(spark, data_dir))
+
+
+def attrition_model_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    return model.score_current(workforce(spark, data_dir), separations(spark, data_dir))
+
+
+def attrition_model_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
+    return model.time_ordered_tuning(workforce(spark, data_dir), separations(spark, data_dir))
