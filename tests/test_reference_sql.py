@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from oracle import SQL_DIR, assert_same_rows, reference_sql
-from workforce_analytics.plans import reports
+from workforce_analytics.plans import reports, runs
 
 # Columns whose last bits depend on summation order are compared with a tolerance.
 TOLERANCE = 1e-9
@@ -15,8 +15,8 @@ NAMES = sorted(p.stem for p in SQL_DIR.glob("*.sql"))
 
 @pytest.mark.parametrize("name", NAMES)
 def test_matches_reference_sql(spark, sf_dir, name):
-    frame = getattr(reports, name)(spark, sf_dir)
-    assert_same_rows(frame, sf_dir, reference_sql(name), TOLERANCE)
+    query = getattr(reports, name, None) or getattr(runs, name)
+    assert_same_rows(query(spark, sf_dir), sf_dir, reference_sql(name), TOLERANCE)
 
 
 @pytest.mark.parametrize("name", ["attrition_risk", "compensation_anomaly", "workforce_health", "demand_forecast"])
