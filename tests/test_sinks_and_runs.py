@@ -118,3 +118,14 @@ def test_star_run_counts_joined_rows(spark, sf_dir):
     out = {r["metric"]: r["row_count"] for r in runs.star_scoring_run(spark, sf_dir).collect()}
     joined = runs.source_sql(spark, sf_dir).count()
     assert out["source_row_count"] == joined == out["attrition_row_count"]
+
+
+def test_failed_input_check_stops_before_writing(spark, database):
+    # Made-up rows: one has no employee id.
+    rows = golden(spark).union(golden(spark).limit(1).withColumn("employee_id", F.lit(None).cast("long")))
+    rows.createOrReplaceTempView("golden_rows_with_gap")
+    profile = _profile(database, validate_input=True)
+    profile["source"] = {"gold_hr_table": "golden_rows_with_gap"}
+    with pytest.raises(ValueError, match="1 rows have a NULL employee_id"):
+        scoring_run.run_scoring(spark, profile)
+    assert not spark.catalog.tableExists(f"{database}.attrition_table")

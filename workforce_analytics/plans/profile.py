@@ -76,6 +76,7 @@ class Profile:
     column_mappings: Mapping[str, str] = field(default_factory=dict)
     use_cases: Mapping[str, Mapping[str, Any]] = field(default_factory=dict)
     run_log: RunLogSettings = field(default_factory=RunLogSettings)
+    validate_input: bool = False
 
     @classmethod
     def from_mapping(cls, raw: Mapping[str, Any]) -> Profile:
@@ -121,6 +122,7 @@ class Profile:
             column_mappings=dict(raw.get("column_mappings") or {}),
             use_cases=use_cases,
             run_log=run_log,
+            validate_input=bool(raw.get("validate_input", False)),
         )
 
     @property

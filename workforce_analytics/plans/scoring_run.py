@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from workforce_analytics.operators import compensation, health, scores, trends
+from workforce_analytics.functions.columns import LOGICAL_COLUMNS
+from workforce_analytics.operators.quality import validate_input
 from workforce_analytics.plans.profile import OUTPUT_KEYS, Profile
 from workforce_analytics.sources.sinks import stage, write_table
 from workforce_analytics.sources.tables import load_source
@@ -117,6 +119,9 @@ def run_scoring(spark: SparkSession, profile: Profile | Mapping[str, Any]) -> di
         profile = Profile.from_mapping(profile)
     _check_targets(spark, profile)
     source = load_source(spark, profile.source)
+    if profile.validate_input:
+        binding = profile.binding()
+        validate_input(source, list(dict.fromkeys(binding.names(LOGICAL_COLUMNS))), binding)
     if str(profile.source.get("sql_query") or "").strip():
         source = stage(source, "source")
     results = compute_results(source, profile)
