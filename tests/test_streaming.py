@@ -8,6 +8,7 @@ from workforce_analytics.operators import latest
 from workforce_analytics.operators.retention import latest_separations
 from workforce_analytics.plans import reports
 from workforce_analytics.streaming import separations_stream, snapshot_ingest
+from workforce_analytics.streaming.upserts import prepare_folder
 
 
 def _land(frame, folder, parts, prefix):
@@ -47,6 +48,8 @@ def test_snapshot_ingest_resumes(spark, tmp_path, data_root):
 def test_replayed_batch_changes_nothing(spark, tmp_path, data_root):
     fact = reports.workforce(spark, str(data_root / "sf0.001"))
     paths = snapshot_ingest.IngestPaths(str(tmp_path / "c"), str(tmp_path / "q"), str(tmp_path / "k"))
+    prepare_folder(spark, paths.curated, snapshot_ingest.curated_schema(fact.schema), snapshot_ingest.MONTH)
+    prepare_folder(spark, paths.quarantine, snapshot_ingest.quarantine_schema(fact.schema), snapshot_ingest.BATCH)
     write = snapshot_ingest.snapshot_batch_writer(paths)
     write(fact, 0)
     first = _rows(snapshot_ingest.curated_rows(spark, paths, fact.schema))

@@ -15,7 +15,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from workforce_analytics.functions.expressions import month_start
-from workforce_analytics.streaming.upserts import overwrite_partitions, read_folder, upsert_latest_partitions
+from workforce_analytics.streaming.upserts import (
+    overwrite_partitions,
+    prepare_folder,
+    read_folder,
+    upsert_latest_partitions,
+)
 
 MONTH = "_termination_month"
 VOLUNTARY = "Voluntary"
@@ -25,10 +30,15 @@ MONTHLY_SCHEMA = T.StructType(
         T.StructField("month", T.DateType()),
         T.StructField("separations", T.LongType()),
         T.StructField("regretted_voluntary", T.LongType()),
+        T.StructField(MONTH, T.DateType()),
     ]
 )
 
 
+def separations_schema(schema: T.StructType) -> T.StructType:
+    return T.StructType([*schema.fields, T.StructField(MONTH, T.DateType())])
+
+
 @dataclass(frozen=True)
 class LeaverPaths:
     separations: str
@@ -53,9 +63,7 @@ def leaver_batch_writer(paths: LeaverPaths):
         months = upsert_latest_partitions(rows, paths.separations, ["Employee_ID", "Termination_Date"], order, MONTH, "separations")
         if not months:
             return
-        spark = batch.sparkSession
-        stored = spark.read.parquet(paths.separations)
-        stored = stored.withColumn(MONTH, F.col(MONTH).cast("date")).where(F.col(MONTH).isin(months))
+        stored = read_folder(batch.sparkSession, paths.separations, rows.schema).where(F.col(MONTH).isin(months))
         overwrite_partitions(monthly_counts(stored), paths.monthly, MONTH)
 
     return write
@@ -63,6 +71,9 @@ def leaver_batch_writer(paths: LeaverPaths):
 
 def start_leaver_counts(stream: DataFrame, paths: LeaverPaths, available_now: bool = True):
     """Start the monthly leaver-count query over a streaming frame of separation records."""
+    spark = stream.sparkSession
+    prepare_folder(spark, paths.separations, separations_schema(stream.schema), MONTH)
+    prepare_folder(spark, paths.monthly, MONTHLY_SCHEMA, MONTH)
     writer = stream.writeStream.foreachBatch(leaver_batch_writer(paths)).option("checkpointLocation", paths.checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
@@ -71,7 +82,4 @@ def start_leaver_counts(stream: DataFrame, paths: LeaverPaths, available_now: bo
 
 def leaver_counts(spark: SparkSession, paths: LeaverPaths) -> DataFrame:
     """The monthly counts as they stand."""
-    stored = read_folder(spark, paths.monthly)
-    if stored is None:
-        return spark.createDataFrame([], MONTHLY_SCHEMA)
-    return stored.select(F.col("month").cast("date").alias("month"), "separations", "regretted_voluntary")
+    return read_folder(spark, paths.monthly, MONTHLY_SCHEMA).select("month", "separations", "regretted_voluntary")

@@ -12,14 +12,29 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 from pyspark.sql.types import StructType
 
 from workforce_analytics.functions.columns import GOLD_BINDING, ColumnBinding, quoted
 from workforce_analytics.functions.expressions import month_start
 from workforce_analytics.operators.latest import load_order
-from workforce_analytics.streaming.upserts import read_folder, replace_batch_partition, upsert_latest_partitions
+from workforce_analytics.streaming.upserts import (
+    prepare_folder,
+    read_folder,
+    replace_batch_partition,
+    upsert_latest_partitions,
+)
 
 MONTH = "_snapshot_month"
+BATCH = "_batch_id"
+
+
+def curated_schema(schema: StructType) -> StructType:
+    return T.StructType([*schema.fields, T.StructField(MONTH, T.DateType())])
+
+
+def quarantine_schema(schema: StructType) -> StructType:
+    return T.StructType([*schema.fields, T.StructField(BATCH, T.LongType())])
 
 
 @dataclass(frozen=True)
@@ -46,6 +61,9 @@ def start_snapshot_ingest(
     stream: DataFrame, paths: IngestPaths, binding: ColumnBinding = GOLD_BINDING, available_now: bool = True
 ):
     """Start the ingest query over a streaming frame of snapshot records."""
+    spark = stream.sparkSession
+    prepare_folder(spark, paths.curated, curated_schema(stream.schema), MONTH)
+    prepare_folder(spark, paths.quarantine, quarantine_schema(stream.schema), BATCH)
     writer = stream.writeStream.foreachBatch(snapshot_batch_writer(paths, binding)).option(
         "checkpointLocation", paths.checkpoint
     )
@@ -56,15 +74,11 @@ def start_snapshot_ingest(
 
 def curated_rows(spark: SparkSession, paths: IngestPaths, schema: StructType) -> DataFrame:
     """The curated table as it stands, with the source's columns."""
-    stored = read_folder(spark, paths.curated)
-    if stored is None:
-        return spark.createDataFrame([], schema)
+    stored = read_folder(spark, paths.curated, curated_schema(schema))
     return stored.select(*[quoted(c) for c in schema.fieldNames()])
 
 
 def quarantined_rows(spark: SparkSession, paths: IngestPaths, schema: StructType) -> DataFrame:
     """Rows set aside for lacking an employee id or a snapshot date, unchanged."""
-    stored = read_folder(spark, paths.quarantine)
-    if stored is None:
-        return spark.createDataFrame([], schema)
+    stored = read_folder(spark, paths.quarantine, quarantine_schema(schema))
     return stored.select(*[quoted(c) for c in schema.fieldNames()])

@@ -10,20 +10,22 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from workforce_analytics.operators.latest import latest_rows
 from workforce_analytics.sources.sinks import stage
 
 
-def read_folder(spark: SparkSession, path: str) -> DataFrame | None:
-    """The Parquet rows under ``path``, or None before anything was written."""
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+def prepare_folder(spark: SparkSession, path: str, schema: StructType, partition: str) -> None:
+    """Create the partitioned folder if it is missing (appending no rows changes nothing)."""
+    spark.createDataFrame([], schema).write.mode("append").partitionBy(partition).parquet(path)
+
+
+def read_folder(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The rows stored under a folder made by :func:`prepare_folder`, with the given schema."""
+    return spark.read.schema(schema).parquet(path)
 
 
 def touched_partitions(batch: DataFrame, partition: str) -> list:
@@ -49,11 +51,8 @@ def upsert_latest_partitions(
     months = touched_partitions(batch, partition)
     if not months:
         return months
-    stored = read_folder(spark, path)
-    rows = batch
-    if stored is not None:
-        stored = stored.withColumn(partition, F.col(partition).cast(batch.schema[partition].dataType))
-        rows = stored.where(F.col(partition).isin(months)).select(*batch.columns).unionByName(batch)
+    stored = read_folder(spark, path, batch.schema)
+    rows = stored.where(F.col(partition).isin(months)).select(*batch.columns).unionByName(batch)
     merged = latest_rows(rows, keys, order)
     overwrite_partitions(stage(merged, purpose), path, partition)
     return months
