@@ -1,0 +1,26 @@
+"""The size-checked join gives the same rows whether it broadcasts or salts."""
+
+from __future__ import annotations
+
+from pyspark.sql import functions as F
+
+from workforce_analytics.operators.joins import join_small
+
+
+def _rows(df):
+    return sorted(map(tuple, df.select("k", "v", "n").collect()), key=str)
+
+
+def test_salted_fallback_equals_broadcast(spark):
+    # Made-up rows: key 1 holds most of the large side, key None never matches.
+    large = spark.createDataFrame(
+        [(1, i) for i in range(300)] + [(2, 1), (3, 2), (None, 3), (1, 5), (1, 5)], "k INT, v INT"
+    )
+    small = large.where(F.col("k").isNotNull()).groupBy("k").agg(F.count(F.lit(1)).alias("n")).where("k <> 3")
+    for how in ("left", "inner"):
+        broadcast = join_small(large, small, ["k"], how)
+        salted = join_small(large, small, ["k"], how, max_rows=0, hot_key_rows=100, salt_buckets=4)
+        plan = salted._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan or "ShuffledHashJoin" in plan
+        assert _rows(broadcast) == _rows(salted)
+        assert broadcast.count() == (305 if how == "left" else 303)

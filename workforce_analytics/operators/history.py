@@ -5,7 +5,8 @@ Point-in-time ("as-of") lookups never pair every fact row with every version.  T
 over each employee's timeline carries the version in effect forward.  An employee's timeline
 holds one row per distinct date, so no task sees more than one employee's history; the result
 is then joined back to the fact rows on (employee, date), a key that even the open-position id
-spreads over every month.
+spreads over every month.  That join-back is size-checked: the lookup is broadcast when small,
+and otherwise joined with hot keys salted.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 
 from workforce_analytics.functions.columns import GOLD_BINDING, ColumnBinding, numeric, quoted
 from workforce_analytics.functions.expressions import band_rank, safe_ratio, unit_key
+from workforce_analytics.operators.joins import join_small
 from workforce_analytics.operators.latest import latest_per_employee_date, latest_rows
 from workforce_analytics.operators.scores import attrition_columns
 
@@ -66,7 +68,7 @@ def point_in_time_employee_join(df: DataFrame, employees: DataFrame, binding: Co
     )
     keys = df.where(quoted(emp).isNotNull() & quoted(date).isNotNull()).select(quoted(emp), quoted(date)).distinct()
     lookup = as_of_lookup(keys, versions, emp, date, "dim_date", ["Gender", "Ethnicity", "Email_Address"])
-    return df.select(quoted(rec), quoted(emp), quoted(date)).join(lookup, [emp, date], "left").select(
+    return join_small(df.select(quoted(rec), quoted(emp), quoted(date)), lookup, [emp, date], "left").select(
         rec, emp, date, "dim_date", "Gender", "Ethnicity", "Email_Address"
     )
 
@@ -86,7 +88,7 @@ def compensation_as_of_join(df: DataFrame, compensation: DataFrame, binding: Col
     )
     keys = df.where(quoted(emp).isNotNull() & quoted(date).isNotNull()).select(quoted(emp), quoted(date)).distinct()
     lookup = as_of_lookup(keys, versions, emp, date, "pay_date", ["base_pay"])
-    return df.select(quoted(rec), quoted(emp), quoted(date)).join(lookup, [emp, date], "left").select(
+    return join_small(df.select(quoted(rec), quoted(emp), quoted(date)), lookup, [emp, date], "left").select(
         rec, emp, date, "pay_date", "base_pay"
     )
 

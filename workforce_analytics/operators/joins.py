@@ -4,14 +4,28 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from workforce_analytics.functions.columns import quoted
 from workforce_analytics.sources.workspace import ensure_checkpoint_dir
 
 # Largest number of rows a small side may hold to be broadcast to every task.
 BROADCAST_ROW_LIMIT = 200_000
 
+# A join key with more rows than this on the large side is split over several tasks.
+HOT_KEY_ROWS = 1_000_000
+
+# Number of pieces a hot join key is split into.
+SALT_BUCKETS = 32
+
+
+def _any_null(keys: Sequence[str]) -> Column:
+    out = F.lit(False)
+    for k in keys:
+        out = out | quoted(k).isNull()
+    return out
+
 
 def join_small(
     large: DataFrame,
@@ -19,15 +33,43 @@ def join_small(
     on: Sequence[str],
     how: str = "left",
     max_rows: int = BROADCAST_ROW_LIMIT,
+    hot_key_rows: int = HOT_KEY_ROWS,
+    salt_buckets: int = SALT_BUCKETS,
 ) -> DataFrame:
-    """Join ``large`` to an aggregated ``small`` side without shuffling ``large`` when possible.
+    """Join ``large`` to a smaller ``small`` side without shuffling ``large`` onto hot keys.
 
-    ``small`` is checkpointed (which also cuts its lineage) and its rows are counted; it is
-    broadcast only when it holds at most ``max_rows`` rows.  Otherwise the join is left to the
-    planner as a shuffle join, where adaptive execution splits skewed keys.
+    ``small`` is checkpointed (which also cuts its lineage) and its rows are counted.  With at
+    most ``max_rows`` rows it is broadcast and ``large`` does not move.  Otherwise the join
+    shuffles on the key plus a salt.  Keys holding more than ``hot_key_rows`` rows of ``large``
+    (found with a partial/final aggregate, at most ``rows / hot_key_rows`` of them) take a
+    salt from a hash of the row's values, and their ``small`` rows are repeated once per salt;
+    rows with a NULL key part, which match nothing, are spread the same way.  Every other key
+    keeps salt 0, so ``small`` is only copied for the hot keys.  ``how`` is ``left`` or ``inner``.
     """
-    ensure_checkpoint_dir(small.sparkSession)
+    if how not in ("left", "inner"):
+        raise ValueError("join_small supports left and inner joins")
+    spark = small.sparkSession
+    ensure_checkpoint_dir(spark)
     small = small.checkpoint(eager=True)
     if small.limit(max_rows + 1).count() <= max_rows:
-        small = F.broadcast(small)
-    return large.join(small, list(on), how)
+        return large.join(F.broadcast(small), list(on), how)
+    hot = (
+        large.where(~_any_null(on))
+        .groupBy(*[quoted(k) for k in on])
+        .agg(F.count(F.lit(1)).alias("_rows"))
+        .where(F.col("_rows") > hot_key_rows)
+        .select(*on, F.lit(True).alias("_hot"))
+        .checkpoint(eager=True)
+    )
+    hot = F.broadcast(hot)
+    spread = F.pmod(F.xxhash64(*[quoted(c) for c in large.columns]), F.lit(salt_buckets))
+    salted_large = (
+        large.join(hot, list(on), "left")
+        .withColumn("_salt", F.when(F.col("_hot") | _any_null(on), spread).otherwise(F.lit(0).cast("long")))
+        .drop("_hot")
+    )
+    copies = F.when(F.col("_hot"), F.sequence(F.lit(0).cast("long"), F.lit(salt_buckets - 1).cast("long"))).otherwise(
+        F.array(F.lit(0).cast("long"))
+    )
+    salted_small = small.join(hot, list(on), "left").withColumn("_salt", F.explode(copies)).drop("_hot")
+    return salted_large.join(salted_small, [*on, "_salt"], how).drop("_salt")
