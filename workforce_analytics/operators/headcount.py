@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from workforce_analytics.functions.columns import GOLD_BINDING, ColumnBinding, numeric, quoted
@@ -12,7 +12,12 @@ from workforce_analytics.operators.scores import attrition_columns
 
 
 def distinct_headcount_by_unit_month(df: DataFrame, binding: ColumnBinding = GOLD_BINDING) -> DataFrame:
-    """Distinct employees, open-position rows and FTE per unit (case and spacing ignored) and month.
+    """Distinct employees, open-position rows and FTE per unit (case and spacing ignored) and month."""
+    return headcount_by_group_month(df, unit_key(quoted(binding("business_unit"))), "unit", binding)
+
+
+def headcount_by_group_month(df: DataFrame, group: Column, name: str, binding: ColumnBinding = GOLD_BINDING) -> DataFrame:
+    """Distinct employees, open-position rows and FTE per ``group`` value and month.
 
     FTE sums the latest-loaded row of each real employee's (employee, date) within the group.
     Real employees are de-duplicated first; the open-position rows, which may hold a large share
@@ -20,7 +25,7 @@ def distinct_headcount_by_unit_month(df: DataFrame, binding: ColumnBinding = GOL
     """
     emp, date = binding("employee_id"), binding("event_date")
     dated = df.where(quoted(date).isNotNull()).select(
-        unit_key(quoted(binding("business_unit"))).alias("unit"),
+        group.alias("unit"),
         month_start(quoted(date)).alias("month"),
         quoted(emp).alias("_e"),
         quoted(date).alias("_d"),
@@ -32,11 +37,24 @@ def distinct_headcount_by_unit_month(df: DataFrame, binding: ColumnBinding = GOL
     people = latest_rows(dated.where("_real"), ["unit", "_e", "_d"], [F.col("_load").desc(), F.col("_rec").desc()])
     others = dated.where(~F.col("_real"))
     rows = people.unionByName(others)
-    return rows.groupBy("unit", "month").agg(
+    out = rows.groupBy("unit", "month").agg(
         F.count_distinct(F.when(F.col("_real"), F.col("_e"))).alias("employees"),
         F.count_if(F.col("_e") == F.lit(OPEN_POSITION_ID)).alias("open_positions"),
         F.coalesce(F.sum(F.when(F.col("_real"), F.col("_fte"))), F.lit(0.0)).alias("fte"),
     )
+    return out.withColumnRenamed("unit", name)
+
+
+def headcount_by_job_family_month(df: DataFrame, jobs: DataFrame, binding: ColumnBinding = GOLD_BINDING) -> DataFrame:
+    """Distinct employees, open-position rows and FTE per job family of the job dimension and month.
+
+    Rows whose job code the dimension does not know fall in the NULL family.  The job catalogue is
+    small and is broadcast by the planner from its file size, so the snapshot does not shuffle
+    for the lookup.
+    """
+    catalogue = jobs.select(F.col("ID").alias("_job_id"), F.col("Job_Family").alias("_family"))
+    joined = df.join(catalogue, quoted(binding("job_code")) == F.col("_job_id"), "left")
+    return headcount_by_group_month(joined, F.col("_family"), "job_family", binding)
 
 
 def approx_distinct_employees_by_unit_month(

@@ -185,3 +185,36 @@ def tenure_survival_curve(df: DataFrame, separations: DataFrame, binding: Column
     )
     survival = F.when(F.col("_zero") > 0, F.lit(0.0)).otherwise(F.exp("_log"))
     return curve.select("unit", F.col("days").cast("int").alias("days"), F.col("at_risk").cast("long").alias("at_risk"), "events", survival.alias("survival"))
+
+
+def attrition_rate_by_unit_month(df: DataFrame, separations: DataFrame, binding: ColumnBinding = GOLD_BINDING) -> DataFrame:
+    """Realised monthly attrition per business unit (case and spacing ignored).
+
+    ``employees`` counts distinct real employees with a snapshot in the unit and month.  A leaver
+    belongs to the unit of their latest-loaded snapshot dated on or before the termination
+    (an as-of lookup over each employee's timeline, not a pairing of rows); ``leavers`` counts
+    distinct employees terminated in the month, double entries once.  Units and months come
+    from the snapshot; leavers whose unit or month has no snapshot rows are not reported.
+    """
+    from workforce_analytics.operators.history import as_of_lookup
+
+    emp, date = binding("employee_id"), binding("event_date")
+    rows = latest_per_employee_date(df, binding).select(
+        quoted(emp), quoted(date), unit_key(quoted(binding("business_unit"))).alias("unit")
+    )
+    present = rows.groupBy("unit", month_start(quoted(date)).alias("month")).agg(
+        F.count_distinct(quoted(emp)).alias("employees")
+    )
+    terminations = separations.select(F.col("Employee_ID").alias(emp), F.col("Termination_Date").alias(date)).distinct()
+    versions = rows.select(quoted(emp), quoted(date).alias("_seen"), "unit")
+    at_exit = as_of_lookup(terminations, versions, emp, date, "_seen", ["unit"]).where(F.col("_seen").isNotNull())
+    leavers = at_exit.groupBy("unit", month_start(quoted(date)).alias("month")).agg(
+        F.count_distinct(quoted(emp)).alias("leavers")
+    )
+    joined = present.join(
+        leavers, (present.month == leavers.month) & present.unit.eqNullSafe(leavers.unit), "left"
+    ).select(present.unit, present.month, "employees", F.coalesce(leavers.leavers, F.lit(0)).alias("leavers"))
+    return joined.select(
+        "unit", "month", "employees", "leavers",
+        safe_ratio(F.col("leavers").cast("double"), F.col("employees").cast("double")).alias("attrition_rate"),
+    )

@@ -306,3 +306,11 @@ def attrition_model_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def attrition_model_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.time_ordered_tuning(workforce(spark, data_dir), separations(spark, data_dir))
+
+
+def headcount_by_job_family_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return headcount.headcount_by_job_family_month(workforce(spark, data_dir), _table(spark, data_dir, tables.JOB_TABLE))
+
+
+def attrition_rate_by_unit_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return retention.attrition_rate_by_unit_month(workforce(spark, data_dir), separations(spark, data_dir))
