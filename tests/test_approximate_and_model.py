@@ -61,3 +61,14 @@ def test_classifier_beats_rule_score(spark, data_root):
     model_auc = evaluator.setRawPredictionCol("leave_probability").evaluate(out)
     rule_auc = evaluator.setRawPredictionCol("s").evaluate(rule)
     assert model_auc >= 0.62 and model_auc >= rule_auc + 0.05, (model_auc, rule_auc)
+
+
+def test_feature_drift_properties(spark, sf_dir):
+    fact = reports.workforce(spark, sf_dir)
+    out = reports.feature_drift_psi(spark, sf_dir)
+    first = fact.agg(F.min(F.trunc("Snapshot_Date", "month"))).first()[0]
+    reference = out.where(F.col("month") == first).collect()
+    assert len(reference) == 8 and all(abs(r["psi"]) < 1e-12 for r in reference)
+    assert out.where(F.col("psi") < 0).count() == 0
+    dated = fact.where(F.col("Snapshot_Date").isNotNull()).count()
+    assert out.agg(F.sum("rows")).first()[0] == 8 * dated

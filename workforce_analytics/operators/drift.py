@@ -18,6 +18,7 @@ from workforce_analytics.functions.columns import GOLD_BINDING, ColumnBinding, n
 from workforce_analytics.functions.expressions import month_start
 from workforce_analytics.operators.joins import join_small
 from workforce_analytics.operators.scores import ATTRITION_FEATURES
+from workforce_analytics.sources.workspace import ensure_checkpoint_dir
 
 MISSING_BIN = -1
 SHARE_FLOOR = 1e-4
@@ -51,7 +52,12 @@ def feature_drift_psi(
             F.size(F.filter(F.coalesce("cuts", F.array()), lambda c: c < F.col("value")))
         ),
     )
-    counts = binned.groupBy("month", "feature", "bin").agg(F.count(F.lit(1)).alias("n"))
+    # One row per (month, feature, bin): checkpointed so every later step reads this small
+    # table instead of scanning the snapshot again.
+    ensure_checkpoint_dir(df.sparkSession)
+    counts = binned.groupBy("month", "feature", "bin").agg(F.count(F.lit(1)).alias("n")).checkpoint(eager=True)
+    if reference_month is None:
+        ref_month = counts.agg(F.min("month")).scalar()
     share = counts.withColumn("p", F.col("n") / F.sum("n").over(Window.partitionBy("month", "feature")))
     ref_share = share.where(F.col("month") == ref_month).select("feature", "bin", F.col("p").alias("q"))
     all_bins = F.sequence(F.lit(MISSING_BIN), F.lit(bins - 1))
