@@ -99,3 +99,28 @@ def test_workforce_health(spark):
     assert got["Y"]["avg_engagement"] == pytest.approx(36.6667, abs=1e-4)
     for row in got.values():
         assert row["dei_ratio"] == 1.01 and row["forecast_hc"] == 54.0
+
+
+def test_single_pass_health_equals_result_based(spark, odd_dir):
+    from workforce_analytics.plans import reports
+
+    base = reports.workforce(spark, odd_dir)
+    from_results = health.workforce_health(
+        scores.attrition_risk(base), trends.demand_forecast(base), scores.flight_risk(base), scores.internal_mobility(base),
+        trends.diversity_forecast(base), compensation.compensation_anomaly(base), base,
+    )
+    single = health.workforce_health_from_snapshot(base)
+    a = {r["HR_Sector"]: r for r in from_results.collect()}
+    b = {r["HR_Sector"]: r for r in single.collect()}
+    assert set(a) == set(b)
+    for unit, row in a.items():
+        for col in from_results.columns[1:]:
+            if row[col] is None or b[unit][col] is None:
+                assert row[col] is None and b[unit][col] is None, (unit, col)
+            else:
+                assert row[col] == pytest.approx(b[unit][col], rel=1e-9, abs=1e-9), (unit, col)
+
+
+def test_single_pass_health_on_golden_rows(spark):
+    out = {r["business_unit"]: r["workforce_health_score"] for r in health.workforce_health_from_snapshot(golden(spark), BINDING).collect()}
+    assert out == {None: 44.0, "X": 74.49, "Y": 65.8}

@@ -16,13 +16,14 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from workforce_analytics.functions.columns import GOLD_BINDING, ColumnBinding, numeric, passthrough, quoted
 from workforce_analytics.functions.expressions import month_start, safe_ratio
 from workforce_analytics.operators.compensation import compensation_anomaly
 from workforce_analytics.operators.scores import attrition_columns, flight_risk_columns, mobility_columns
+from workforce_analytics.operators.trends import demand_forecast, diversity_forecast
 
 # Weight of each part of the health score; they are not normalised.
 HEALTH_WEIGHTS = {
@@ -232,3 +233,86 @@ def health_score_by_month(
     return assemble_health(
         inputs.join(monthly, ["month"], "left"), means, F.col("dei_ratio"), F.col("forecast_hc"), binding, weights, by=["month"]
     )
+
+
+def workforce_health_from_snapshot(
+    df: DataFrame,
+    binding: ColumnBinding = GOLD_BINDING,
+    weights: Mapping[str, float] = HEALTH_WEIGHTS,
+    growth_factor: float = 1.01,
+    improvement_rate: float = 0.01,
+) -> DataFrame:
+    """:func:`workforce_health` computed straight from the snapshot in three scans.
+
+    One scan feeds the band statistics (broadcast), one computes all four row scores and the
+    three unit inputs and aggregates them once by (employee, unit), and one feeds the monthly
+    forecasts whose maxima enter the score.  Per-employee score totals come from a window over
+    the (employee, unit) aggregate, which holds at most one row per unit for any employee.
+    """
+    check_weights(weights)
+    emp, unit = binding("employee_id"), binding("business_unit")
+    inputs = {
+        "absence": binding("absence_days_90d"),
+        "engagement": binding("engagement_score"),
+        "velocity": binding("hiring_velocity_score"),
+    }
+    needed = {
+        binding(r)
+        for r in (
+            "tenure_months", "salary_change_pct", "promotion_count_12m", "performance_rating",
+            "manager_changes_12m", "internal_moves_12m", "absence_days_90d", "engagement_score",
+            "top_performer_flag", "critical_role_flag", "leadership_pipeline_flag",
+            "hiring_velocity_score", "business_unit",
+        )
+    }
+    carry = sorted(c for c in needed if c in df.columns)
+    rows = compensation_anomaly(df, binding, carry=carry)
+    parts = {
+        "risk_60_days": attrition_columns(rows, binding)["risk_60_days"],
+        "flight_risk_score": flight_risk_columns(rows, binding)["flight_risk_score"],
+        "mobility_confidence": mobility_columns(rows, binding)["mobility_confidence"],
+        "anomaly_score": F.col("anomaly_score"),
+        **{name: numeric(rows, col) for name, col in inputs.items()},
+    }
+    values = rows.select(
+        quoted(emp).alias(emp), passthrough(rows, unit).alias(unit), *[col.alias(name) for name, col in parts.items()]
+    )
+    pairs = values.groupBy(emp, unit).agg(
+        F.count(F.lit(1)).alias("m"),
+        *[F.sum(name).alias(f"s_{name}") for name in parts],
+        *[F.count(name).alias(f"c_{name}") for name in parts],
+    )
+    per_employee = Window.partitionBy(emp)
+    scores = [score for _, score in SCORE_PARTS]
+    totals = pairs.select(
+        "*",
+        *[F.sum(f"s_{p}").over(per_employee).alias(f"ts_{p}") for p in scores],
+        *[F.sum(f"c_{p}").over(per_employee).alias(f"tc_{p}") for p in scores],
+    )
+    matched = F.col(emp).isNotNull()
+    per_unit = totals.groupBy(unit).agg(
+        *[F.sum(f"s_{name}").alias(f"n_{name}") for name in inputs],
+        *[F.sum(f"c_{name}").alias(f"d_{name}") for name in inputs],
+        *[F.sum(F.when(matched, F.col("m") * F.col(f"ts_{p}"))).alias(f"n_{p}") for p in scores],
+        *[F.sum(F.when(matched, F.col("m") * F.col(f"tc_{p}"))).alias(f"d_{p}") for p in scores],
+    )
+    known_unit = F.col(unit).isNotNull()
+    means = per_unit.select(
+        quoted(unit),
+        safe_ratio(F.col("n_absence"), F.col("d_absence")).alias("avg_absenteeism"),
+        safe_ratio(F.col("n_engagement"), F.col("d_engagement")).alias("avg_engagement"),
+        safe_ratio(F.col("n_velocity"), F.col("d_velocity")).alias("avg_hiring_velocity"),
+        *[F.when(known_unit, safe_ratio(F.col(f"n_{p}"), F.col(f"d_{p}"))).alias(name) for name, p in SCORE_PARTS],
+    )
+    dei_ratio = diversity_forecast(df, binding, improvement_rate).agg(F.max("forecast_diversity_ratio")).scalar()
+    forecast_hc = demand_forecast(df, binding, growth_factor).agg(F.max("forecast_headcount")).scalar()
+    scored = means.withColumn("dei_ratio", dei_ratio).withColumn("forecast_hc", forecast_hc)
+    return scored.select(
+        quoted(unit),
+        health_score(weights).alias("workforce_health_score"),
+        "avg_attrition_risk",
+        "avg_engagement",
+        "avg_absenteeism",
+        "dei_ratio",
+        "forecast_hc",
+    )

@@ -91,16 +91,7 @@ def pay_quantiles_by_band(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def workforce_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    base = workforce(spark, data_dir)
-    return health.workforce_health(
-        attrition_df=scores.attrition_risk(base),
-        demand_df=trends.demand_forecast(base),
-        flight_df=scores.flight_risk(base),
-        mobility_df=scores.internal_mobility(base),
-        dei_df=trends.diversity_forecast(base),
-        comp_df=compensation.compensation_anomaly(base),
-        base_df=base,
-    )
+    return health.workforce_health_from_snapshot(workforce(spark, data_dir))
 
 
 def health_score_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
