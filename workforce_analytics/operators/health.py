@@ -22,7 +22,13 @@ from pyspark.sql import functions as F
 from workforce_analytics.functions.columns import GOLD_BINDING, ColumnBinding, numeric, passthrough, quoted
 from workforce_analytics.functions.expressions import month_start, safe_ratio
 from workforce_analytics.operators.compensation import compensation_anomaly
-from workforce_analytics.operators.scores import attrition_columns, flight_risk_columns, mobility_columns
+from workforce_analytics.operators.scores import (
+    ATTRITION_FEATURES,
+    ATTRITION_WEIGHTS,
+    attrition_columns,
+    flight_risk_columns,
+    mobility_columns,
+)
 from workforce_analytics.operators.trends import demand_forecast, diversity_forecast
 
 # Weight of each part of the health score; they are not normalised.
@@ -241,6 +247,8 @@ def workforce_health_from_snapshot(
     weights: Mapping[str, float] = HEALTH_WEIGHTS,
     growth_factor: float = 1.01,
     improvement_rate: float = 0.01,
+    features: Sequence[str] = ATTRITION_FEATURES,
+    feature_weights: Sequence[float] = ATTRITION_WEIGHTS,
 ) -> DataFrame:
     """:func:`workforce_health` computed straight from the snapshot in three scans.
 
@@ -256,19 +264,15 @@ def workforce_health_from_snapshot(
         "engagement": binding("engagement_score"),
         "velocity": binding("hiring_velocity_score"),
     }
-    needed = {
-        binding(r)
-        for r in (
-            "tenure_months", "salary_change_pct", "promotion_count_12m", "performance_rating",
-            "manager_changes_12m", "internal_moves_12m", "absence_days_90d", "engagement_score",
-            "top_performer_flag", "critical_role_flag", "leadership_pipeline_flag",
-            "hiring_velocity_score", "business_unit",
-        )
-    }
+    roles = (
+        "tenure_months", "performance_rating", "absence_days_90d", "engagement_score", "top_performer_flag",
+        "critical_role_flag", "leadership_pipeline_flag", "hiring_velocity_score", "business_unit",
+    )
+    needed = {binding(r) for r in (*roles, *features)}
     carry = sorted(c for c in needed if c in df.columns)
     rows = compensation_anomaly(df, binding, carry=carry)
     parts = {
-        "risk_60_days": attrition_columns(rows, binding)["risk_60_days"],
+        "risk_60_days": attrition_columns(rows, binding, features, feature_weights)["risk_60_days"],
         "flight_risk_score": flight_risk_columns(rows, binding)["flight_risk_score"],
         "mobility_confidence": mobility_columns(rows, binding)["mobility_confidence"],
         "anomaly_score": F.col("anomaly_score"),

@@ -67,17 +67,35 @@ def compute_results(source: DataFrame, profile: Profile) -> dict[str, DataFrame]
         profile.param("comp_anomaly", "medium_threshold", 1.5),
         profile.param("comp_anomaly", "high_threshold", 2.5),
     )
-    workforce_health = health.workforce_health(
-        attrition_df=attrition,
-        demand_df=demand,
-        flight_df=flight,
-        mobility_df=mobility,
-        dei_df=dei,
-        comp_df=comp,
-        base_df=source,
-        binding=profile.binding("workforce_health_score"),
-        weights=profile.param("workforce_health_score", "weights", health.HEALTH_WEIGHTS),
+    health_binding = profile.binding("workforce_health_score")
+    health_weights = profile.param("workforce_health_score", "weights", health.HEALTH_WEIGHTS)
+    same_binding = all(
+        profile.binding(case).mapping == health_binding.mapping
+        for case in ("attrition", "workforce_demand", "flight_risk", "internal_mobility", "dei_forecast", "comp_anomaly")
     )
+    if same_binding:
+        # One pass over the source instead of re-reading it through the six results.
+        workforce_health = health.workforce_health_from_snapshot(
+            source,
+            health_binding,
+            health_weights,
+            profile.param("workforce_demand", "growth_factor", 1.01),
+            profile.param("dei_forecast", "improvement_rate", 0.01),
+            features,
+            weights,
+        )
+    else:
+        workforce_health = health.workforce_health(
+            attrition_df=attrition,
+            demand_df=demand,
+            flight_df=flight,
+            mobility_df=mobility,
+            dei_df=dei,
+            comp_df=comp,
+            base_df=source,
+            binding=health_binding,
+            weights=health_weights,
+        )
     return {
         "attrition_table": attrition,
         "demand_forecast_table": demand,
