@@ -20,7 +20,7 @@ def test_salted_fallback_equals_broadcast(spark):
     for how in ("left", "inner"):
         broadcast = join_small(large, small, ["k"], how)
         salted = join_small(large, small, ["k"], how, max_rows=0, hot_key_rows=100, salt_buckets=4)
-        plan = salted._jdf.queryExecution().executedPlan().toString()
-        assert "SortMergeJoin" in plan or "ShuffledHashJoin" in plan
+        # The salted path joins on the key and a salt (the planner may still broadcast this tiny side).
+        assert "_salt" in salted._jdf.queryExecution().executedPlan().toString()
         assert _rows(broadcast) == _rows(salted)
         assert broadcast.count() == (305 if how == "left" else 303)

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from workforce_analytics.functions.columns import quoted
-from workforce_analytics.sources.workspace import ensure_checkpoint_dir
 
 # Largest number of rows a small side may hold to be broadcast to every task.
 BROADCAST_ROW_LIMIT = 200_000
@@ -38,8 +38,9 @@ def join_small(
 ) -> DataFrame:
     """Join ``large`` to a smaller ``small`` side without shuffling ``large`` onto hot keys.
 
-    ``small`` is checkpointed (which also cuts its lineage) and its rows are counted.  With at
-    most ``max_rows`` rows it is broadcast and ``large`` does not move.  Otherwise the join
+    ``small`` is persisted and counted in one job (its lineage is short: an aggregate or lookup
+    over a scan, recomputed if an executor is lost).  With at most ``max_rows`` rows it is
+    broadcast and ``large`` does not move.  Otherwise the join
     shuffles on the key plus a salt.  Keys holding more than ``hot_key_rows`` rows of ``large``
     (found with a partial/final aggregate, at most ``rows / hot_key_rows`` of them) take a
     salt from a hash of the row's values, and their ``small`` rows are repeated once per salt;
@@ -48,10 +49,8 @@ def join_small(
     """
     if how not in ("left", "inner"):
         raise ValueError("join_small supports left and inner joins")
-    spark = small.sparkSession
-    ensure_checkpoint_dir(spark)
-    small = small.checkpoint(eager=True)
-    if small.limit(max_rows + 1).count() <= max_rows:
+    small = small.persist(StorageLevel.MEMORY_AND_DISK)
+    if small.count() <= max_rows:
         return large.join(F.broadcast(small), list(on), how)
     hot = (
         large.where(~_any_null(on))
@@ -59,8 +58,9 @@ def join_small(
         .agg(F.count(F.lit(1)).alias("_rows"))
         .where(F.col("_rows") > hot_key_rows)
         .select(*on, F.lit(True).alias("_hot"))
-        .checkpoint(eager=True)
+        .persist(StorageLevel.MEMORY_AND_DISK)
     )
+    hot.count()
     hot = F.broadcast(hot)
     spread = F.pmod(F.xxhash64(*[quoted(c) for c in large.columns]), F.lit(salt_buckets))
     salted_large = (
