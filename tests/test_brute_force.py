@@ -6,7 +6,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from oracle import _close
-from workforce_analytics.operators import compensation, health, history, retention, scores
+from workforce_analytics.operators import compensation, history, retention, scores
 from workforce_analytics.plans import reports
 
 
