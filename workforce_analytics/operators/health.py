@@ -208,37 +208,9 @@ def health_score_by_month(
     Every input and intermediate result is restricted to the month: band statistics, employee
     pairs and the two forecasts, which within one month are that month's actual times the factor.
     """
-    check_weights(weights)
-    emp, date = binding("employee_id"), binding("event_date")
+    date = binding("event_date")
     rows = df.where(quoted(date).isNotNull()).withColumn("month", month_start(quoted(date)))
-    attrition = attrition_columns(rows, binding)
-    flight = flight_risk_columns(rows, binding)
-    mobility = mobility_columns(rows, binding)
-    row_scores = rows.select(
-        quoted(emp).alias(emp),
-        "month",
-        attrition["risk_60_days"].alias("risk_60_days"),
-        flight["flight_risk_score"].alias("flight_risk_score"),
-        mobility["mobility_confidence"].alias("mobility_confidence"),
-        F.lit(None).cast("double").alias("anomaly_score"),
-    )
-    comp = compensation_anomaly(rows, binding, by=["month"]).select(
-        quoted(emp).alias(emp),
-        "month",
-        F.lit(None).cast("double").alias("risk_60_days"),
-        F.lit(None).cast("double").alias("flight_risk_score"),
-        F.lit(None).cast("double").alias("mobility_confidence"),
-        "anomaly_score",
-    )
-    means = unit_score_means(row_scores.unionByName(comp), rows, binding, by=["month"])
-    inputs = unit_input_means(rows, binding, by=["month"])
-    monthly = rows.groupBy("month").agg(
-        F.round(F.sum(numeric(rows, binding("headcount"))) * F.lit(float(growth_factor)), 0).alias("forecast_hc"),
-        F.round(F.avg(numeric(rows, binding("diversity_ratio"))) * F.lit(1 + improvement_rate), 4).alias("dei_ratio"),
-    )
-    return assemble_health(
-        inputs.join(monthly, ["month"], "left"), means, F.col("dei_ratio"), F.col("forecast_hc"), binding, weights, by=["month"]
-    )
+    return workforce_health_from_snapshot(rows, binding, weights, growth_factor, improvement_rate, by=["month"])
 
 
 def workforce_health_from_snapshot(
@@ -249,28 +221,35 @@ def workforce_health_from_snapshot(
     improvement_rate: float = 0.01,
     features: Sequence[str] = ATTRITION_FEATURES,
     feature_weights: Sequence[float] = ATTRITION_WEIGHTS,
+    by: Sequence[str] = (),
 ) -> DataFrame:
-    """:func:`workforce_health` computed straight from the snapshot in three scans.
-
-    One scan feeds the band statistics (broadcast), one computes all four row scores and the
-    three unit inputs and aggregates them once by (employee, unit), and one feeds the monthly
-    forecasts whose maxima enter the score.  Per-employee score totals come from a window over
-    the (employee, unit) aggregate, which holds at most one row per unit for any employee.
+    """:func:`workforce_health` computed straight from the snapshot, optionally within groups.
+
+    One scan feeds the band statistics (broadcast); one computes all four row scores and the
+    unit inputs and aggregates them once by (``by``..., employee, unit).  Per-employee score
+    totals come from a window over that aggregate, which holds at most one row per unit for any
+    employee.  Without ``by`` the two forecast maxima come from the monthly forecasts (a third
+    scan); with ``by`` (one month per group) they are the group's own headcount and mean
+    diversity times the factors, taken from the same aggregate.
     """
     check_weights(weights)
     emp, unit = binding("employee_id"), binding("business_unit")
+    keys = list(by)
     inputs = {
         "absence": binding("absence_days_90d"),
         "engagement": binding("engagement_score"),
         "velocity": binding("hiring_velocity_score"),
+        "headcount": binding("headcount"),
+        "diversity": binding("diversity_ratio"),
     }
     roles = (
         "tenure_months", "performance_rating", "absence_days_90d", "engagement_score", "top_performer_flag",
-        "critical_role_flag", "leadership_pipeline_flag", "hiring_velocity_score", "business_unit",
+        "critical_role_flag", "leadership_pipeline_flag", "hiring_velocity_score", "business_unit", "headcount",
+        "diversity_ratio",
     )
     needed = {binding(r) for r in (*roles, *features)}
-    carry = sorted(c for c in needed if c in df.columns)
-    rows = compensation_anomaly(df, binding, carry=carry)
+    carry = sorted(c for c in needed if c in df.columns and c not in keys)
+    rows = compensation_anomaly(df, binding, by=keys, carry=carry)
     parts = {
         "risk_60_days": attrition_columns(rows, binding, features, feature_weights)["risk_60_days"],
         "flight_risk_score": flight_risk_columns(rows, binding)["flight_risk_score"],
@@ -279,14 +258,17 @@ def workforce_health_from_snapshot(
         **{name: numeric(rows, col) for name, col in inputs.items()},
     }
     values = rows.select(
-        quoted(emp).alias(emp), passthrough(rows, unit).alias(unit), *[col.alias(name) for name, col in parts.items()]
+        *[quoted(k) for k in keys],
+        quoted(emp).alias(emp),
+        passthrough(rows, unit).alias(unit),
+        *[col.alias(name) for name, col in parts.items()],
     )
-    pairs = values.groupBy(emp, unit).agg(
+    pairs = values.groupBy(*keys, emp, unit).agg(
         F.count(F.lit(1)).alias("m"),
         *[F.sum(name).alias(f"s_{name}") for name in parts],
         *[F.count(name).alias(f"c_{name}") for name in parts],
     )
-    per_employee = Window.partitionBy(emp)
+    per_employee = Window.partitionBy(*keys, emp)
     scores = [score for _, score in SCORE_PARTS]
     totals = pairs.select(
         "*",
@@ -294,7 +276,7 @@ def workforce_health_from_snapshot(
         *[F.sum(f"c_{p}").over(per_employee).alias(f"tc_{p}") for p in scores],
     )
     matched = F.col(emp).isNotNull()
-    per_unit = totals.groupBy(unit).agg(
+    per_unit = totals.groupBy(*keys, unit).agg(
         *[F.sum(f"s_{name}").alias(f"n_{name}") for name in inputs],
         *[F.sum(f"c_{name}").alias(f"d_{name}") for name in inputs],
         *[F.sum(F.when(matched, F.col("m") * F.col(f"ts_{p}"))).alias(f"n_{p}") for p in scores],
@@ -302,16 +284,29 @@ def workforce_health_from_snapshot(
     )
     known_unit = F.col(unit).isNotNull()
     means = per_unit.select(
+        *keys,
         quoted(unit),
         safe_ratio(F.col("n_absence"), F.col("d_absence")).alias("avg_absenteeism"),
         safe_ratio(F.col("n_engagement"), F.col("d_engagement")).alias("avg_engagement"),
         safe_ratio(F.col("n_velocity"), F.col("d_velocity")).alias("avg_hiring_velocity"),
         *[F.when(known_unit, safe_ratio(F.col(f"n_{p}"), F.col(f"d_{p}"))).alias(name) for name, p in SCORE_PARTS],
+        "n_headcount",
+        "d_headcount",
+        "n_diversity",
+        "d_diversity",
     )
-    dei_ratio = diversity_forecast(df, binding, improvement_rate).agg(F.max("forecast_diversity_ratio")).scalar()
-    forecast_hc = demand_forecast(df, binding, growth_factor).agg(F.max("forecast_headcount")).scalar()
+    if keys:
+        group = Window.partitionBy(*keys)
+        head = F.when(F.sum("d_headcount").over(group) > 0, F.sum("n_headcount").over(group))
+        diversity = safe_ratio(F.sum("n_diversity").over(group), F.sum("d_diversity").over(group))
+        forecast_hc = F.round(head * F.lit(float(growth_factor)), 0)
+        dei_ratio = F.round(diversity * F.lit(1 + improvement_rate), 4)
+    else:
+        dei_ratio = diversity_forecast(df, binding, improvement_rate).agg(F.max("forecast_diversity_ratio")).scalar()
+        forecast_hc = demand_forecast(df, binding, growth_factor).agg(F.max("forecast_headcount")).scalar()
     scored = means.withColumn("dei_ratio", dei_ratio).withColumn("forecast_hc", forecast_hc)
     return scored.select(
+        *keys,
         quoted(unit),
         health_score(weights).alias("workforce_health_score"),
         "avg_attrition_risk",
