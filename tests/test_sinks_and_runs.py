@@ -129,3 +129,14 @@ def test_failed_input_check_stops_before_writing(spark, database):
     with pytest.raises(ValueError, match="1 rows have a NULL employee_id"):
         scoring_run.run_scoring(spark, profile)
     assert not spark.catalog.tableExists(f"{database}.attrition_table")
+
+
+def test_missing_source_table_is_named(spark):
+    from workforce_analytics.sources.tables import load_source, read_table
+
+    with pytest.raises(ValueError, match="no_such_table"):
+        read_table(spark, "no_such_table")
+    golden(spark).createOrReplaceTempView("golden_rows")
+    # A non-empty query wins over the table name; an empty one falls back to the table.
+    assert load_source(spark, {"gold_hr_table": "golden_rows", "sql_query": "SELECT 1 AS one"}).columns == ["one"]
+    assert load_source(spark, {"gold_hr_table": "golden_rows", "sql_query": "  "}).count() == 7
