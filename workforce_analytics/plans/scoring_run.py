@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -131,8 +132,23 @@ def _write_counted(df: DataFrame, target: str, mode: str, fmt: str) -> float:
     return float(observation.get["rows"])
 
 
-def run_scoring(spark: SparkSession, profile: Profile | Mapping[str, Any]) -> dict[str, float]:
-    """Run a profile end to end and return the eight row counts (as floats)."""
+def _in_parallel(task, keys, workers: int) -> list:
+    """Run ``task`` for each key, as concurrent Spark jobs when ``workers`` > 1; results in key order."""
+    if workers <= 1:
+        return [task(key) for key in keys]
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        return list(pool.map(task, keys))
+
+
+def run_scoring(
+    spark: SparkSession, profile: Profile | Mapping[str, Any], parallel_writes: int = 4
+) -> dict[str, float]:
+    """Run a profile end to end and return the eight row counts (as floats).
+
+    The seven results are independent jobs; up to ``parallel_writes`` of them run at once from
+    driver threads, so small results (forecasts, unit scores) do not leave the cluster idle
+    while they finish.  With 1 they run one after another.
+    """
     if not isinstance(profile, Profile):
         profile = Profile.from_mapping(profile)
     _check_targets(spark, profile)
@@ -144,14 +160,12 @@ def run_scoring(spark: SparkSession, profile: Profile | Mapping[str, Any]) -> di
         source = stage(source, "source")
     results = compute_results(source, profile)
     mode, fmt = profile.write_mode, profile.output_format
-    counts: dict[str, float] = {}
     if mode == "append":
-        staged = {key: stage(results[key], key) for key in OUTPUT_KEYS}
-        for key in OUTPUT_KEYS:
-            counts[key] = _write_counted(staged[key], profile.outputs[key], mode, fmt)
-    else:
-        for key in OUTPUT_KEYS:
-            counts[key] = _write_counted(results[key], profile.outputs[key], mode, fmt)
+        results = dict(zip(OUTPUT_KEYS, _in_parallel(lambda key: stage(results[key], key), OUTPUT_KEYS, parallel_writes)))
+    written = _in_parallel(
+        lambda key: _write_counted(results[key], profile.outputs[key], mode, fmt), OUTPUT_KEYS, parallel_writes
+    )
+    counts = dict(zip(OUTPUT_KEYS, written))
     metrics = {"source_row_count": counts["attrition_table"]}
     metrics.update({f"{METRIC_NAMES[key]}_row_count": counts[key] for key in OUTPUT_KEYS})
     log_run(spark, profile, metrics)
