@@ -156,3 +156,42 @@ def risk_bucket_escalations(df: DataFrame, binding: ColumnBinding = GOLD_BINDING
     return scored.where(F.col("previous_bucket").isNotNull() & rose).select(
         emp, date, "previous_date", "previous_bucket", "attrition_risk_bucket", "risk_60_days"
     )
+
+
+def mobility_recommendation_outcomes(df: DataFrame, binding: ColumnBinding = GOLD_BINDING, horizon_days: int = 365) -> DataFrame:
+    """How often the mobility rule's recommendations were followed by a real role change.
+
+    Rows are the latest-loaded snapshot of each real employee and date with a role.  Each is
+    labelled ``moved`` when the employee's role differs on a later row within ``horizon_days``;
+    only rows at least ``horizon_days`` before the table's last date count, so every outcome is
+    observable.  Per recommendation (Senior, Lead or none): rows, moves and the move rate.
+
+    A role change is found without pairing rows: consecutive rows with the same role form a
+    run, and a row's next change is the start of the employee's next run.
+    """
+    from workforce_analytics.operators.scores import mobility_columns
+
+    emp, date, role = binding("employee_id"), binding("event_date"), binding("current_role")
+    rows = latest_per_employee_date(df, binding).where(quoted(role).isNotNull())
+    rec = mobility_columns(rows, binding)["recommended_role"]
+    step = (
+        F.when(rec == F.concat(quoted(role), F.lit(" - Senior")), F.lit("Senior"))
+        .when(rec == F.concat(quoted(role), F.lit(" - Lead")), F.lit("Lead"))
+        .otherwise(F.lit("none"))
+    )
+    timeline = Window.partitionBy(emp).orderBy(date)
+    marked = rows.select(quoted(emp), quoted(date), quoted(role), step.alias("recommendation")).withColumn(
+        "_changed", F.coalesce((F.lag(role).over(timeline) != F.col(role)).cast("int"), F.lit(0))
+    )
+    marked = marked.withColumn("_run", F.sum("_changed").over(timeline.rowsBetween(Window.unboundedPreceding, 0)))
+    runs = marked.groupBy(emp, "_run").agg(F.min(date).alias("_start"))
+    runs = runs.withColumn("_next_change", F.lead("_start").over(Window.partitionBy(emp).orderBy("_run")))
+    labelled = marked.join(runs.select(emp, "_run", "_next_change"), [emp, "_run"], "inner")
+    last_date = df.agg(F.max(quoted(date))).scalar()
+    observable = labelled.where(F.col(date) <= F.date_sub(last_date, horizon_days))
+    moved = (F.col("_next_change").isNotNull() & (F.col("_next_change") <= F.date_add(F.col(date), horizon_days))).cast("int")
+    return observable.groupBy("recommendation").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.sum(moved).cast("long").alias("moved"),
+        F.avg(moved).alias("move_rate"),
+    )

@@ -305,3 +305,7 @@ def headcount_by_job_family_month(spark: SparkSession, data_dir: str) -> DataFra
 
 def attrition_rate_by_unit_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return retention.attrition_rate_by_unit_month(workforce(spark, data_dir), separations(spark, data_dir))
+
+
+def mobility_recommendation_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.mobility_recommendation_outcomes(workforce(spark, data_dir))
