@@ -8,7 +8,6 @@ from workforce_analytics.operators import latest
 from workforce_analytics.operators.retention import latest_separations
 from workforce_analytics.plans import reports
 from workforce_analytics.streaming import separations_stream, snapshot_ingest
-from workforce_analytics.streaming.upserts import prepare_folder
 
 
 def _land(frame, folder, parts, prefix):
@@ -48,9 +47,8 @@ def test_snapshot_ingest_resumes(spark, tmp_path, data_root):
 def test_replayed_batch_changes_nothing(spark, tmp_path, data_root):
     fact = reports.workforce(spark, str(data_root / "sf0.001"))
     paths = snapshot_ingest.IngestPaths(str(tmp_path / "c"), str(tmp_path / "q"), str(tmp_path / "k"))
-    prepare_folder(spark, paths.curated, snapshot_ingest.curated_schema(fact.schema), snapshot_ingest.MONTH)
-    prepare_folder(spark, paths.quarantine, snapshot_ingest.quarantine_schema(fact.schema), snapshot_ingest.BATCH)
-    write = snapshot_ingest.snapshot_batch_writer(paths)
+    snapshot_ingest.prepare(spark, paths, fact.schema)
+    write = snapshot_ingest.snapshot_batch_writer(paths, fact.schema)
     write(fact, 0)
     first = _rows(snapshot_ingest.curated_rows(spark, paths, fact.schema))
     write(fact, 0)
@@ -75,3 +73,27 @@ def test_leaver_counts_match_batch(spark, tmp_path, data_root):
         F.count_if((F.col("Termination_Reason") == "Voluntary") & (F.col("Regretted_Flag") == F.lit(True))).alias("regretted_voluntary"),
     )
     assert _rows(got) == _rows(want)
+
+
+def test_crash_between_data_and_manifest_loses_nothing(spark, tmp_path, data_root):
+    from workforce_analytics.streaming.upserts import VERSION, overwrite_partitions
+
+    fact = reports.workforce(spark, str(data_root / "sf0.001"))
+    first = fact.where(F.col("Load_Timestamp") < F.lit("2025-01-01T00:00:00+00:00").cast("timestamp"))
+    second = fact.where(F.col("Load_Timestamp") >= F.lit("2025-01-01T00:00:00+00:00").cast("timestamp"))
+    paths = snapshot_ingest.IngestPaths(str(tmp_path / "c"), str(tmp_path / "q"), str(tmp_path / "k"))
+    snapshot_ingest.prepare(spark, paths, fact.schema)
+    write = snapshot_ingest.snapshot_batch_writer(paths, fact.schema)
+    write(first, 0)
+    before = _rows(snapshot_ingest.curated_rows(spark, paths, fact.schema))
+    # Batch 1 dies after writing its data folders but before recording them.
+    store = snapshot_ingest.curated_store(paths, fact.schema)
+    partial = second.where(F.col("Snapshot_Date").isNotNull()).withColumn(
+        snapshot_ingest.MONTH, F.trunc("Snapshot_Date", "month")
+    ).withColumn(VERSION, F.lit(1).cast("long"))
+    overwrite_partitions(partial, f"{paths.curated}/data", [snapshot_ingest.MONTH, VERSION])
+    assert _rows(snapshot_ingest.curated_rows(spark, paths, fact.schema)) == before
+    # The restarted stream replays batch 1 in full.
+    write(second, 1)
+    expected = latest.latest_per_employee_date(fact, include_open_positions=True)
+    assert _rows(snapshot_ingest.curated_rows(spark, paths, fact.schema)) == _rows(expected)

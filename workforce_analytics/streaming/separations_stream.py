@@ -2,8 +2,9 @@
 
 A separation is a distinct (employee, termination date); when it is keyed in twice, the latest
 record (greatest creation time, then record id) supplies reason and flag.  Each micro-batch
-upserts the separations it carries into a month-partitioned folder and recounts only the
-months it touched, so late records update their month and replays change nothing.
+upserts the separations it carries into a month-partitioned store and recounts only the months
+it touched, so late records update their month and replays change nothing.  Both stores are
+versioned (see ``upserts``), so a crash never leaves a month without its counts.
 """
 
 from __future__ import annotations
@@ -15,12 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from workforce_analytics.functions.expressions import month_start
-from workforce_analytics.streaming.upserts import (
-    overwrite_partitions,
-    prepare_folder,
-    read_folder,
-    upsert_latest_partitions,
-)
+from workforce_analytics.streaming.upserts import VersionedStore, upsert_latest
 
 MONTH = "_termination_month"
 VOLUNTARY = "Voluntary"
@@ -35,10 +31,6 @@ MONTHLY_SCHEMA = T.StructType(
 )
 
 
-def separations_schema(schema: T.StructType) -> T.StructType:
-    return T.StructType([*schema.fields, T.StructField(MONTH, T.DateType())])
-
-
 @dataclass(frozen=True)
 class LeaverPaths:
     separations: str
@@ -46,6 +38,14 @@ class LeaverPaths:
     checkpoint: str
 
 
+def separation_store(paths: LeaverPaths, schema: T.StructType) -> VersionedStore:
+    return VersionedStore(paths.separations, T.StructType([*schema.fields, T.StructField(MONTH, T.DateType())]), MONTH)
+
+
+def monthly_store(paths: LeaverPaths) -> VersionedStore:
+    return VersionedStore(paths.monthly, MONTHLY_SCHEMA, MONTH)
+
+
 def monthly_counts(separations: DataFrame) -> DataFrame:
     """Separations and regretted voluntary separations per termination month."""
     regretted = (F.col("Termination_Reason") == VOLUNTARY) & (F.col("Regretted_Flag") == F.lit(True))
@@ -54,17 +54,17 @@ def monthly_counts(separations: DataFrame) -> DataFrame:
     ).select(F.col(MONTH).alias("month"), "separations", "regretted_voluntary", F.col(MONTH))
 
 
-def leaver_batch_writer(paths: LeaverPaths):
+def leaver_batch_writer(paths: LeaverPaths, schema: T.StructType):
     """The ``foreachBatch`` function that upserts separations and recounts the touched months."""
     order = [F.col("Record_Created").desc(), F.col("Separation_ID").desc()]
+    seps, monthly = separation_store(paths, schema), monthly_store(paths)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         rows = batch.withColumn(MONTH, month_start(F.col("Termination_Date")))
-        months = upsert_latest_partitions(rows, paths.separations, ["Employee_ID", "Termination_Date"], order, MONTH, "separations")
-        if not months:
-            return
-        stored = read_folder(batch.sparkSession, paths.separations, rows.schema).where(F.col(MONTH).isin(months))
-        overwrite_partitions(monthly_counts(stored), paths.monthly, MONTH)
+        months = upsert_latest(seps, rows, ["Employee_ID", "Termination_Date"], order, batch_id, "separations")
+        if months:
+            current = seps.current(batch.sparkSession).where(F.col(MONTH).isin(months))
+            monthly.replace_months(monthly_counts(current), months, batch_id)
 
     return write
 
@@ -72,9 +72,11 @@ def leaver_batch_writer(paths: LeaverPaths):
 def start_leaver_counts(stream: DataFrame, paths: LeaverPaths, available_now: bool = True):
     """Start the monthly leaver-count query over a streaming frame of separation records."""
     spark = stream.sparkSession
-    prepare_folder(spark, paths.separations, separations_schema(stream.schema), MONTH)
-    prepare_folder(spark, paths.monthly, MONTHLY_SCHEMA, MONTH)
-    writer = stream.writeStream.foreachBatch(leaver_batch_writer(paths)).option("checkpointLocation", paths.checkpoint)
+    separation_store(paths, stream.schema).prepare(spark)
+    monthly_store(paths).prepare(spark)
+    writer = stream.writeStream.foreachBatch(leaver_batch_writer(paths, stream.schema)).option(
+        "checkpointLocation", paths.checkpoint
+    )
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
@@ -82,4 +84,4 @@ def start_leaver_counts(stream: DataFrame, paths: LeaverPaths, available_now: bo
 
 def leaver_counts(spark: SparkSession, paths: LeaverPaths) -> DataFrame:
     """The monthly counts as they stand."""
-    return read_folder(spark, paths.monthly, MONTHLY_SCHEMA).select("month", "separations", "regretted_voluntary")
+    return monthly_store(paths).current(spark).select("month", "separations", "regretted_voluntary")

@@ -4,7 +4,8 @@ Records can arrive late, out of order and twice.  The curated table keeps, per (
 snapshot date), the row with the greatest load timestamp and then record id, which is the
 same whatever the arrival order.  Rows without an employee id or a date go unchanged to a
 quarantine folder.  Progress lives in the stream's checkpoint, and every batch write is
-idempotent, so a stopped job resumes without losing or doubling rows.
+idempotent and crash-safe (see ``upserts``), so a stopped job resumes without losing or
+doubling rows.
 """
 
 from __future__ import annotations
@@ -19,22 +20,14 @@ from workforce_analytics.functions.columns import GOLD_BINDING, ColumnBinding, q
 from workforce_analytics.functions.expressions import month_start
 from workforce_analytics.operators.latest import load_order
 from workforce_analytics.streaming.upserts import (
-    prepare_folder,
-    read_folder,
+    VersionedStore,
+    prepare_batch_folder,
+    read_batch_folder,
     replace_batch_partition,
-    upsert_latest_partitions,
+    upsert_latest,
 )
 
 MONTH = "_snapshot_month"
-BATCH = "_batch_id"
-
-
-def curated_schema(schema: StructType) -> StructType:
-    return T.StructType([*schema.fields, T.StructField(MONTH, T.DateType())])
-
-
-def quarantine_schema(schema: StructType) -> StructType:
-    return T.StructType([*schema.fields, T.StructField(BATCH, T.LongType())])
 
 
 @dataclass(frozen=True)
@@ -44,27 +37,36 @@ class IngestPaths:
     checkpoint: str
 
 
-def snapshot_batch_writer(paths: IngestPaths, binding: ColumnBinding = GOLD_BINDING):
+def curated_store(paths: IngestPaths, schema: StructType) -> VersionedStore:
+    return VersionedStore(paths.curated, T.StructType([*schema.fields, T.StructField(MONTH, T.DateType())]), MONTH)
+
+
+def snapshot_batch_writer(paths: IngestPaths, schema: StructType, binding: ColumnBinding = GOLD_BINDING):
     """The ``foreachBatch`` function that quarantines keyless rows and upserts the rest."""
     emp, date = binding("employee_id"), binding("event_date")
+    store = curated_store(paths, schema)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         keyed = quoted(emp).isNotNull() & quoted(date).isNotNull()
         replace_batch_partition(batch.where(~keyed), paths.quarantine, batch_id)
         valid = batch.where(keyed).withColumn(MONTH, month_start(quoted(date)))
-        upsert_latest_partitions(valid, paths.curated, [emp, date], load_order(binding), MONTH, "snapshot-ingest")
+        upsert_latest(store, valid, [emp, date], load_order(binding), batch_id, "snapshot-ingest")
 
     return write
 
 
+def prepare(spark: SparkSession, paths: IngestPaths, schema: StructType) -> None:
+    """Create the curated and quarantine folders if they are missing."""
+    curated_store(paths, schema).prepare(spark)
+    prepare_batch_folder(spark, paths.quarantine, schema)
+
+
 def start_snapshot_ingest(
     stream: DataFrame, paths: IngestPaths, binding: ColumnBinding = GOLD_BINDING, available_now: bool = True
 ):
     """Start the ingest query over a streaming frame of snapshot records."""
-    spark = stream.sparkSession
-    prepare_folder(spark, paths.curated, curated_schema(stream.schema), MONTH)
-    prepare_folder(spark, paths.quarantine, quarantine_schema(stream.schema), BATCH)
-    writer = stream.writeStream.foreachBatch(snapshot_batch_writer(paths, binding)).option(
+    prepare(stream.sparkSession, paths, stream.schema)
+    writer = stream.writeStream.foreachBatch(snapshot_batch_writer(paths, stream.schema, binding)).option(
         "checkpointLocation", paths.checkpoint
     )
     if available_now:
@@ -74,11 +76,9 @@ def start_snapshot_ingest(
 
 def curated_rows(spark: SparkSession, paths: IngestPaths, schema: StructType) -> DataFrame:
     """The curated table as it stands, with the source's columns."""
-    stored = read_folder(spark, paths.curated, curated_schema(schema))
-    return stored.select(*[quoted(c) for c in schema.fieldNames()])
+    return curated_store(paths, schema).current(spark).select(*[quoted(c) for c in schema.fieldNames()])
 
 
 def quarantined_rows(spark: SparkSession, paths: IngestPaths, schema: StructType) -> DataFrame:
     """Rows set aside for lacking an employee id or a snapshot date, unchanged."""
-    stored = read_folder(spark, paths.quarantine, quarantine_schema(schema))
-    return stored.select(*[quoted(c) for c in schema.fieldNames()])
+    return read_batch_folder(spark, paths.quarantine, schema)

@@ -1,63 +1,117 @@
-"""Idempotent per-batch upserts into month-partitioned Parquet folders.
+"""Crash-safe, idempotent per-batch upserts into month-partitioned Parquet folders.
 
-A micro-batch only rewrites the month partitions it touches: those partitions are read back
-(partition pruning), merged with the batch, staged, and written with dynamic partition
-overwrite.  Replaying a batch after a restart rewrites the same partitions with the same rows,
-so the result never depends on how often or in which order batches ran.
+A store keeps its rows under ``<path>/data``, partitioned by month and by a ``_version``
+column, and a small manifest under ``<path>/manifest`` that records, per micro-batch, which
+months it rewrote.  The current content of a month is its highest recorded version.
+
+A micro-batch reads the current version of the months it touches (partition pruning), merges
+its rows in, stages the result, writes it as new version folders, and only then records those
+versions in the manifest.  Nothing is ever overwritten in place, so a crash at any point leaves
+every month readable at its previous or its new version.  A replayed batch writes the same rows
+under the same version and the same manifest entries, so replays change nothing.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql import types as T
 
 from workforce_analytics.operators.latest import latest_rows
 from workforce_analytics.sources.sinks import stage
 
-
-def prepare_folder(spark: SparkSession, path: str, schema: StructType, partition: str) -> None:
-    """Create the partitioned folder if it is missing (appending no rows changes nothing)."""
-    spark.createDataFrame([], schema).write.mode("append").partitionBy(partition).parquet(path)
-
-
-def read_folder(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The rows stored under a folder made by :func:`prepare_folder`, with the given schema."""
-    return spark.read.schema(schema).parquet(path)
-
-
-def touched_partitions(batch: DataFrame, partition: str) -> list:
-    """Distinct partition values of a micro-batch (a handful of months, not data rows)."""
-    return [row[0] for row in batch.select(partition).distinct().collect()]
+VERSION = "_version"
+BATCH = "_batch_id"
 
 
-def overwrite_partitions(df: DataFrame, path: str, partition: str) -> None:
+def overwrite_partitions(df: DataFrame, path: str, partitions: Sequence[str]) -> None:
+    """Replace only the partition folders present in ``df``."""
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition)
+        .partitionBy(*partitions)
         .parquet(path)
     )
 
 
-def upsert_latest_partitions(
-    batch: DataFrame, path: str, keys: Sequence[str], order: Sequence[Column], partition: str, purpose: str
+def touched_partitions(batch: DataFrame, partition: str) -> list:
+    """Distinct partition values of a micro-batch (a handful of months, not data rows)."""
+    return [row[0] for row in batch.select(partition).distinct().collect()]
+
+
+@dataclass(frozen=True)
+class VersionedStore:
+    """Rows of ``schema`` partitioned by ``partition`` (a date column), versioned per batch."""
+
+    path: str
+    schema: T.StructType
+    partition: str
+
+    @property
+    def data_schema(self) -> T.StructType:
+        return T.StructType([*self.schema.fields, T.StructField(VERSION, T.LongType())])
+
+    @property
+    def manifest_schema(self) -> T.StructType:
+        return T.StructType(
+            [T.StructField(self.partition, self.schema[self.partition].dataType), T.StructField(VERSION, T.LongType()),
+             T.StructField(BATCH, T.LongType())]
+        )
+
+    def prepare(self, spark: SparkSession) -> None:
+        """Create the folders if missing (appending no rows changes nothing)."""
+        spark.createDataFrame([], self.data_schema).write.mode("append").partitionBy(self.partition, VERSION).parquet(
+            f"{self.path}/data"
+        )
+        spark.createDataFrame([], self.manifest_schema).write.mode("append").partitionBy(BATCH).parquet(
+            f"{self.path}/manifest"
+        )
+
+    def current(self, spark: SparkSession) -> DataFrame:
+        """The current rows: for each month, those of its highest recorded version."""
+        manifest = spark.read.schema(self.manifest_schema).parquet(f"{self.path}/manifest")
+        versions = manifest.groupBy(self.partition).agg(F.max(VERSION).alias(VERSION))
+        data = spark.read.schema(self.data_schema).parquet(f"{self.path}/data")
+        # One row per month: a bounded table, broadcast so the data scan prunes by partition.
+        return data.join(F.broadcast(versions), [self.partition, VERSION], "left_semi").select(*self.schema.fieldNames())
+
+    def replace_months(self, rows: DataFrame, months: list, batch_id: int) -> None:
+        """Make ``rows`` the content of ``months``: write them as version ``batch_id``, then record it."""
+        spark = rows.sparkSession
+        overwrite_partitions(rows.withColumn(VERSION, F.lit(batch_id).cast("long")), f"{self.path}/data", [self.partition, VERSION])
+        entries = spark.createDataFrame([(m, batch_id, batch_id) for m in months], self.manifest_schema)
+        overwrite_partitions(entries, f"{self.path}/manifest", [BATCH])
+
+
+def upsert_latest(
+    store: VersionedStore, batch: DataFrame, keys: Sequence[str], order: Sequence[Column], batch_id: int, purpose: str
 ) -> list:
-    """Keep one row per key in the month-partitioned folder: the first by ``order`` among the
-    stored rows and the batch.  Returns the partition values that were rewritten."""
+    """Keep one row per key in ``store``: the first by ``order`` among its current rows and the
+    batch.  Returns the months that were rewritten."""
     spark = batch.sparkSession
-    months = touched_partitions(batch, partition)
+    months = touched_partitions(batch, store.partition)
     if not months:
         return months
-    stored = read_folder(spark, path, batch.schema)
-    rows = stored.where(F.col(partition).isin(months)).select(*batch.columns).unionByName(batch)
-    merged = latest_rows(rows, keys, order)
-    overwrite_partitions(stage(merged, purpose), path, partition)
+    stored = store.current(spark).where(F.col(store.partition).isin(months))
+    merged = latest_rows(stored.unionByName(batch.select(*store.schema.fieldNames())), keys, order)
+    store.replace_months(stage(merged, purpose), months, batch_id)
     return months
 
 
 def replace_batch_partition(batch: DataFrame, path: str, batch_id: int) -> None:
     """Write a micro-batch's rows under its own batch-id partition, replacing any earlier attempt."""
-    overwrite_partitions(batch.withColumn("_batch_id", F.lit(batch_id)), path, "_batch_id")
+    overwrite_partitions(batch.withColumn(BATCH, F.lit(batch_id).cast("long")), path, [BATCH])
+
+
+def prepare_batch_folder(spark: SparkSession, path: str, schema: T.StructType) -> None:
+    """Create a batch-partitioned folder if missing."""
+    full = T.StructType([*schema.fields, T.StructField(BATCH, T.LongType())])
+    spark.createDataFrame([], full).write.mode("append").partitionBy(BATCH).parquet(path)
+
+
+def read_batch_folder(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    full = T.StructType([*schema.fields, T.StructField(BATCH, T.LongType())])
+    return spark.read.schema(full).parquet(path).select(*schema.fieldNames())
