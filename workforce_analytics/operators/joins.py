@@ -32,9 +32,9 @@ def join_small(
     small: DataFrame,
     on: Sequence[str],
     how: str = "left",
-    max_rows: int = BROADCAST_ROW_LIMIT,
-    hot_key_rows: int = HOT_KEY_ROWS,
-    salt_buckets: int = SALT_BUCKETS,
+    max_rows: int | None = None,
+    hot_key_rows: int | None = None,
+    salt_buckets: int | None = None,
 ) -> DataFrame:
     """Join ``large`` to a smaller ``small`` side without shuffling ``large`` onto hot keys.
 
@@ -49,6 +49,9 @@ def join_small(
     """
     if how not in ("left", "inner"):
         raise ValueError("join_small supports left and inner joins")
+    max_rows = BROADCAST_ROW_LIMIT if max_rows is None else max_rows
+    hot_key_rows = HOT_KEY_ROWS if hot_key_rows is None else hot_key_rows
+    salt_buckets = SALT_BUCKETS if salt_buckets is None else salt_buckets
     small = small.persist(StorageLevel.MEMORY_AND_DISK)
     if small.count() <= max_rows:
         return large.join(F.broadcast(small), list(on), how)
