@@ -44,6 +44,7 @@ def salted(monkeypatch):
         "snapshot_after_termination",
         "workforce_health",
         "latest_snapshot_per_employee",
+        "orphan_compensation_rows",
     ],
 )
 def test_salted_joins_under_skew(spark, skewed_dir, salted, name):

@@ -45,10 +45,11 @@ def join_small(
     (found with a partial/final aggregate, at most ``rows / hot_key_rows`` of them) take a
     salt from a hash of the row's values, and their ``small`` rows are repeated once per salt;
     rows with a NULL key part, which match nothing, are spread the same way.  Every other key
-    keeps salt 0, so ``small`` is only copied for the hot keys.  ``how`` is ``left`` or ``inner``.
+    keeps salt 0, so ``small`` is only copied for the hot keys.  ``how`` is ``left``, ``inner``,
+    ``left_semi`` or ``left_anti``.
     """
-    if how not in ("left", "inner"):
-        raise ValueError("join_small supports left and inner joins")
+    if how not in ("left", "inner", "left_semi", "left_anti"):
+        raise ValueError("join_small supports left, inner, left_semi and left_anti joins")
     max_rows = BROADCAST_ROW_LIMIT if max_rows is None else max_rows
     hot_key_rows = HOT_KEY_ROWS if hot_key_rows is None else hot_key_rows
     salt_buckets = SALT_BUCKETS if salt_buckets is None else salt_buckets

@@ -176,7 +176,7 @@ def orphan_compensation_rows(df: DataFrame, compensation: DataFrame, binding: Co
     """Compensation rows with no snapshot row of the same employee and date (NULL never matches)."""
     emp, date = binding("employee_id"), binding("event_date")
     keys = df.select(quoted(emp).alias("Employee_ID"), quoted(date).alias("Snapshot_Date")).distinct()
-    return compensation.join(keys, ["Employee_ID", "Snapshot_Date"], "left_anti").select(*compensation.columns)
+    return join_small(compensation, keys, ["Employee_ID", "Snapshot_Date"], "left_anti").select(*compensation.columns)
 
 
 def dim_employee_fanout(df: DataFrame, employees: DataFrame, binding: ColumnBinding = GOLD_BINDING) -> DataFrame:

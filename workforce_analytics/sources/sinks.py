@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from workforce_analytics.functions.columns import quoted
+from workforce_analytics.operators.joins import join_small
 from workforce_analytics.operators.latest import latest_rows
 from workforce_analytics.sources.workspace import work_path
 
@@ -59,7 +60,7 @@ def merge_rows(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> Data
     Keys compare with plain equality, so a NULL key part never matches; repeated keys stay.
     """
     batch_keys = batch.select(*[quoted(k) for k in keys]).distinct()
-    kept = target.join(batch_keys, list(keys), "left_anti").select(*[quoted(c) for c in target.columns])
+    kept = join_small(target, batch_keys, keys, "left_anti").select(*[quoted(c) for c in target.columns])
     return kept.unionByName(batch.select(*[quoted(c) for c in target.columns]))
 
 
@@ -81,16 +82,18 @@ def upsert_latest(
     """Upsert keeping one row per key: the batch's latest row for keys in the batch, else the target's.
 
     Rows with a NULL key part are left out.  ``order`` ranks rows within a key, latest first.
+    The target is assumed to hold one row per key already (which this function maintains), so
+    only the batch goes through the latest-row window; target rows whose key is not in the batch
+    pass through an anti join against the batch keys, broadcast when the batch is small.
     Merging the same batch twice gives the same table.
     """
     keep = F.lit(True)
     for k in keys:
         keep = keep & quoted(k).isNotNull()
-    both = (
-        spark.table(target).where(keep).withColumn("_from_batch", F.lit(0))
-        .unionByName(batch.where(keep).withColumn("_from_batch", F.lit(1)))
-    )
-    merged = latest_rows(both, keys, [F.col("_from_batch").desc(), *order]).drop("_from_batch")
+    current = spark.table(target).where(keep)
+    fresh = latest_rows(batch.where(keep), keys, order).select(*[quoted(c) for c in current.columns])
+    untouched = join_small(current, fresh.select(*[quoted(k) for k in keys]), keys, "left_anti")
+    merged = untouched.select(*[quoted(c) for c in current.columns]).unionByName(fresh)
     staged = stage(merged, "upsert")
     write_table(staged, target, "overwrite", fmt)
     return spark.table(target)
