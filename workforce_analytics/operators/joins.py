@@ -51,11 +51,30 @@ def join_small(
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError("join_small supports left, inner, left_semi and left_anti joins")
     max_rows = BROADCAST_ROW_LIMIT if max_rows is None else max_rows
-    hot_key_rows = HOT_KEY_ROWS if hot_key_rows is None else hot_key_rows
-    salt_buckets = SALT_BUCKETS if salt_buckets is None else salt_buckets
     small = small.persist(StorageLevel.MEMORY_AND_DISK)
     if small.count() <= max_rows:
         return large.join(F.broadcast(small), list(on), how)
+    return salted_join(large, small, on, how, hot_key_rows, salt_buckets)
+
+
+def salted_join(
+    large: DataFrame,
+    other: DataFrame,
+    on: Sequence[str],
+    how: str = "left",
+    hot_key_rows: int | None = None,
+    salt_buckets: int | None = None,
+) -> DataFrame:
+    """Shuffle join that splits the hot keys of ``large`` over several tasks.
+
+    Keys holding more than ``hot_key_rows`` rows of ``large`` are found with a partial/final
+    aggregate (at most ``rows / hot_key_rows`` of them, broadcast).  Rows of ``large`` with a hot
+    key, or a NULL key part (which matches nothing), take a salt from a hash of their values; the
+    rows of ``other`` with a hot key are repeated once per salt.  Other keys keep salt 0, so
+    ``other`` is only copied for the hot keys and the result equals the plain join.
+    """
+    hot_key_rows = HOT_KEY_ROWS if hot_key_rows is None else hot_key_rows
+    salt_buckets = SALT_BUCKETS if salt_buckets is None else salt_buckets
     hot = (
         large.where(~_any_null(on))
         .groupBy(*[quoted(k) for k in on])
@@ -75,5 +94,5 @@ def join_small(
     copies = F.when(F.col("_hot"), F.sequence(F.lit(0).cast("long"), F.lit(salt_buckets - 1).cast("long"))).otherwise(
         F.array(F.lit(0).cast("long"))
     )
-    salted_small = small.join(hot, list(on), "left").withColumn("_salt", F.explode(copies)).drop("_hot")
-    return salted_large.join(salted_small, [*on, "_salt"], how).drop("_salt")
+    salted_other = other.join(hot, list(on), "left").withColumn("_salt", F.explode(copies)).drop("_hot")
+    return salted_large.join(salted_other, [*on, "_salt"], how).drop("_salt")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from workforce_analytics.functions.columns import as_double
-from workforce_analytics.operators.joins import join_small
+from workforce_analytics.operators.joins import join_small, salted_join
 from workforce_analytics.sources.tables import (
     COMPENSATION_TABLE,
     EMPLOYEE_TABLE,
@@ -69,11 +69,13 @@ def star_snapshot(workforce: DataFrame, compensation: DataFrame, employee: DataF
     """The flattened 22-column snapshot, built with the DataFrame API.
 
     The job dimension is joined first: it is a small catalogue that the planner broadcasts by
-    its file size, so that join moves no fact rows.  The employee dimension adds no column, only
-    one copy of each fact row per version of the employee; it is therefore reduced to a version
-    count per employee (size-checked broadcast, see ``join_small``) and each fact row is repeated
-    that many times.  This is the same multiset of rows as the many-to-many join, without
-    shuffling fact rows by employee, where the open-position id would pile up in one task.
+    its file size, so that join moves no fact rows.  The compensation fact is joined on
+    (employee, date) with hot keys salted (see ``salted_join``).  The employee dimension adds
+    no column, only one copy of each fact row per version of the employee; it is therefore
+    reduced to a version count per employee (size-checked broadcast, see ``join_small``) and
+    each fact row is repeated that many times.  This is the same multiset of rows as the
+    many-to-many join, without shuffling fact rows by employee, where the open-position id
+    would pile up in one task.
     """
     w = workforce.alias("w")
     j = job.select(F.col("ID").alias("_job_id"), F.col("Job_Family").alias("_job_family"))
@@ -86,9 +88,12 @@ def star_snapshot(workforce: DataFrame, compensation: DataFrame, employee: DataF
     versions = employee.where(F.col("Employee_ID").isNotNull()).groupBy(F.col("Employee_ID").alias("_e_emp")).agg(
         F.count(F.lit(1)).alias("_versions")
     )
-    joined = w.join(j, F.col("w.Job_Code") == F.col("_job_id"), "left").join(
-        c, (F.col("w.Employee_ID") == F.col("_c_emp")) & (F.col("w.Snapshot_Date") == F.col("_c_date")), "left"
+    facts = w.join(j, F.col("w.Job_Code") == F.col("_job_id"), "left").select(
+        "w.*", "_job_family", F.col("w.Employee_ID").alias("_c_emp"), F.col("w.Snapshot_Date").alias("_c_date")
     )
+    # Both facts are large; the open-position id piles up on its (employee, date) keys, so
+    # those keys are salted rather than sent to single tasks.
+    joined = salted_join(facts, c, ["_c_emp", "_c_date"], "left").alias("w")
     joined = join_small(joined.withColumn("_e_emp", F.col("w.Employee_ID")), versions, ["_e_emp"], "left")
     joined = joined.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.coalesce(F.col("_versions"), F.lit(1)).cast("int"))))
 
