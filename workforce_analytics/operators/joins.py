@@ -39,14 +39,10 @@ def join_small(
     """Join ``large`` to a smaller ``small`` side without shuffling ``large`` onto hot keys.
 
     ``small`` is persisted and counted in one job (its lineage is short: an aggregate or lookup
-    over a scan, recomputed if an executor is lost).  With at most ``max_rows`` rows it is
-    broadcast and ``large`` does not move.  Otherwise the join
-    shuffles on the key plus a salt.  Keys holding more than ``hot_key_rows`` rows of ``large``
-    (found with a partial/final aggregate, at most ``rows / hot_key_rows`` of them) take a
-    salt from a hash of the row's values, and their ``small`` rows are repeated once per salt;
-    rows with a NULL key part, which match nothing, are spread the same way.  Every other key
-    keeps salt 0, so ``small`` is only copied for the hot keys.  ``how`` is ``left``, ``inner``,
-    ``left_semi`` or ``left_anti``.
+    over a scan, recomputed if an executor is lost).  With at most ``max_rows`` rows (default
+    ``BROADCAST_ROW_LIMIT``) it is broadcast and ``large`` does not move.  Otherwise the join
+    shuffles, with the hot keys of ``large`` salted (see :func:`salted_join`).  ``how`` is
+    ``left``, ``inner``, ``left_semi`` or ``left_anti``.
     """
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError("join_small supports left, inner, left_semi and left_anti joins")
