@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from workforce_analytics.functions.columns import GOLD_BINDING, ColumnBinding, quoted
@@ -35,20 +35,28 @@ def next_termination(rows: DataFrame, separations: DataFrame, emp: str, date: st
     return rows.join(found, [emp, date], "left")
 
 
+def observable_until(df: DataFrame, binding: ColumnBinding = GOLD_BINDING) -> Column:
+    """The month-end two months before the latest snapshot month: every snapshot up to it has a
+    60-day outcome inside the data."""
+    latest = df.agg(F.max(quoted(binding("event_date")))).scalar()
+    return F.last_day(F.add_months(latest, -2))
+
+
 def labelled_snapshots(
     df: DataFrame,
     separations: DataFrame,
     horizon_days: int,
     label: str,
     binding: ColumnBinding = GOLD_BINDING,
-    until: dt.date | str | None = None,
+    until: dt.date | str | Column | None = None,
 ) -> DataFrame:
     """Latest-loaded row per real employee and date, optionally dated up to ``until``, with
     ``label`` = 1 when the employee left within ``horizon_days`` days after the snapshot."""
     emp, date = binding("employee_id"), binding("event_date")
     rows = latest_per_employee_date(df, binding)
     if until is not None:
-        rows = rows.where(quoted(date) <= F.lit(str(until)).cast("date"))
+        bound = until if isinstance(until, Column) else F.lit(str(until)).cast("date")
+        rows = rows.where(quoted(date) <= bound)
     withnext = next_termination(rows, separations, emp, date)
     left = F.col("next_termination").isNotNull() & (F.col("next_termination") <= F.date_add(quoted(date), horizon_days))
     return withnext.withColumn(label, left.cast("int")).drop("next_termination")
@@ -64,20 +72,22 @@ def _leave_summary(scored: DataFrame, group: list) -> DataFrame:
 
 
 def attrition_backtest(
-    df: DataFrame, separations: DataFrame, binding: ColumnBinding = GOLD_BINDING, until: dt.date | str = "2026-10-31"
+    df: DataFrame, separations: DataFrame, binding: ColumnBinding = GOLD_BINDING, until: dt.date | str | None = None
 ) -> DataFrame:
-    """Observed 60-day leave rate and mean risk per attrition bucket."""
-    rows = labelled_snapshots(df, separations, 60, "left_60d", binding, until)
+    """Observed 60-day leave rate and mean risk per attrition bucket, over snapshots up to
+    ``until`` (by default :func:`observable_until`)."""
+    rows = labelled_snapshots(df, separations, 60, "left_60d", binding, until or observable_until(df, binding))
     risk = attrition_columns(rows, binding)
     scored = rows.select("left_60d", risk["risk_60_days"].alias("risk_60_days"), risk["attrition_risk_bucket"].alias("attrition_risk_bucket"))
     return _leave_summary(scored, ["attrition_risk_bucket"])
 
 
 def risk_calibration_bins(
-    df: DataFrame, separations: DataFrame, binding: ColumnBinding = GOLD_BINDING, until: dt.date | str = "2026-10-31"
+    df: DataFrame, separations: DataFrame, binding: ColumnBinding = GOLD_BINDING, until: dt.date | str | None = None
 ) -> DataFrame:
-    """Observed 60-day leave rate per ten-point band of 60-day risk (100 falls in band 9)."""
-    rows = labelled_snapshots(df, separations, 60, "left_60d", binding, until)
+    """Observed 60-day leave rate per ten-point band of 60-day risk (100 falls in band 9), over
+    snapshots up to ``until`` (by default :func:`observable_until`)."""
+    rows = labelled_snapshots(df, separations, 60, "left_60d", binding, until or observable_until(df, binding))
     risk = attrition_columns(rows, binding)["risk_60_days"]
     scored = rows.select("left_60d", risk.alias("risk_60_days"))
     scored = scored.withColumn("risk_bin", F.least(F.floor(F.col("risk_60_days") / 10), F.lit(9)).cast("int"))

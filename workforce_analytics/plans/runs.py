@@ -110,21 +110,23 @@ def sink_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.table(target).select(*result.columns)
 
 
-def curate_snapshot(spark: SparkSession, data_dir: str, as_of: dt.date | str = "2026-12-31") -> DataFrame:
-    """Materialise the curated gold tables (last 360 days of the workforce fact) and return that fact."""
+def curate_snapshot(spark: SparkSession, data_dir: str, as_of: dt.date | str | None = None) -> DataFrame:
+    """Materialise the curated gold tables (360 days of the workforce fact before ``as_of``, by
+    default its latest snapshot date) and return that fact."""
     database = scratch_database(spark, "curated")
 
     def read(name: str) -> DataFrame:
         return tables.read_parquet_table(spark, data_dir, name)
 
     targets = {k: f"{database}.{k}" for k in ("workforce", "compensation", "employee", "job")}
+    fact = read(tables.WORKFORCE_TABLE)
     return curate.curate_snapshot(
-        read(tables.WORKFORCE_TABLE),
+        fact,
         read(tables.COMPENSATION_TABLE),
         read(tables.EMPLOYEE_TABLE),
         read(tables.JOB_TABLE),
         targets,
-        as_of,
+        as_of or curate.latest_snapshot_date(fact),
     )
 
 
