@@ -19,7 +19,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import Imputer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -109,29 +109,52 @@ def auc(scored: DataFrame, score: str = "leave_probability") -> float:
     return BinaryClassificationEvaluator(labelCol="label", rawPredictionCol=score, metricName="areaUnderROC").evaluate(scored)
 
 
-def _between(date: str, start: dt.date | str | None, end: dt.date | str | None):
+def _as_date(value: dt.date | str | Column) -> Column:
+    return value if isinstance(value, Column) else F.lit(str(value)).cast("date")
+
+
+def _between(date: str, start: dt.date | str | Column | None, end: dt.date | str | Column | None) -> Column:
     cond = F.lit(True)
     if start is not None:
-        cond = cond & (F.col(date) >= F.lit(str(start)).cast("date"))
+        cond = cond & (F.col(date) >= _as_date(start))
     if end is not None:
-        cond = cond & (F.col(date) <= F.lit(str(end)).cast("date"))
+        cond = cond & (F.col(date) <= _as_date(end))
     return cond
 
 
+def evaluation_windows(df: DataFrame, binding: ColumnBinding = GOLD_BINDING) -> tuple[Column, Column, Column]:
+    """Default (train_until, test_from, test_until) from the latest snapshot month M.
+
+    The test year ends three months before M, so every 90-day label in it is observable; the
+    training data ends three months before the test year starts, so no training label reaches
+    into the test period.
+    """
+    latest = F.trunc(df.agg(F.max(quoted(binding("event_date")))).scalar(), "month")
+    windows = [F.last_day(F.add_months(latest, -18)), F.add_months(latest, -14), F.last_day(F.add_months(latest, -3))]
+    # Three dates, computed once so that every fit filters on literals.
+    row = df.sparkSession.range(1).select(*[w.alias(f"w{i}") for i, w in enumerate(windows)]).first()
+    return tuple(F.lit(row[i]) for i in range(3))
+
+
 def train_and_test(
     df: DataFrame,
     separations: DataFrame,
-    train_until: dt.date | str = "2025-06-30",
-    test_from: dt.date | str = "2025-10-01",
-    test_until: dt.date | str = "2026-09-30",
+    train_until: dt.date | str | None = None,
+    test_from: dt.date | str | None = None,
+    test_until: dt.date | str | None = None,
     binding: ColumnBinding = GOLD_BINDING,
     reg_param: float = 0.01,
     elastic_net: float = 0.0,
 ) -> DataFrame:
     """Train on snapshots up to ``train_until`` and score the test period.
 
-    One row per test row: record id, employee, date, the observed label and the probability.
+    Windows left out default to :func:`evaluation_windows`.  One row per test row: record id,
+    employee, date, the observed label and the probability.
     """
+    default_train, default_from, default_until = evaluation_windows(df, binding)
+    train_until = default_train if train_until is None else train_until
+    test_from = default_from if test_from is None else test_from
+    test_until = default_until if test_until is None else test_until
     date = binding("event_date")
     rows = training_rows(df, separations, binding)
     model = fit(rows.where(_between(date, None, train_until)), reg_param, elastic_net)
@@ -157,7 +180,7 @@ def score_current(
 def time_ordered_tuning(
     df: DataFrame,
     separations: DataFrame,
-    train_until: dt.date | str = "2025-06-30",
+    train_until: dt.date | str | None = None,
     folds: int = 3,
     validation_months: int = 3,
     reg_params: Sequence[float] = (0.001, 0.01, 0.1),
@@ -172,9 +195,11 @@ def time_ordered_tuning(
     """
     date = binding("event_date")
     spark: SparkSession = df.sparkSession
+    if train_until is None:
+        train_until = evaluation_windows(df, binding)[0]
     rows = training_rows(df, separations, binding).where(_between(date, None, train_until))
     rows = rows.withColumn("_month", F.trunc(F.col(date), "month"))
-    end = F.trunc(F.lit(str(train_until)).cast("date"), "month")
+    end = F.trunc(_as_date(train_until), "month")
     results = []
     for reg, enet in itertools.product(reg_params, elastic_nets):
         scores = []
