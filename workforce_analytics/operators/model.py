@@ -59,7 +59,7 @@ def model_features(df: DataFrame, binding: ColumnBinding = GOLD_BINDING) -> Data
         if role in ("engagement_score", "performance_rating", "compensation_amount"):
             cols.append(value.isNull().cast("double").alias(f"m_{role}"))
     grade = F.regexp_extract(quoted(binding("pay_band")).cast("string"), r"(\d+)", 1)
-    cols.append(F.when(grade != "", grade.cast("double")).alias("x_pay_grade"))
+    cols.append(grade.try_cast("double").alias("x_pay_grade"))
     return df.select("*", *cols)
 
 
