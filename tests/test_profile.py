@@ -55,3 +55,10 @@ def test_rebound_engagement_changes_only_flight_risk(spark):
     # Bindings differ between use cases here, so the health score is built from the results.
     health = {r["business_unit"]: r["workforce_health_score"] for r in results["workforce_health_table"].collect()}
     assert set(health) == {None, "X", "Y"}
+
+
+def test_output_cannot_be_the_source():
+    raw = _raw()
+    raw["outputs"]["attrition_table"] = "t"
+    with pytest.raises(ValueError, match="also the source"):
+        Profile.from_mapping(raw)

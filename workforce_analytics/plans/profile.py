@@ -95,6 +95,9 @@ class Profile:
         targets = [str(outputs[k]).lower() for k in OUTPUT_KEYS]
         if len(set(targets)) != len(targets):
             raise ValueError("the seven output tables must be distinct")
+        source_table = str(source.get("gold_hr_table") or "").lower()
+        if source_table and source_table in targets:
+            raise ValueError(f"output table {source.get('gold_hr_table')!r} is also the source table")
         write_mode = str(raw.get("write_mode", "overwrite"))
         check_write_mode(write_mode)
         use_cases = {k: dict(v or {}) for k, v in dict(raw.get("use_cases") or {}).items()}
