@@ -140,3 +140,11 @@ def test_missing_source_table_is_named(spark):
     # A non-empty query wins over the table name; an empty one falls back to the table.
     assert load_source(spark, {"gold_hr_table": "golden_rows", "sql_query": "SELECT 1 AS one"}).columns == ["one"]
     assert load_source(spark, {"gold_hr_table": "golden_rows", "sql_query": "  "}).count() == 7
+
+
+def test_error_mode_checks_every_target_first(spark, database):
+    golden(spark).createOrReplaceTempView("golden_rows")
+    spark.createDataFrame([(1,)], "x INT").write.saveAsTable(f"{database}.workforce_health_table")
+    with pytest.raises(ValueError, match="exists"):
+        scoring_run.run_scoring(spark, _profile(database, write_mode="error"))
+    assert not spark.catalog.tableExists(f"{database}.attrition_table")

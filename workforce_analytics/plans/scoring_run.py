@@ -113,6 +113,8 @@ def _check_targets(spark: SparkSession, profile: Profile) -> None:
         parts = str(profile.outputs[key]).replace("`", "").split(".")
         if len(parts) > 1 and not spark.catalog.databaseExists(".".join(parts[:-1])):
             raise ValueError(f"output {key}: database {'.'.join(parts[:-1])!r} does not exist")
+        if profile.write_mode in ("error", "errorifexists") and spark.catalog.tableExists(str(profile.outputs[key])):
+            raise ValueError(f"output {key}: table {profile.outputs[key]!r} exists and the write mode is {profile.write_mode}")
     log = profile.run_log
     if log.enabled:
         parts = log.table.replace("`", "").split(".")
