@@ -39,3 +39,19 @@ def test_health_has_no_pairwise_join(spark, sf_dir):
 def test_filters_reach_the_scan(spark, sf_dir):
     text = reports.history_filter(spark, sf_dir)._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(Snapshot_Date), GreaterThanOrEqual(Snapshot_Date" in text
+
+
+def test_star_source_salts_and_broadcasts(spark, sf_dir):
+    text = plan(reports.star_snapshot(spark, sf_dir))
+    assert "_salt" in text
+    assert "BroadcastHashJoin" in text
+
+
+def test_merge_with_a_small_batch_does_not_shuffle_the_target(spark, sf_dir):
+    from workforce_analytics.sources.sinks import merge_rows
+
+    fact = reports.workforce(spark, sf_dir)
+    # A made-up batch of one corrected row.
+    batch = fact.limit(1)
+    text = plan(merge_rows(fact, batch, ["Employee_ID", "Snapshot_Date"]))
+    assert "BroadcastHashJoin" in text and "LeftAnti" in text
