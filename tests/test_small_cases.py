@@ -98,3 +98,19 @@ def test_open_positions_and_fte(spark):
     )
     row = headcount.distinct_headcount_by_unit_month(df).first()
     assert tuple(row) == ("a", D(2024, 1, 1), 1, 2, pytest.approx(0.5))
+
+
+def test_derived_dates_match_explicit_ones(spark, sf_dir):
+    from pyspark.sql import functions as F
+
+    from workforce_analytics.plans import reports
+
+    fact = reports.workforce(spark, sf_dir)
+    latest_day = fact.agg(F.max("Snapshot_Date")).first()[0]
+    derived = reports.history_filter(spark, sf_dir).count()
+    assert derived == reports.history_filter(spark, sf_dir, latest_day).count()
+    seps = reports.separations(spark, sf_dir)
+    until = dt.date(latest_day.year, latest_day.month, 1) - dt.timedelta(days=1)
+    until = dt.date(until.year, until.month, 1) - dt.timedelta(days=1)
+    explicit = sorted(map(tuple, retention.attrition_backtest(fact, seps, until=until).collect()))
+    assert sorted(map(tuple, retention.attrition_backtest(fact, seps).collect())) == explicit
