@@ -109,3 +109,18 @@ def test_risk_laws_and_row_counts(spark, sf_dir):
 def test_gold_binding_names_the_strict_columns():
     assert GOLD_BINDING("hiring_velocity_score") == GOLD_BINDING("promotion_count_12m") == "Attr_prmtn"
     assert GOLD_BINDING("unmapped_role") == "unmapped_role"
+
+
+def test_attrition_drivers_ties_and_nan(spark):
+    df = spark.createDataFrame(
+        [
+            (1, 1, 1.0, 1.0, None),           # tenure and absence both contribute 0.6: tenure comes first
+            (2, 2, 1.0, 0.0, float("nan")),   # a NaN rating counts as the largest contribution
+            (3, 3, 0.0, 0.0, 5.0),            # nothing above 0
+        ],
+        "Record_ID long, Employee_ID long, Attr_tenure double, HC_Total_Days_On_Leave double, Attr_rating_high double",
+    )
+    out = {r["Record_ID"]: (r["top_driver"], r["top_contribution"]) for r in scores.attrition_drivers(df).collect()}
+    assert out[1] == ("Attr_tenure", pytest.approx(0.6))
+    assert out[2][0] == "Attr_rating_high" and out[2][1] != out[2][1]
+    assert out[3] == (None, None)
