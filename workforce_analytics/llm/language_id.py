@@ -8,15 +8,13 @@ of bytes it saves over the runner-up; a text with a narrow margin can be rejecte
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from workforce_analytics.llm.arrow import slices
-
 NO_LETTERS = re.compile(r"[\W\d_]+")
 UNDETERMINED = "und"
 
@@ -73,26 +71,34 @@ class Compressors:
         return sizes[0][1], 1 - sizes[0][0] / sizes[1][0] if len(sizes) > 1 else 1.0
 
 
-def identify_language(
-    docs: DataFrame, dictionaries: dict[str, bytes], min_score: float = 0.005, block: int = 2048
-) -> DataFrame:
+def language(text: Column, dictionaries: dict[str, bytes], block: int = 2048) -> Column:
+    """Struct of ``lang_pred`` and ``score`` for a text column; see :func:`identify_language`."""
+
+    @F.arrow_udf("lang_pred string, score double")
+    def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        model = Compressors(dictionaries, block)
+        for texts in batches:
+            found = [model.classify(t.as_py()) for t in texts]
+            columns = pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64())
+            yield pa.StructArray.from_arrays(columns, ["lang_pred", "score"])
+
+    return predict(text.cast("string"))
+
+
+def accepted(found: Column, min_score: float = 0.005) -> Column:
+    """Whether a result of :func:`language` is clear enough."""
+    return (found["lang_pred"] != UNDETERMINED) & (found["score"] >= min_score)
+
+
+def identify_language(docs: DataFrame, dictionaries: dict[str, bytes]) -> DataFrame:
     """Predict the language of every whole ``text``.
 
     Returns ``doc_id``, ``lang_pred``, ``score`` (0 to 1: bytes saved over the second-best language)
-    and ``accepted`` (the score is at least ``min_score``).
+    and ``accepted`` (the score is not too narrow).
 
     A text that is null or has no letter is ``und`` with score 0 and is not accepted; equal sizes
-    go to the language with more labelled texts, with score 0; other columns, such as a given language, are
-    ignored; repeated rows are judged each; an empty table gives no rows.
+    go to the language with more labelled texts, with score 0; other columns, such as a given
+    language, are ignored; repeated rows are judged each; an empty table gives no rows.
     """
-
-    def predict(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = Compressors(dictionaries, block)
-        for batch in slices(batches, 1000):
-            found = [model.classify(t.as_py()) for t in batch["text"]]
-            langs, scores = pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64())
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], langs, scores], ["doc_id", "lang_pred", "score"])
-
-    columns = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    judged = columns.mapInArrow(predict, "doc_id long, lang_pred string, score double")
-    return judged.withColumn("accepted", (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score))
+    found = docs.select("doc_id", language(F.col("text"), dictionaries).alias("found"))
+    return found.select("doc_id", "found.*", accepted(F.col("found")).alias("accepted"))
