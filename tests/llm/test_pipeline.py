@@ -11,14 +11,13 @@ from corpus import sentence
 def test_stages_take_effect(spark, tmp_path):
     rng = random.Random(3)
 
-    def text(lang, n=120):
-        return " ".join(f"{lang}{'abcdefghij'[int(c)]}" for w in sentence(rng, n, 900) for c in w[1:2]) + " " + " ".join(
-            lang + "".join("abcdefghij"[int(c)] for c in w[1:]) for w in sentence(rng, n, 900)
-        )
-
-    item = text("en", 15)
-    docs = [(i, text("en" if i % 2 else "fra"), "en" if i % 2 else "fr", "s", 1) for i in range(40)]
-    docs[9] = (9, f"{docs[9][1]} {item} {text('en')}", "en", "s", 1)  # holds a benchmark passage
+    def text(letters, n=120):
+        return " ".join(sentence(rng, n, 900)).translate(str.maketrans("w0123456789", letters))
+
+    english, french = "tehaoisnrld", "éuàçmèqvxpj"  # two alphabets stand for two languages
+    item = text(english, 15)
+    docs = [(i, text(english if i % 2 else french), "en" if i % 2 else "fr", "s", 1) for i in range(40)]
+    docs[9] = (9, f"{docs[9][1]} {item} {text(english)}", "en", "s", 1)  # holds a benchmark passage
     docs += [(40, docs[7][1], "en", "s", 1), (41, "12 34", "en", "s", 1), (42, None, None, None, None)]
     docs = [(d, f"{t}\nAll rights reserved." if t and d < 40 else t, *rest) for d, t, *rest in docs]
     spark.createDataFrame(docs, "doc_id long, text string, lang string, source string, n_chars long").write.parquet(
