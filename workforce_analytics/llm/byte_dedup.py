@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from workforce_analytics.llm.arrow import slices, whole_groups
-from workforce_analytics.llm.repeats import GROUP_SLICES, Measure, covered_runs, find_slices, mix, send_open, summarise
+from workforce_analytics.llm.repeats import GROUP_SLICES, Measure, covered_runs, find_slices, mix, send_open, shared_slices
 from workforce_analytics.sources.workspace import ensure_checkpoint_dir
 
 ANCHOR_BYTES = 48
@@ -113,8 +113,7 @@ def drop_repeated_bytes(docs: DataFrame, window: int = 400, group_slices: int =
     ensure_checkpoint_dir(docs.sparkSession)
     measure = Measure(window, ANCHOR_BYTES, Bytes)
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    found = find_slices(docs, measure).checkpoint()
-    shared = found.join(summarise(found), ["anchor", "content_hash"])
+    shared = shared_slices(find_slices(docs, measure).checkpoint())
     contents, windows = send_open(docs, shared.where("doc_id = first_id AND variants > 1"), measure, group_slices)
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -102,11 +102,17 @@ def find_slices(docs: DataFrame, measure: Measure) -> DataFrame:
     return docs.mapInArrow(find, SLICES)
 
 
-def summarise(found: DataFrame) -> DataFrame:
-    """Distinct slices whose anchor occurs more than once, with ``copies``, ``first_id`` and ``variants`` of the anchor."""
-    distinct = found.groupBy("anchor", "content_hash").agg(F.count("*").alias("copies"), F.min("doc_id").alias("first_id"))
-    anchors = distinct.groupBy("anchor").agg(F.count("*").alias("variants"), F.sum("copies").alias("all_copies"))
-    return distinct.join(anchors.where("all_copies > 1").drop("all_copies"), "anchor")
+def shared_slices(found: DataFrame) -> DataFrame:
+    """Slices whose anchor occurs more than once.
+
+    Adds ``copies`` and ``first_id`` (smallest doc_id) of equal slices, and ``variants``: the number of
+    different slices with the anchor.  Most anchors occur once and are left out before anything else moves.
+    """
+    recurring = found.groupBy("anchor").count().where("count > 1").select("anchor")
+    shared = found.join(recurring, "anchor").checkpoint()
+    distinct = shared.groupBy("anchor", "content_hash").agg(F.count("*").alias("copies"), F.min("doc_id").alias("first_id"))
+    variants = distinct.groupBy("anchor").agg(F.count("*").alias("variants"))
+    return shared.join(distinct.join(variants, "anchor"), ["anchor", "content_hash"]).checkpoint()
 
 
 def send_open(docs: DataFrame, open_slices: DataFrame, measure: Measure, group_slices: int) -> tuple[DataFrame, DataFrame]:
