@@ -15,8 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from workforce_analytics.llm.arrow import slices, whole_groups
-from workforce_analytics.llm.repeats import GROUP_SLICES, Measure, covered_runs, find_slices, mix, send_open, shared_slices
-from workforce_analytics.sources.workspace import ensure_checkpoint_dir
+from workforce_analytics.llm.repeats import GROUP_SLICES, Measure, covered_runs, find_slices, mix, send_open, shared_slices, written
 
 ANCHOR_BYTES = 48
 KEPT = "doc_id long, content binary, removed array<struct<start:long,end:long>>, n_bytes long"
@@ -110,10 +109,9 @@ def drop_repeated_bytes(docs: DataFrame, window: int = 400, group_slices: int =
     A null text is empty; texts shorter than a window stay whole; repeated rows are copies of each
     other and lose what they share; other columns are ignored; an empty table gives no rows.
     """
-    ensure_checkpoint_dir(docs.sparkSession)
     measure = Measure(window, ANCHOR_BYTES, Bytes)
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    shared = shared_slices(find_slices(docs, measure).checkpoint())
+    shared = shared_slices(written(find_slices(docs, measure)))
     contents, windows = send_open(docs, shared.where("doc_id = first_id AND variants > 1"), measure, group_slices)
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

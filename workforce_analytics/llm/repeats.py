@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from workforce_analytics.llm.arrow import slices
+from workforce_analytics.sources.workspace import work_path
 
 SLICES = "doc_id long, anchor long, content_hash long, start long, windows long"
 
@@ -102,17 +103,26 @@ def find_slices(docs: DataFrame, measure: Measure) -> DataFrame:
     return docs.mapInArrow(find, SLICES)
 
 
+def written(frame: DataFrame) -> DataFrame:
+    """``frame`` as a compressed table in the shared work folder, which survives lost executors."""
+    path = work_path(frame.sparkSession, "slices")
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def shared_slices(found: DataFrame) -> DataFrame:
     """Slices whose anchor occurs more than once.
 
     Adds ``copies`` and ``first_id`` (smallest doc_id) of equal slices, and ``variants``: the number of
-    different slices with the anchor.  Most anchors occur once and are left out before anything else moves.
+    different slices with the anchor.  Most anchors occur once and are left out before anything else
+    moves.  The counts are written before they are joined, so that Spark can split an anchor with very many slices.
     """
-    recurring = found.groupBy("anchor").count().where("count > 1").select("anchor")
-    shared = found.join(recurring, "anchor").checkpoint()
+    recurring = written(found.groupBy("anchor").count().where("count > 1").select("anchor"))
+    shared = written(found.join(recurring, "anchor"))
     distinct = shared.groupBy("anchor", "content_hash").agg(F.count("*").alias("copies"), F.min("doc_id").alias("first_id"))
-    variants = distinct.groupBy("anchor").agg(F.count("*").alias("variants"))
-    return shared.join(distinct.join(variants, "anchor"), ["anchor", "content_hash"]).checkpoint()
+    distinct = written(distinct)
+    variants = written(distinct.groupBy("anchor").agg(F.count("*").alias("variants")))
+    return written(shared.join(distinct, ["anchor", "content_hash"]).join(variants, "anchor"))
 
 
 def send_open(docs: DataFrame, open_slices: DataFrame, measure: Measure, group_slices: int) -> tuple[DataFrame, DataFrame]:
@@ -141,7 +151,8 @@ def send_open(docs: DataFrame, open_slices: DataFrame, measure: Measure, group_s
                 arrays = [pa.array(column, t) for column, t in zip(zip(*rows, strict=True), types, strict=True)]
                 yield pa.RecordBatch.from_arrays(arrays, ["doc_id", "anchor", "start", "content"])
 
-    sent = docs.join(wanted, "doc_id").mapInArrow(send, "doc_id long, anchor long, start long, content binary").checkpoint()
+    sent = docs.join(wanted, "doc_id").mapInArrow(send, "doc_id long, anchor long, start long, content binary")
+    sent = written(sent)
     return sent.where("anchor IS NOT NULL"), sent.where("anchor IS NULL").select("doc_id", "start", F.col("content").alias("digest"))
 
 

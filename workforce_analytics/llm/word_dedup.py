@@ -18,8 +18,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from workforce_analytics.llm.arrow import slices, whole_groups
-from workforce_analytics.llm.repeats import GROUP_SLICES, Measure, covered_runs, find_slices, mix, send_open, shared_slices
-from workforce_analytics.sources.workspace import ensure_checkpoint_dir
+from workforce_analytics.llm.repeats import GROUP_SLICES, Measure, covered_runs, find_slices, mix, send_open, shared_slices, written
 
 ANCHOR_WORDS = 8
 KEPT = "doc_id long, text string, removed array<struct<start:long,end:long>>, n_words long, n_removed long"
@@ -107,10 +106,9 @@ def drop_repeated_words(docs: DataFrame, window: int = 50, group_slices: int = G
     A null or empty text has no words; texts shorter than a window stay whole; repeated rows of one
     doc_id do not remove each other; other columns are ignored; an empty table gives no rows.
     """
-    ensure_checkpoint_dir(docs.sparkSession)
     measure = Measure(window, ANCHOR_WORDS, Words)
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    shared = shared_slices(find_slices(docs, measure).checkpoint())
+    shared = shared_slices(written(find_slices(docs, measure)))
     contents, windows = send_open(docs, shared.where("doc_id = first_id AND variants > 1"), measure, group_slices)
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
