@@ -41,10 +41,17 @@ def test_filters_reach_the_scan(spark, sf_dir):
     assert "PushedFilters: [IsNotNull(Snapshot_Date), GreaterThanOrEqual(Snapshot_Date" in text
 
 
-def test_star_source_salts_and_broadcasts(spark, sf_dir):
-    text = plan(reports.star_snapshot(spark, sf_dir))
-    assert "_salt" in text
-    assert "BroadcastHashJoin" in text
+def test_building_reports_starts_no_job(spark, sf_dir):
+    tracker, group = spark.sparkContext.statusTracker(), "building"
+    reports.workforce(spark, sf_dir)
+    tables = spark.sparkContext
+    tables.setJobGroup(group, "plans only")
+    for name in ("compensation_anomaly", "compensation_as_of_join", "orphan_compensation_rows"):
+        getattr(reports, name)(spark, sf_dir)
+    jobs = tracker.getJobIdsForGroup(group)
+    tables.setLocalProperty("spark.jobGroup.id", None)
+    assert len(jobs) <= 5  # Spark reads the schema of each Parquet table
+    assert not spark.sparkContext._jsc.getPersistentRDDs()
 
 
 def test_merge_with_a_small_batch_does_not_shuffle_the_target(spark, sf_dir):

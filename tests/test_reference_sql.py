@@ -16,7 +16,8 @@ NAMES = sorted(p.stem for p in SQL_DIR.glob("*.sql"))
 @pytest.mark.parametrize("name", NAMES)
 def test_matches_reference_sql(spark, sf_dir, name):
     query = getattr(reports, name, None) or getattr(runs, name)
-    assert_same_rows(query(spark, sf_dir), sf_dir, reference_sql(name), TOLERANCE)
+    dated = {"as_of": "2026-12-31"} if name in ("history_filter", "curate_snapshot") else {}
+    assert_same_rows(query(spark, sf_dir, **dated), sf_dir, reference_sql(name), TOLERANCE)
 
 
 @pytest.mark.parametrize("name", ["attrition_risk", "compensation_anomaly", "workforce_health", "demand_forecast"])

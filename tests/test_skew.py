@@ -1,4 +1,4 @@
-"""Results stay right when one key holds a third of all rows and the salted join path is used."""
+"""Results stay right when one key holds a third of all rows and adaptive execution splits its partition."""
 
 from __future__ import annotations
 
@@ -6,7 +6,6 @@ import duckdb
 import pytest
 
 from oracle import assert_same_rows, reference_sql
-from workforce_analytics.operators import joins
 from workforce_analytics.plans import reports
 
 TABLES = ("fact_compensation_snapshot", "dim_employee", "dim_job", "separations")
@@ -27,11 +26,19 @@ def skewed_dir(tmp_path_factory, sf_dir):
 
 
 @pytest.fixture()
-def salted(monkeypatch):
-    # Nothing is small enough to broadcast, and any key with more than 100 rows is hot.
-    monkeypatch.setattr(joins, "BROADCAST_ROW_LIMIT", 0)
-    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 100)
-    monkeypatch.setattr(joins, "SALT_BUCKETS", 8)
+def split_early(spark):
+    """Nothing is small enough to broadcast, and partitions count as skewed from a few kilobytes."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+    }
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    yield
+    for key in settings:
+        spark.conf.unset(key)
 
 
 @pytest.mark.parametrize(
@@ -47,7 +54,11 @@ def salted(monkeypatch):
         "orphan_compensation_rows",
     ],
 )
-def test_salted_joins_under_skew(spark, skewed_dir, salted, name):
-    frame = getattr(reports, name)(spark, skewed_dir)
-    assert "_salt" in frame._jdf.queryExecution().executedPlan().toString() or name == "latest_snapshot_per_employee"
-    assert_same_rows(frame, skewed_dir, reference_sql(name), 1e-9)
+def test_reports_under_skew(spark, skewed_dir, split_early, name):
+    assert_same_rows(getattr(reports, name)(spark, skewed_dir), skewed_dir, reference_sql(name), 1e-9)
+
+
+def test_the_open_position_id_is_split(spark, skewed_dir, split_early):
+    frame = reports.star_snapshot(spark, skewed_dir)
+    frame.collect()
+    assert "skew=true" in frame._jdf.queryExecution().executedPlan().toString()

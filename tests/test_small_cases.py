@@ -107,8 +107,7 @@ def test_derived_dates_match_explicit_ones(spark, sf_dir):
 
     fact = reports.workforce(spark, sf_dir)
     latest_day = fact.agg(F.max("Snapshot_Date")).first()[0]
-    derived = reports.history_filter(spark, sf_dir).count()
-    assert derived == reports.history_filter(spark, sf_dir, latest_day).count()
+    assert reports.history_filter(spark, sf_dir).count() == reports.history_filter(spark, sf_dir, dt.date.today()).count()
     seps = reports.separations(spark, sf_dir)
     until = dt.date(latest_day.year, latest_day.month, 1) - dt.timedelta(days=1)
     until = dt.date(until.year, until.month, 1) - dt.timedelta(days=1)

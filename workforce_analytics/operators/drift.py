@@ -3,20 +3,19 @@
 Decile cut points come from a reference month (an approximate-percentile sketch per feature,
 a few numbers in all).  Every month's values are binned against them, plus one bin for missing
 values, and ``PSI = sum((p - q) * ln(p / q))`` over bins, with shares floored at 0.0001 so an
-empty bin does not divide by zero.  Features are unpivoted with a generator, so one scan and
-one small aggregate cover them all.
+empty bin does not divide by zero.  Values are binned within their row, and one aggregate per month
+counts the bins of all features.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from workforce_analytics.functions.columns import GOLD_BINDING, ColumnBinding, numeric, quoted
 from workforce_analytics.functions.expressions import month_start
-from workforce_analytics.operators.joins import join_small
 from workforce_analytics.operators.scores import ATTRITION_FEATURES
 from workforce_analytics.sources.workspace import ensure_checkpoint_dir
 
@@ -34,28 +33,33 @@ def feature_drift_psi(
     """One row per (month, feature): rows, missing share and PSI against the reference month
     (by default the earliest month)."""
     date = quoted(binding("event_date"))
-    entries = [
-        F.struct(F.lit(binding(f)).alias("feature"), numeric(df, binding(f)).alias("value")) for f in features
-    ]
-    long = df.where(date.isNotNull()).select(month_start(date).alias("month"), F.inline(F.array(*entries)))
-    long = long.withColumn("value", F.when(F.isnan("value"), F.lit(None)).otherwise(F.col("value")))
+    names = [binding(f) for f in features]
+    wide = df.where(date.isNotNull()).select(month_start(date).alias("month"), *[F.nanvl(numeric(df, n), F.lit(None)).alias(n) for n in names])
     if reference_month is None:
-        ref_month = long.agg(F.min("month")).scalar()
+        ref_month = wide.agg(F.min("month")).scalar()
     else:
         ref_month = F.trunc(F.lit(reference_month).cast("date"), "month")
-    reference = long.where(F.col("month") == ref_month)
     probs = [i / bins for i in range(1, bins)]
-    cuts = reference.groupBy("feature").agg(F.percentile_approx("value", probs, 10_000).alias("cuts"))
-    binned = join_small(long, cuts, ["feature"], "left").withColumn(
-        "bin",
-        F.when(F.col("value").isNull(), F.lit(MISSING_BIN)).otherwise(
-            F.size(F.filter(F.coalesce("cuts", F.array()), lambda c: c < F.col("value")))
-        ),
+    reference = wide.where(F.col("month") == ref_month)
+    cuts = reference.agg(F.array(*[F.percentile_approx(quoted(n), probs, 10_000) for n in names])).scalar()
+
+    def place(i: int, name: str) -> Column:
+        below = F.size(F.filter(F.coalesce(cuts[i], F.array()), lambda c: c < quoted(name)))
+        return F.when(quoted(name).isNull(), F.lit(MISSING_BIN)).otherwise(below).alias(f"_b{i}")
+
+    binned = wide.select("month", *[place(i, n) for i, n in enumerate(names)])
+    per_month = binned.groupBy("month").agg(
+        *[F.count_if(F.col(f"_b{i}") == b).alias(f"_n{i}_{b + 1}") for i in range(len(names)) for b in range(MISSING_BIN, bins)]
     )
+    cells = [
+        F.struct(F.lit(n).alias("feature"), F.lit(b).alias("bin"), F.col(f"_n{i}_{b + 1}").alias("n"))
+        for i, n in enumerate(names)
+        for b in range(MISSING_BIN, bins)
+    ]
     # One row per (month, feature, bin): checkpointed so every later step reads this small
     # table instead of scanning the snapshot again.
     ensure_checkpoint_dir(df.sparkSession)
-    counts = binned.groupBy("month", "feature", "bin").agg(F.count(F.lit(1)).alias("n")).checkpoint(eager=True)
+    counts = per_month.select("month", F.inline(F.array(*cells))).where("n > 0").checkpoint(eager=True)
     if reference_month is None:
         ref_month = counts.agg(F.min("month")).scalar()
     share = counts.withColumn("p", F.col("n") / F.sum("n").over(Window.partitionBy("month", "feature")))

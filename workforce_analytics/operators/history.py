@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from workforce_analytics.functions.columns import GOLD_BINDING, ColumnBinding, numeric, quoted
 from workforce_analytics.functions.expressions import band_rank, safe_ratio, unit_key
-from workforce_analytics.operators.joins import join_small
 from workforce_analytics.operators.latest import latest_per_employee_date, latest_rows
 from workforce_analytics.operators.scores import attrition_columns
 
@@ -64,11 +63,15 @@ def point_in_time_employee_join(df: DataFrame, employees: DataFrame, binding: Co
     versions = latest_rows(
         employees, ["Employee_ID", "Snapshot_Date"], [F.col("Email_Address").desc_nulls_last()]
     ).select(
-        F.col("Employee_ID").alias(emp), F.col("Snapshot_Date").alias("dim_date"), "Gender", "Ethnicity", "Email_Address"
+        F.col("Employee_ID").alias("_dim_emp"), F.col("Snapshot_Date").alias("dim_date"), "Gender", "Ethnicity", "Email_Address"
     )
-    keys = df.where(quoted(emp).isNotNull() & quoted(date).isNotNull()).select(quoted(emp), quoted(date)).distinct()
-    lookup = as_of_lookup(keys, versions, emp, date, "dim_date", ["Gender", "Ethnicity", "Email_Address"])
-    return join_small(df.select(quoted(rec), quoted(emp), quoted(date)), lookup, [emp, date], "left").select(
+    versions = versions.withColumn("_until", F.lead("dim_date").over(Window.partitionBy("_dim_emp").orderBy("dim_date")))
+    in_effect = (
+        (quoted(emp) == F.col("_dim_emp"))
+        & (quoted(date) >= F.col("dim_date"))
+        & (F.col("_until").isNull() | (quoted(date) < F.col("_until")))
+    )
+    return df.select(quoted(rec), quoted(emp), quoted(date)).join(versions, in_effect, "left").select(
         rec, emp, date, "dim_date", "Gender", "Ethnicity", "Email_Address"
     )
 
@@ -88,7 +91,7 @@ def compensation_as_of_join(df: DataFrame, compensation: DataFrame, binding: Col
     )
     keys = df.where(quoted(emp).isNotNull() & quoted(date).isNotNull()).select(quoted(emp), quoted(date)).distinct()
     lookup = as_of_lookup(keys, versions, emp, date, "pay_date", ["base_pay"])
-    return join_small(df.select(quoted(rec), quoted(emp), quoted(date)), lookup, [emp, date], "left").select(
+    return df.select(quoted(rec), quoted(emp), quoted(date)).join(lookup, [emp, date], "left").select(
         rec, emp, date, "pay_date", "base_pay"
     )
 

@@ -14,7 +14,6 @@ from pyspark.sql import types as T
 
 from workforce_analytics.functions.columns import GOLD_BINDING, ColumnBinding, quoted
 from workforce_analytics.functions.expressions import month_start, safe_ratio
-from workforce_analytics.operators.joins import join_small
 
 # The 21 workforce columns a scoring run reads, by physical name.
 REQUIRED_COLUMNS = (
@@ -176,7 +175,7 @@ def orphan_compensation_rows(df: DataFrame, compensation: DataFrame, binding: Co
     """Compensation rows with no snapshot row of the same employee and date (NULL never matches)."""
     emp, date = binding("employee_id"), binding("event_date")
     keys = df.select(quoted(emp).alias("Employee_ID"), quoted(date).alias("Snapshot_Date")).distinct()
-    return join_small(compensation, keys, ["Employee_ID", "Snapshot_Date"], "left_anti").select(*compensation.columns)
+    return compensation.join(keys, ["Employee_ID", "Snapshot_Date"], "left_anti").select(*compensation.columns)
 
 
 def dim_employee_fanout(df: DataFrame, employees: DataFrame, binding: ColumnBinding = GOLD_BINDING) -> DataFrame:
@@ -197,7 +196,7 @@ def snapshot_after_termination(df: DataFrame, separations: DataFrame, binding: C
         F.min("Termination_Date").alias("termination_date")
     )
     rows = df.where(quoted(date).isNotNull() & quoted(emp).isNotNull()).select(quoted(rec), quoted(emp), quoted(date))
-    joined = join_small(rows, terminated, [emp], "inner")
+    joined = rows.join(terminated, [emp], "inner")
     return joined.where(F.col(date) > F.col("termination_date")).select(
         rec, emp, date, "termination_date", F.datediff(F.col(date), F.col("termination_date")).alias("days_after")
     )

@@ -138,9 +138,8 @@ def star_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def history_filter(spark: SparkSession, data_dir: str, as_of: dt.date | str | None = None) -> DataFrame:
-    """Snapshot rows of the 360 days before ``as_of``, by default the table's latest snapshot date."""
-    fact = workforce(spark, data_dir)
-    return curate.history_filter(fact, as_of or curate.latest_snapshot_date(fact))
+    """Snapshot rows of the 360 days before ``as_of``, by default the current date."""
+    return curate.history_filter(workforce(spark, data_dir), as_of)
 
 
 def snapshot_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -112,7 +112,7 @@ def sink_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def curate_snapshot(spark: SparkSession, data_dir: str, as_of: dt.date | str | None = None) -> DataFrame:
     """Materialise the curated gold tables (360 days of the workforce fact before ``as_of``, by
-    default its latest snapshot date) and return that fact."""
+    default the current date) and return that fact."""
     database = scratch_database(spark, "curated")
 
     def read(name: str) -> DataFrame:
@@ -126,19 +126,19 @@ def curate_snapshot(spark: SparkSession, data_dir: str, as_of: dt.date | str | N
         read(tables.EMPLOYEE_TABLE),
         read(tables.JOB_TABLE),
         targets,
-        as_of or curate.latest_snapshot_date(fact),
+        as_of,
     )
 
 
 
 
 def _table_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A file stream over ``<data_dir>/<name>*.parquet``, one file per micro-batch."""
+    """A file stream over ``<data_dir>/<name>.parquet``, one file per micro-batch."""
     schema = tables.read_parquet_table(spark, data_dir, name).schema
     return (
         spark.readStream.schema(schema)
         .option("maxFilesPerTrigger", 1)
-        .parquet(f"{data_dir.rstrip('/')}/{name}*.parquet")
+        .parquet(f"{data_dir.rstrip('/')}/{name}[.]parquet")
     )
 
 

@@ -161,17 +161,36 @@ def run_scoring(
     if str(profile.source.get("sql_query") or "").strip():
         source = stage(source, "source")
     results = compute_results(source, profile)
+    if profile.write_mode == "append":
+        _check_schemas(spark, profile, results)
+    try:
+        counts = _write_results(profile, results, parallel_writes)
+    except Exception:
+        log_run(spark, profile, {})  # a record without counts marks a run that broke off
+        raise
+    metrics = {"source_row_count": counts["attrition_table"]}
+    metrics.update({f"{METRIC_NAMES[key]}_row_count": counts[key] for key in OUTPUT_KEYS})
+    log_run(spark, profile, metrics)
+    return metrics
+
+
+def _check_schemas(spark: SparkSession, profile: Profile, results: Mapping[str, DataFrame]) -> None:
+    """Appending to a table with other columns would fail after other tables had grown; refuse it first."""
+    for key in OUTPUT_KEYS:
+        target = str(profile.outputs[key])
+        if spark.catalog.tableExists(target) and sorted(spark.table(target).dtypes) != sorted(results[key].dtypes):
+            raise ValueError(f"output {key}: table {target!r} has other columns than the result")
+
+
+def _write_results(profile: Profile, results: Mapping[str, DataFrame], parallel_writes: int) -> dict[str, float]:
+    """Write the seven tables and return their row counts."""
     mode, fmt = profile.write_mode, profile.output_format
     if mode == "append":
         results = dict(zip(OUTPUT_KEYS, _in_parallel(lambda key: stage(results[key], key), OUTPUT_KEYS, parallel_writes)))
     written = _in_parallel(
         lambda key: _write_counted(results[key], profile.outputs[key], mode, fmt), OUTPUT_KEYS, parallel_writes
     )
-    counts = dict(zip(OUTPUT_KEYS, written))
-    metrics = {"source_row_count": counts["attrition_table"]}
-    metrics.update({f"{METRIC_NAMES[key]}_row_count": counts[key] for key in OUTPUT_KEYS})
-    log_run(spark, profile, metrics)
-    return metrics
+    return dict(zip(OUTPUT_KEYS, written))
 
 
 def metrics_frame(spark: SparkSession, metrics: Mapping[str, float]) -> DataFrame:

@@ -69,12 +69,6 @@ def history_filter(
     return df.where(quoted(binding("event_date")) >= F.date_sub(anchor, days))
 
 
-def latest_snapshot_date(df: DataFrame, binding: ColumnBinding = GOLD_BINDING) -> dt.date | None:
-    """The latest snapshot date of the table (one scalar, read once so that filters using it
-    stay literals that reach the Parquet scan)."""
-    return df.agg(F.max(quoted(binding("event_date")))).first()[0]
-
-
 def snapshot_dedup(df: DataFrame) -> DataFrame:
     """One row per distinct row, comparing all columns with NULL equal to NULL."""
     return df.dropDuplicates()

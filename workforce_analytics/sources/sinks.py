@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from workforce_analytics.functions.columns import quoted
-from workforce_analytics.operators.joins import join_small
 from workforce_analytics.operators.latest import latest_rows
 from workforce_analytics.sources.workspace import work_path
 
@@ -60,7 +59,7 @@ def merge_rows(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> Data
     Keys compare with plain equality, so a NULL key part never matches; repeated keys stay.
     """
     batch_keys = batch.select(*[quoted(k) for k in keys]).distinct()
-    kept = join_small(target, batch_keys, keys, "left_anti").select(*[quoted(c) for c in target.columns])
+    kept = target.join(batch_keys, list(keys), "left_anti").select(*[quoted(c) for c in target.columns])
     return kept.unionByName(batch.select(*[quoted(c) for c in target.columns]))
 
 
@@ -92,7 +91,7 @@ def upsert_latest(
         keep = keep & quoted(k).isNotNull()
     current = spark.table(target).where(keep)
     fresh = latest_rows(batch.where(keep), keys, order).select(*[quoted(c) for c in current.columns])
-    untouched = join_small(current, fresh.select(*[quoted(k) for k in keys]), keys, "left_anti")
+    untouched = current.join(fresh.select(*[quoted(k) for k in keys]), list(keys), "left_anti")
     merged = untouched.select(*[quoted(c) for c in current.columns]).unionByName(fresh)
     staged = stage(merged, "upsert")
     write_table(staged, target, "overwrite", fmt)
