@@ -113,3 +113,16 @@ def test_derived_dates_match_explicit_ones(spark, sf_dir):
     until = dt.date(until.year, until.month, 1) - dt.timedelta(days=1)
     explicit = sorted(map(tuple, retention.attrition_backtest(fact, seps, until=until).collect()))
     assert sorted(map(tuple, retention.attrition_backtest(fact, seps).collect())) == explicit
+
+
+def test_drift_of_a_shifted_feature(spark):
+    """One of the second month's four values moves from the lower of two bins to the upper one."""
+    import math
+
+    from workforce_analytics.operators.drift import feature_drift_psi
+
+    rows = [(D(2024, 1, 31), float(v)) for v in (1, 2, 3, 4)] + [(D(2024, 2, 29), float(v)) for v in (1, 3, 3, 4)]
+    frame = spark.createDataFrame(rows, "Snapshot_Date date, Attr_tenure double")
+    got = {r["month"].month: r["psi"] for r in feature_drift_psi(frame, features=["tenure_months"], bins=2).collect()}
+    assert got[1] == pytest.approx(0)
+    assert got[2] == pytest.approx((0.25 - 0.5) * math.log(0.25 / 0.5) + (0.75 - 0.5) * math.log(0.75 / 0.5))

@@ -44,7 +44,10 @@ def feature_drift_psi(
     cuts = reference.agg(F.array(*[F.percentile_approx(quoted(n), probs, 10_000) for n in names])).scalar()
 
     def place(i: int, name: str) -> Column:
-        below = F.size(F.filter(F.coalesce(cuts[i], F.array()), lambda c: c < quoted(name)))
+        cut = F.get(cuts, F.lit(i))
+        below = F.lit(0)
+        for k in range(bins - 1):
+            below = below + F.when(F.get(cut, F.lit(k)) < quoted(name), 1).otherwise(0)
         return F.when(quoted(name).isNull(), F.lit(MISSING_BIN)).otherwise(below).alias(f"_b{i}")
 
     binned = wide.select("month", *[place(i, n) for i, n in enumerate(names)])
