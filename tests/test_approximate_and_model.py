@@ -40,11 +40,9 @@ def test_pay_quantiles_rank_error(spark, sf_dir):
         n = len(values)
         assert r["paid_rows"] == n
         for q, col in ((0.1, "p10"), (0.5, "p50"), (0.9, "p90")):
-            def close(value, q=q, n=n, values=values):
-                return (q - 0.01) * n <= sum(v <= value for v in values) <= (q + 0.01) * n + 1
-
-            # Where pay repeats, it can be that no value is close enough.
-            assert close(r[col]) or not any(map(close, set(values))), (r["GS"], col)
+            # Repeated pay holds several ranks; one of them has to be close.
+            first, last = sum(v < r[col] for v in values) + 1, sum(v <= r[col] for v in values)
+            assert first <= (q + 0.01) * n + 1 and last >= (q - 0.01) * n, (r["GS"], col)
             assert r[col] in values
 
 
