@@ -10,14 +10,20 @@ from workforce_analytics.plans import reports, runs
 # Columns whose last bits depend on summation order are compared with a tolerance.
 TOLERANCE = 1e-9
 
+# Dates that the reference SQL states and the jobs take as a parameter.
+DATES = {
+    "history_filter": {"as_of": "2026-12-31"},
+    "curate_snapshot": {"as_of": "2026-12-31"},
+    "leaver_erasure": {"cutoff": "2024-12-31"},
+}
+
 NAMES = sorted(p.stem for p in SQL_DIR.glob("*.sql"))
 
 
 @pytest.mark.parametrize("name", NAMES)
 def test_matches_reference_sql(spark, sf_dir, name):
     query = getattr(reports, name, None) or getattr(runs, name)
-    dated = {"as_of": "2026-12-31"} if name in ("history_filter", "curate_snapshot") else {}
-    assert_same_rows(query(spark, sf_dir, **dated), sf_dir, reference_sql(name), TOLERANCE)
+    assert_same_rows(query(spark, sf_dir, **DATES.get(name, {})), sf_dir, reference_sql(name), TOLERANCE)
 
 
 @pytest.mark.parametrize("name", ["attrition_risk", "compensation_anomaly", "workforce_health", "demand_forecast"])

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 # Id that marks an open (unfilled) position rather than a person.
 OPEN_POSITION_ID = 99999999
 
+WHITE_SPACE = " \t\n\v\f\r"
+
 # Risk labels, lowest first.
 LOW, MEDIUM, HIGH = "Low", "Medium", "High"
 BAND_RANK = {LOW: 0, MEDIUM: 1, HIGH: 2}
@@ -40,12 +42,12 @@ def month_timestamp(date: Column) -> Column:
 
 def unit_key(unit: Column) -> Column:
     """A business unit with case and surrounding white space ignored; NULL stays NULL."""
-    return F.lower(F.trim(unit))
+    return F.lower(F.btrim(unit, F.lit(WHITE_SPACE)))
 
 
 def gender_key(gender: Column) -> Column:
-    """F/Female -> F, M/Male -> M, any other value -> X, NULL stays NULL; case and spaces ignored."""
-    g = F.lower(F.trim(gender))
+    """F/Female -> F, M/Male -> M, any other value -> X, NULL stays NULL; case and white space ignored."""
+    g = F.lower(F.btrim(gender, F.lit(WHITE_SPACE)))
     return (
         F.when(gender.isNull(), F.lit(None).cast("string"))
         .when(g.isin("f", "female"), F.lit("F"))

@@ -85,7 +85,8 @@ def current_employee_versions(employees: DataFrame) -> DataFrame:
     )
 
 
-def _with_demographics(df: DataFrame, employees: DataFrame, binding: ColumnBinding) -> DataFrame:
+def with_demographics(df: DataFrame, employees: DataFrame, binding: ColumnBinding) -> DataFrame:
+    """Current snapshots with the ``gender`` and ``ethnicity`` of the employee dimension."""
     emp = binding("employee_id")
     people = current_employee_versions(employees).select(
         F.col("Employee_ID").alias(emp), gender_key(F.col("Gender")).alias("gender"), F.col("Ethnicity").alias("ethnicity")
@@ -95,7 +96,7 @@ def _with_demographics(df: DataFrame, employees: DataFrame, binding: ColumnBindi
 
 def diversity_mix_by_unit(df: DataFrame, employees: DataFrame, binding: ColumnBinding = GOLD_BINDING) -> DataFrame:
     """Gender and ethnicity composition of each unit (case and spacing of the unit ignored)."""
-    rows = _with_demographics(df, employees, binding)
+    rows = with_demographics(df, employees, binding)
     counts = rows.groupBy(unit_key(quoted(binding("business_unit"))).alias("unit"), "gender", "ethnicity").agg(
         F.count(F.lit(1)).alias("employees")
     )
@@ -106,7 +107,7 @@ def diversity_mix_by_unit(df: DataFrame, employees: DataFrame, binding: ColumnBi
 def gender_pay_gap_by_grade(df: DataFrame, employees: DataFrame, binding: ColumnBinding = GOLD_BINDING) -> DataFrame:
     """Mean pay of women and men per pay grade on current snapshots, with the relative gap in percent."""
     grade, pay = binding("pay_band"), binding("compensation_amount")
-    rows = _with_demographics(df, employees, binding).where(quoted(grade).isNotNull() & quoted(pay).isNotNull())
+    rows = with_demographics(df, employees, binding).where(quoted(grade).isNotNull() & quoted(pay).isNotNull())
     wage = numeric(rows, pay)
     out = rows.groupBy(quoted(grade)).agg(
         F.count_if(F.col("gender") == "F").alias("female_count"),

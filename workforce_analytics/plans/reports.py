@@ -20,6 +20,8 @@ from workforce_analytics.operators import (
     history,
     latest,
     model,
+    movements,
+    pay_gap,
     quality,
     retention,
     scores,
@@ -374,3 +376,18 @@ def attrition_rate_by_unit_month(spark: SparkSession, data_dir: str) -> DataFram
 def mobility_recommendation_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often mobility recommendations were followed by a role change."""
     return history.mobility_recommendation_outcomes(workforce(spark, data_dir))
+
+
+def headcount_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly headcount change per unit by joiners, transfers and leavers."""
+    return movements.headcount_bridge(workforce(spark, data_dir), separations(spark, data_dir))
+
+
+def headcount_projection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headcount per unit in the twelve months after the data."""
+    return movements.headcount_projection(workforce(spark, data_dir))
+
+
+def adjusted_pay_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gender pay gap of current employees at equal grade, function and tenure."""
+    return pay_gap.adjusted_pay_gap(workforce(spark, data_dir), employees(spark, data_dir))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from workforce_analytics.functions.columns import GOLD_BINDING, SNAPSHOT_BINDING, ColumnBinding
 from workforce_analytics.operators import scores
-from workforce_analytics.plans import scoring_run
+from workforce_analytics.plans import erasure, scoring_run
 from workforce_analytics.plans.profile import OUTPUT_KEYS, Profile
 from workforce_analytics.sources import curate, sinks, star, tables
 from workforce_analytics.sources.workspace import scratch_database, work_path
@@ -130,6 +130,14 @@ def curate_snapshot(spark: SparkSession, data_dir: str, as_of: dt.date | str | N
     )
 
 
+def leaver_erasure(spark: SparkSession, data_dir: str, cutoff: dt.date | str) -> DataFrame:
+    """Write the four tables with personal data without the people who left before ``cutoff``, and report
+    what was erased."""
+    database = scratch_database(spark, "erasure")
+    names = (tables.WORKFORCE_TABLE, tables.COMPENSATION_TABLE, tables.EMPLOYEE_TABLE, tables.SEPARATIONS_TABLE)
+    personal = {name: tables.read_parquet_table(spark, data_dir, name) for name in names}
+    expired = erasure.expired_leavers(personal[tables.WORKFORCE_TABLE], personal[tables.SEPARATIONS_TABLE], cutoff)
+    return erasure.erase(personal, {name: f"{database}.{name}" for name in names}, expired)
 
 
 def _table_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
