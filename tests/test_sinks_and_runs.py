@@ -9,7 +9,7 @@ from golden import BINDING, golden
 from pyspark.sql import functions as F
 
 from workforce_analytics.operators import latest, scores
-from workforce_analytics.plans import runs, scoring_run
+from workforce_analytics.plans import attempts, runs, scoring_run
 from workforce_analytics.plans.profile import OUTPUT_KEYS, Profile
 from workforce_analytics.sources import sinks
 from workforce_analytics.sources.workspace import scratch_database
@@ -148,3 +148,51 @@ def test_error_mode_checks_every_target_first(spark, database):
     with pytest.raises(ValueError, match="exists"):
         scoring_run.run_scoring(spark, _profile(database, write_mode="error"))
     assert not spark.catalog.tableExists(f"{database}.attrition_table")
+
+
+def _rows(spark, database):
+    return {key: sorted(map(str, spark.table(f"{database}.{key}").collect())) for key in OUTPUT_KEYS}
+
+
+def test_append_after_broken_runs_adds_rows_once(spark, database, monkeypatch):
+    golden(spark).createOrReplaceTempView("golden_rows")
+    profile = Profile.from_mapping(_profile(database, write_mode="append"))
+    scoring_run.run_scoring(spark, profile)
+    once = _rows(spark, database)
+
+    def break_off(key):
+        if key == OUTPUT_KEYS[2]:
+            assert attempts.attempts(spark, profile).where("status = 'started'").count() == 1
+            raise InterruptedError
+
+    with pytest.raises(InterruptedError):
+        scoring_run.run_scoring(spark, profile, parallel_writes=1, on_written=break_off)
+    assert _rows(spark, database) != once
+
+    # The next run breaks off while it puts the tables back, after the first one.
+    replaced = []
+
+    def write(df, target, mode, fmt):
+        if mode == "overwrite":
+            if replaced:
+                raise InterruptedError
+            replaced.append(target)
+        sinks.write_table(df, target, mode, fmt)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(attempts, "write_table", write)
+        with pytest.raises(InterruptedError):
+            scoring_run.run_scoring(spark, profile)
+    assert len(replaced) == 1
+    scoring_run.run_scoring(spark, profile)
+    assert _rows(spark, database) == {key: sorted(rows * 2) for key, rows in once.items()}
+    assert [r["status"] for r in attempts.attempts(spark, profile).orderBy("started_at").collect()] == ["finished", "failed", "finished"]
+    assert sorted(len(r["metrics"]) for r in spark.table(f"{database}.log").collect()) == [0, 8, 8]
+
+
+def test_other_columns_are_refused_before_any_append(spark, database):
+    golden(spark).createOrReplaceTempView("golden_rows")
+    spark.createDataFrame([(1,)], "x INT").write.saveAsTable(f"{database}.workforce_health_table")
+    with pytest.raises(ValueError, match="other columns"):
+        scoring_run.run_scoring(spark, _profile(database, write_mode="append"))
+    assert not spark.catalog.tableExists(f"{database}.attrition_table") and not spark.catalog.tableExists(f"{database}.log_attempts")

@@ -4,13 +4,14 @@ Row counts come from ``Observation`` metrics collected by the writes themselves,
 does not scan anything again to count it.  A SQL source (such as the star-schema join) is
 written once to the shared work folder and every result reads that copy, so the joins run
 once instead of once per result.  In append mode all seven results are staged first and only
-appended once all of them succeeded, so a failed run leaves the targets untouched.
+appended once all of them succeeded.  A run that breaks off between two appends leaves a record, by
+which the next run puts the tables back before it appends its own rows.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
@@ -21,6 +22,7 @@ from pyspark.sql import types as T
 from workforce_analytics.operators import compensation, health, scores, trends
 from workforce_analytics.functions.columns import LOGICAL_COLUMNS
 from workforce_analytics.operators.quality import validate_input
+from workforce_analytics.plans import attempts
 from workforce_analytics.plans.profile import OUTPUT_KEYS, Profile
 from workforce_analytics.sources.sinks import stage, write_table
 from workforce_analytics.sources.tables import load_source
@@ -143,13 +145,17 @@ def _in_parallel(task, keys, workers: int) -> list:
 
 
 def run_scoring(
-    spark: SparkSession, profile: Profile | Mapping[str, Any], parallel_writes: int = 4
+    spark: SparkSession,
+    profile: Profile | Mapping[str, Any],
+    parallel_writes: int = 4,
+    on_written: Callable[[str], None] | None = None,
 ) -> dict[str, float]:
     """Run a profile end to end and return the eight row counts (as floats).
 
     The seven results are independent jobs; up to ``parallel_writes`` of them run at once from
     driver threads, so small results (forecasts, unit scores) do not leave the cluster idle
-    while they finish.  With 1 they run one after another.
+    while they finish.  With 1 they run one after another.  ``on_written`` is called with the output key
+    of each table once it is written; an exception from it ends the run.
     """
     if not isinstance(profile, Profile):
         profile = Profile.from_mapping(profile)
@@ -161,16 +167,23 @@ def run_scoring(
     if str(profile.source.get("sql_query") or "").strip():
         source = stage(source, "source")
     results = compute_results(source, profile)
-    if profile.write_mode == "append":
+    appends = profile.write_mode == "append"
+    if appends:
         _check_schemas(spark, profile, results)
+    attempts.restore_targets(spark, profile)
+    run_id = str(uuid.uuid4())
+    held = attempts.files_held(spark, [str(profile.outputs[key]) for key in OUTPUT_KEYS]) if appends else None
+    attempts.record(spark, profile, run_id, attempts.STARTED, held=held)
     try:
-        counts = _write_results(profile, results, parallel_writes)
+        counts = _write_results(profile, results, parallel_writes, on_written)
     except Exception:
-        log_run(spark, profile, {})  # a record without counts marks a run that broke off
+        attempts.record(spark, profile, run_id, attempts.FAILED, held=held)
+        log_run(spark, profile, {}, run_id)  # a record without counts marks a run that broke off
         raise
     metrics = {"source_row_count": counts["attrition_table"]}
     metrics.update({f"{METRIC_NAMES[key]}_row_count": counts[key] for key in OUTPUT_KEYS})
-    log_run(spark, profile, metrics)
+    attempts.record(spark, profile, run_id, attempts.FINISHED, metrics)
+    log_run(spark, profile, metrics, run_id)
     return metrics
 
 
@@ -182,15 +195,21 @@ def _check_schemas(spark: SparkSession, profile: Profile, results: Mapping[str,
             raise ValueError(f"output {key}: table {target!r} has other columns than the result")
 
 
-def _write_results(profile: Profile, results: Mapping[str, DataFrame], parallel_writes: int) -> dict[str, float]:
+def _write_results(
+    profile: Profile, results: Mapping[str, DataFrame], parallel_writes: int, on_written: Callable[[str], None] | None
+) -> dict[str, float]:
     """Write the seven tables and return their row counts."""
     mode, fmt = profile.write_mode, profile.output_format
     if mode == "append":
         results = dict(zip(OUTPUT_KEYS, _in_parallel(lambda key: stage(results[key], key), OUTPUT_KEYS, parallel_writes)))
-    written = _in_parallel(
-        lambda key: _write_counted(results[key], profile.outputs[key], mode, fmt), OUTPUT_KEYS, parallel_writes
-    )
-    return dict(zip(OUTPUT_KEYS, written))
+
+    def write(key: str) -> float:
+        rows = _write_counted(results[key], profile.outputs[key], mode, fmt)
+        if on_written:
+            on_written(key)
+        return rows
+
+    return dict(zip(OUTPUT_KEYS, _in_parallel(write, OUTPUT_KEYS, parallel_writes)))
 
 
 def metrics_frame(spark: SparkSession, metrics: Mapping[str, float]) -> DataFrame:
@@ -199,13 +218,13 @@ def metrics_frame(spark: SparkSession, metrics: Mapping[str, float]) -> DataFram
     return spark.createDataFrame([(k, float(v)) for k, v in metrics.items()], schema)
 
 
-def log_run(spark: SparkSession, profile: Profile, metrics: Mapping[str, float]) -> None:
+def log_run(spark: SparkSession, profile: Profile, metrics: Mapping[str, float], run_id: str) -> None:
     """Append one record of this run to the run-log table; nothing when logging is switched off."""
     log = profile.run_log
     if not log.enabled:
         return
     row = (
-        str(uuid.uuid4()),
+        run_id,
         None,
         log.run_name,
         log.experiment,
