@@ -47,7 +47,7 @@ class WordIds(dict):
     def __missing__(self, word: bytes) -> list[int]:
         stem = word if b"<|" in word else word.rstrip(PUNCTUATION)  # control tokens stay in one piece
         letters = stem.decode()
-        if stem and len(stem) < len(word) and letters[-1].isalpha():
+        if stem and len(stem) < len(word) and letters[-1].lower()[-1].isalpha():  # a capital may end in a loose accent
             ids = self[stem] + self[word[len(stem) :]]
         else:
             low = letters.lower()
