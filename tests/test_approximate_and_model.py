@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
-from workforce_analytics.operators import scores
+from workforce_analytics.operators import model, scores
+from workforce_analytics.operators.latest import current_snapshots
 from workforce_analytics.operators.retention import labelled_snapshots
 from workforce_analytics.plans import reports
 
@@ -61,6 +64,25 @@ def test_classifier_beats_rule_score(spark, data_root):
     assert model_auc >= 0.62 and model_auc >= rule_auc + 0.05, (model_auc, rule_auc)
 
 
+def test_every_current_employee_gets_a_probability(spark, sf_dir):
+    out = reports.attrition_model_score(spark, sf_dir)
+    people = current_snapshots(reports.workforce(spark, sf_dir)).select("Employee_ID", "Snapshot_Date")
+    assert out.count() == people.count() and people.exceptAll(out.select("Employee_ID", "Snapshot_Date")).count() == 0
+    assert out.where("leave_probability BETWEEN 0 AND 1").count() == out.count()
+
+
+def test_tuning_validates_after_training(spark, sf_dir):
+    assert model.validation_folds(dt.date(2025, 6, 30), 2, 3) == [
+        (dt.date(2025, 1, 1), dt.date(2025, 4, 1), dt.date(2025, 6, 1)),
+        (dt.date(2024, 10, 1), dt.date(2025, 1, 1), dt.date(2025, 3, 1)),
+    ]
+    fact, separations = reports.workforce(spark, sf_dir), reports.separations(spark, sf_dir)
+    rows = model.time_ordered_tuning(fact, separations, folds=2, reg_params=(0.01, 1.0), elastic_nets=(0.0,)).collect()
+    assert [r["reg_param"] for r in rows] == [0.01, 1.0] and [r["chosen"] for r in rows].count(True) == 1
+    assert all(0 <= r["min_auc"] <= r["mean_auc"] <= r["max_auc"] <= 1 for r in rows)
+    assert max(rows, key=lambda r: r["mean_auc"])["chosen"]
+
+
 def test_feature_drift_properties(spark, sf_dir):
     fact = reports.workforce(spark, sf_dir)
     out = reports.feature_drift_psi(spark, sf_dir)

@@ -11,17 +11,15 @@ model is always validated on months after the ones it learned from.
 from __future__ import annotations
 
 import datetime as dt
-import itertools
 from collections.abc import Sequence
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Model, Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import Imputer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from workforce_analytics.functions.columns import GOLD_BINDING, ColumnBinding, numeric, quoted
 from workforce_analytics.operators.latest import current_snapshots
@@ -67,38 +65,42 @@ def feature_names(df: DataFrame) -> list[str]:
     return [c for c in df.columns if c.startswith("x_") or c.startswith("m_")]
 
 
-def attrition_pipeline(inputs: Sequence[str], reg_param: float = 0.01, elastic_net: float = 0.0) -> Pipeline:
+def preparation(inputs: Sequence[str]) -> Pipeline:
+    """Fills gaps with medians and collects the inputs in one vector."""
     imputed = [f"{c}_imputed" for c in inputs]
     return Pipeline(
         stages=[
             Imputer(inputCols=list(inputs), outputCols=imputed, strategy="median"),
             VectorAssembler(inputCols=imputed, outputCol="features", handleInvalid="keep"),
-            LogisticRegression(
-                featuresCol="features",
-                labelCol="label",
-                maxIter=100,
-                regParam=reg_param,
-                elasticNetParam=elastic_net,
-                standardization=True,
-            ),
         ]
     )
 
 
-def training_rows(df: DataFrame, separations: DataFrame, binding: ColumnBinding = GOLD_BINDING) -> DataFrame:
-    """Labelled model rows, checkpointed once to the shared folder: every fit and evaluation
-    iterates over them, and the labels come from windows and joins not worth recomputing."""
-    rows = labelled_snapshots(df, separations, HORIZON_DAYS, LABEL, binding)
-    rows = model_features(rows, binding).withColumn("label", F.col(LABEL).cast("double"))
+def classifier(reg_param: float = 0.01, elastic_net: float = 0.0) -> LogisticRegression:
+    return LogisticRegression(
+        featuresCol="features", labelCol="label", maxIter=100, regParam=reg_param, elasticNetParam=elastic_net, standardization=True
+    )
+
+
+def training_rows(
+    df: DataFrame, separations: DataFrame, binding: ColumnBinding = GOLD_BINDING, until: dt.date | str | Column | None = None
+) -> DataFrame:
+    """Labelled model rows up to ``until``: ids, date, label and inputs.
+
+    They are checkpointed once to the shared folder: every fit and evaluation iterates over them, and the
+    labels come from windows and joins not worth recomputing.
+    """
+    rows = model_features(labelled_snapshots(df, separations, HORIZON_DAYS, LABEL, binding, until), binding)
+    keys = [quoted(binding(role)) for role in ("record_id", "employee_id", "event_date")]
     ensure_checkpoint_dir(df.sparkSession)
-    return rows.checkpoint(eager=True)
+    return rows.select(*keys, LABEL, F.col(LABEL).cast("double").alias("label"), *feature_names(rows)).checkpoint(eager=True)
 
 
 def fit(rows: DataFrame, reg_param: float = 0.01, elastic_net: float = 0.0) -> PipelineModel:
-    return attrition_pipeline(feature_names(rows), reg_param, elastic_net).fit(rows)
+    return Pipeline(stages=[preparation(feature_names(rows)), classifier(reg_param, elastic_net)]).fit(rows)
 
 
-def leave_probability(model: PipelineModel, rows: DataFrame) -> DataFrame:
+def leave_probability(model: Model, rows: DataFrame) -> DataFrame:
     """``rows`` with ``leave_probability`` in [0, 1]."""
     scored = model.transform(rows)
     return scored.withColumn("leave_probability", vector_to_array("probability")[1])
@@ -109,31 +111,22 @@ def auc(scored: DataFrame, score: str = "leave_probability") -> float:
     return BinaryClassificationEvaluator(labelCol="label", rawPredictionCol=score, metricName="areaUnderROC").evaluate(scored)
 
 
-def _as_date(value: dt.date | str | Column) -> Column:
-    return value if isinstance(value, Column) else F.lit(str(value)).cast("date")
-
-
-def _between(date: str, start: dt.date | str | Column | None, end: dt.date | str | Column | None) -> Column:
-    cond = F.lit(True)
-    if start is not None:
-        cond = cond & (F.col(date) >= _as_date(start))
-    if end is not None:
-        cond = cond & (F.col(date) <= _as_date(end))
-    return cond
+def _between(date: str, start: dt.date | str | None, end: dt.date | str) -> Column:
+    up_to = F.col(date) <= F.lit(str(end)).cast("date")
+    return up_to if start is None else up_to & (F.col(date) >= F.lit(str(start)).cast("date"))
 
 
-def evaluation_windows(df: DataFrame, binding: ColumnBinding = GOLD_BINDING) -> tuple[Column, Column, Column]:
+def evaluation_windows(df: DataFrame, binding: ColumnBinding = GOLD_BINDING) -> tuple[dt.date, dt.date, dt.date]:
     """Default (train_until, test_from, test_until) from the latest snapshot month M.
 
     The test year ends three months before M, so every 90-day label in it is observable; the
     training data ends three months before the test year starts, so no training label reaches
     into the test period.
     """
-    latest = F.trunc(df.agg(F.max(quoted(binding("event_date")))).scalar(), "month")
-    windows = [F.last_day(F.add_months(latest, -18)), F.add_months(latest, -14), F.last_day(F.add_months(latest, -3))]
-    # Three dates, computed once so that every fit filters on literals.
-    row = df.sparkSession.range(1).select(*[w.alias(f"w{i}") for i, w in enumerate(windows)]).first()
-    return tuple(F.lit(row[i]) for i in range(3))
+    latest = F.trunc(F.max(quoted(binding("event_date"))), "month")
+    return tuple(
+        df.agg(F.last_day(F.add_months(latest, -18)), F.add_months(latest, -14), F.last_day(F.add_months(latest, -3))).first()
+    )
 
 
 def train_and_test(
@@ -151,12 +144,11 @@ def train_and_test(
     Windows left out default to :func:`evaluation_windows`.  One row per test row: record id,
     employee, date, the observed label and the probability.
     """
-    default_train, default_from, default_until = evaluation_windows(df, binding)
-    train_until = default_train if train_until is None else train_until
-    test_from = default_from if test_from is None else test_from
-    test_until = default_until if test_until is None else test_until
+    if None in (train_until, test_from, test_until):
+        defaults = evaluation_windows(df, binding)
+        train_until, test_from, test_until = (given or own for given, own in zip((train_until, test_from, test_until), defaults, strict=True))
     date = binding("event_date")
-    rows = training_rows(df, separations, binding)
+    rows = training_rows(df, separations, binding, max(str(train_until), str(test_until)))
     model = fit(rows.where(_between(date, None, train_until)), reg_param, elastic_net)
     test = leave_probability(model, rows.where(_between(date, test_from, test_until)))
     return test.select(
@@ -169,14 +161,27 @@ def score_current(
 ) -> DataFrame:
     """Train on every snapshot whose 90-day outcome is observable, then score current employees."""
     date = binding("event_date")
-    rows = training_rows(df, separations, binding)
-    last_date = df.agg(F.max(quoted(date))).scalar()
-    model = fit(rows.where(F.col(date) <= F.date_sub(last_date, HORIZON_DAYS)), reg_param)
+    observable = F.date_sub(df.agg(F.max(quoted(date))).scalar(), HORIZON_DAYS)
+    model = fit(training_rows(df, separations, binding, observable), reg_param)
     current = model_features(current_snapshots(df, binding), binding)
     scored = leave_probability(model, current)
     return scored.select(quoted(binding("employee_id")), quoted(date), quoted(binding("business_unit")), "leave_probability")
 
 
+def validation_folds(end: dt.date, folds: int, months: int) -> list[tuple[dt.date, dt.date, dt.date]]:
+    """For each fold the first month that training must not use, and the first and last validation month.
+
+    The newest fold comes first.  Three months lie between training and validation, so that no training
+    label reaches into the validation period.
+    """
+    def month(offset: int) -> dt.date:
+        year, nth = divmod(end.year * 12 + end.month - 1 + offset, 12)
+        return dt.date(year, nth + 1, 1)
+
+    lasts = [-i * months for i in range(folds)]
+    return [(month(last - months + 1 - 3), month(last - months + 1), month(last)) for last in lasts]
+
+
 def time_ordered_tuning(
     df: DataFrame,
     separations: DataFrame,
@@ -187,40 +192,24 @@ def time_ordered_tuning(
     elastic_nets: Sequence[float] = (0.0, 0.5),
     binding: ColumnBinding = GOLD_BINDING,
 ) -> DataFrame:
-    """Mean validation AUC of each setting over time-ordered folds of snapshot months.
+    """Validation AUC of each setting over time-ordered folds of snapshot months up to ``train_until``.
 
-    Fold ``i`` trains on months before its validation window and validates on the next
-    ``validation_months`` months; the windows are the last ones before ``train_until``, and a
-    gap of three months keeps training labels from overlapping the validation period.
+    See :func:`validation_folds`.  The setting with the best mean is marked as ``chosen``.
     """
-    date = binding("event_date")
-    spark: SparkSession = df.sparkSession
-    if train_until is None:
-        train_until = evaluation_windows(df, binding)[0]
-    rows = training_rows(df, separations, binding).where(_between(date, None, train_until))
-    rows = rows.withColumn("_month", F.trunc(F.col(date), "month"))
-    end = F.trunc(_as_date(train_until), "month")
-    results = []
-    for reg, enet in itertools.product(reg_params, elastic_nets):
-        scores = []
-        for i in range(folds):
-            val_end = F.add_months(end, -i * validation_months)
-            val_start = F.add_months(val_end, -(validation_months - 1))
-            train = rows.where(F.col("_month") < F.add_months(val_start, -3))
-            valid = rows.where((F.col("_month") >= val_start) & (F.col("_month") <= val_end))
-            model = fit(train, reg, enet)
-            scores.append(auc(leave_probability(model, valid)))
-        results.append((float(reg), float(enet), folds, sum(scores) / len(scores), min(scores), max(scores)))
-    best = max(results, key=lambda r: r[3])
-    schema = T.StructType(
-        [
-            T.StructField("reg_param", T.DoubleType()),
-            T.StructField("elastic_net", T.DoubleType()),
-            T.StructField("folds", T.IntegerType()),
-            T.StructField("mean_auc", T.DoubleType()),
-            T.StructField("min_auc", T.DoubleType()),
-            T.StructField("max_auc", T.DoubleType()),
-            T.StructField("chosen", T.BooleanType()),
-        ]
+    train_until = dt.date.fromisoformat(str(train_until or evaluation_windows(df, binding)[0]))
+    rows = training_rows(df, separations, binding, train_until)
+    month = F.trunc(quoted(binding("event_date")), "month")
+    settings = [(float(reg), float(enet)) for reg in reg_params for enet in elastic_nets]
+    scores: dict[tuple[float, float], list[float]] = {setting: [] for setting in settings}
+    for train_before, first, last in validation_folds(train_until, folds, validation_months):
+        train, valid = rows.where(month < F.lit(train_before)), rows.where(month.between(F.lit(first), F.lit(last)))
+        prepared = preparation(feature_names(rows)).fit(train)
+        train, valid = prepared.transform(train), prepared.transform(valid)
+        for setting in settings:
+            scores[setting].append(auc(leave_probability(classifier(*setting).fit(train), valid)))
+    means = {setting: sum(found) / len(found) for setting, found in scores.items()}
+    best = max(settings, key=means.get)
+    return df.sparkSession.createDataFrame(
+        [(*s, folds, means[s], min(scores[s]), max(scores[s]), s == best) for s in settings],
+        "reg_param double, elastic_net double, folds int, mean_auc double, min_auc double, max_auc double, chosen boolean",
     )
-    return spark.createDataFrame([(*r, r is best) for r in results], schema)

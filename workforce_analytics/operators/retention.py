@@ -36,10 +36,8 @@ def next_termination(rows: DataFrame, separations: DataFrame, emp: str, date: st
 
 
 def observable_until(df: DataFrame, binding: ColumnBinding = GOLD_BINDING) -> Column:
-    """The month-end two months before the latest snapshot month: every snapshot up to it has a
-    60-day outcome inside the data."""
-    latest = df.agg(F.max(quoted(binding("event_date")))).scalar()
-    return F.last_day(F.add_months(latest, -2))
+    """The last date whose 60-day outcome lies inside the data."""
+    return F.date_sub(df.agg(F.max(quoted(binding("event_date")))).scalar(), 60)
 
 
 def labelled_snapshots(

@@ -293,14 +293,14 @@ def risk_bucket_escalations(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.risk_bucket_escalations(workforce(spark, data_dir))
 
 
-def attrition_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Observed 60-day leave rate per attrition bucket."""
-    return retention.attrition_backtest(workforce(spark, data_dir), separations(spark, data_dir))
+def attrition_backtest(spark: SparkSession, data_dir: str, until: dt.date | str | None = None) -> DataFrame:
+    """Observed 60-day leave rate per attrition bucket, over snapshots up to ``until``."""
+    return retention.attrition_backtest(workforce(spark, data_dir), separations(spark, data_dir), until=until)
 
 
-def risk_calibration_bins(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Observed 60-day leave rate per ten-point risk band."""
-    return retention.risk_calibration_bins(workforce(spark, data_dir), separations(spark, data_dir))
+def risk_calibration_bins(spark: SparkSession, data_dir: str, until: dt.date | str | None = None) -> DataFrame:
+    """Observed 60-day leave rate per ten-point risk band, over snapshots up to ``until``."""
+    return retention.risk_calibration_bins(workforce(spark, data_dir), separations(spark, data_dir), until=until)
 
 
 def separations_by_reason_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -348,9 +348,10 @@ def feature_drift_psi(spark: SparkSession, data_dir: str) -> DataFrame:
     return drift.feature_drift_psi(workforce(spark, data_dir))
 
 
-def attrition_model_train(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Leave classifier trained on past snapshots, scoring a later test period."""
-    return model.train_and_test(workforce(spark, data_dir), separations(spark, data_dir))
+def attrition_model_train(spark: SparkSession, data_dir: str, **windows: dt.date | str) -> DataFrame:
+    """Leave classifier trained on past snapshots, scoring a later test period; ``windows`` are the dates
+    ``train_until``, ``test_from`` and ``test_until``."""
+    return model.train_and_test(workforce(spark, data_dir), separations(spark, data_dir), **windows)
 
 
 def attrition_model_score(spark: SparkSession, data_dir: str) -> DataFrame:
