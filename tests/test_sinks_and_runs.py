@@ -54,6 +54,23 @@ def test_merge_keeps_unmatched_and_null_keys(spark, database):
     )
 
 
+def test_merges_rewrite_only_partitions_of_the_batch(spark, database):
+    target = f"{database}.days"
+    old = spark.createDataFrame([(1, "a", 1), (2, "a", 1), (1, "b", 1), (1, None, 1)], "k INT, day STRING, v INT")
+    new = spark.createDataFrame([(1, "a", 2), (3, "c", 2), (4, None, 2)], old.schema)
+    sinks.write_table(old, target, partition_by=["day"])
+    untouched = set(spark.table(target).where("day = 'b'").inputFiles())
+    merged = sinks.merge_into(spark, target, new, ["k", "day"]).select(old.columns)
+    want = {(1, "a", 2), (2, "a", 1), (1, "b", 1), (3, "c", 2), (1, None, 1), (4, None, 2)}
+    assert set(map(tuple, merged.collect())) == want and merged.count() == 6
+    newer = spark.createDataFrame([(1, "a", 3), (1, "a", 4)], old.schema)
+    latest_rows = sinks.upsert_latest(spark, target, newer, ["k", "day"], [F.col("v").desc()]).select(old.columns)
+    assert set(map(tuple, latest_rows.collect())) == want - {(1, "a", 2)} | {(1, "a", 4)}
+    assert untouched and untouched <= set(spark.table(target).inputFiles())
+    with pytest.raises(ValueError, match="merge key"):
+        sinks.merge_into(spark, target, new, ["k"])
+
+
 def test_upsert_latest_is_idempotent(spark, database, data_root):
     from workforce_analytics.plans import reports
 

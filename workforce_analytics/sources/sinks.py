@@ -42,15 +42,16 @@ def write_table(
     writer.saveAsTable(target)
 
 
-def stage(df: DataFrame, purpose: str) -> DataFrame:
-    """Materialise ``df`` as Parquet in the shared work folder and return a frame reading it back.
+def stage(df: DataFrame, purpose: str, reader: SparkSession | None = None) -> DataFrame:
+    """Materialise ``df`` as Parquet in the shared work folder and return a frame reading it back, in the
+    session ``reader`` if one is given.
 
     Needed before a table is replaced by a result computed from itself.
     """
     spark = df.sparkSession
     path = work_path(spark, purpose)
     df.write.mode("error").parquet(path)
-    return spark.read.parquet(path)
+    return (reader or spark).read.parquet(path)
 
 
 def merge_rows(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -63,13 +64,55 @@ def merge_rows(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> Data
     return kept.unionByName(batch.select(*[quoted(c) for c in target.columns]))
 
 
-def merge_into(spark: SparkSession, target: str, batch: DataFrame, keys: Sequence[str], fmt: str = "parquet") -> DataFrame:
-    """Keyed upsert of ``batch`` into table ``target``: stage the merged rows, then replace the table."""
-    merged = stage(merge_rows(spark.table(target), batch, keys), "merge")
-    write_table(merged, target, "overwrite", fmt)
+def partition_columns(spark: SparkSession, target: str) -> list[str]:
+    return [c.name for c in spark.catalog.listColumns(target) if c.isPartition]
+
+
+def touched_partitions(spark: SparkSession, target: str, batch: DataFrame) -> DataFrame:
+    """Rows of ``target`` in the partitions that ``batch`` has rows for; all rows of an unpartitioned table."""
+    table, by = spark.table(target), partition_columns(spark, target)
+    if not by:
+        return table
+    values = batch.select(*[quoted(c).alias(f"_in{i}") for i, c in enumerate(by)]).distinct()
+    same = F.lit(True)
+    for i, c in enumerate(by):
+        same = same & quoted(c).eqNullSafe(F.col(f"_in{i}"))
+    return table.join(values, same, "left_semi")
+
+
+def replace_partitions(spark: SparkSession, target: str, rows: DataFrame, fmt: str = "parquet") -> DataFrame:
+    """Stage ``rows``, then put them in place of the partitions of ``target`` that they belong to, or of the
+    whole table if it has none.  Returns the table."""
+    columns = [quoted(c) for c in spark.table(target).columns]
+    if partition_columns(spark, target):
+        # A session of its own, as this setting decides what an overwrite deletes.
+        apart = spark.newSession()
+        apart.catalog.setCurrentDatabase(spark.catalog.currentDatabase())
+        apart.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+        apart.conf.set("spark.sql.session.timeZone", spark.conf.get("spark.sql.session.timeZone"))
+        stage(rows.select(columns), "merge", apart).write.insertInto(target, overwrite=True)
+        spark.catalog.refreshTable(target)
+    else:
+        write_table(stage(rows, "merge"), target, "overwrite", fmt)
     return spark.table(target)
 
 
+def merge_into(spark: SparkSession, target: str, batch: DataFrame, keys: Sequence[str], fmt: str = "parquet") -> DataFrame:
+    """Keyed upsert of ``batch`` into table ``target``.
+
+    If the target is partitioned, by key columns such as the snapshot date, only the partitions with batch
+    rows are read and written.
+    """
+    check_partitioned_by_key(spark, target, keys)
+    return replace_partitions(spark, target, merge_rows(touched_partitions(spark, target, batch), batch, keys), fmt)
+
+
+def check_partitioned_by_key(spark: SparkSession, target: str, keys: Sequence[str]) -> None:
+    """A key must never move from one partition to another, or its old row would stay."""
+    if other := set(partition_columns(spark, target)) - set(keys):
+        raise ValueError(f"table {target!r} is partitioned by {', '.join(sorted(other))}, which the merge key lacks")
+
+
 def upsert_latest(
     spark: SparkSession,
     target: str,
@@ -84,15 +127,14 @@ def upsert_latest(
     The target is assumed to hold one row per key already (which this function maintains), so
     only the batch goes through the latest-row window; target rows whose key is not in the batch
     pass through an anti join against the batch keys, broadcast when the batch is small.
-    Merging the same batch twice gives the same table.
+    Merging the same batch twice gives the same table.  Partitions are treated as by :func:`merge_into`.
     """
+    check_partitioned_by_key(spark, target, keys)
     keep = F.lit(True)
     for k in keys:
         keep = keep & quoted(k).isNotNull()
-    current = spark.table(target).where(keep)
+    current = touched_partitions(spark, target, batch.where(keep)).where(keep)
     fresh = latest_rows(batch.where(keep), keys, order).select(*[quoted(c) for c in current.columns])
     untouched = current.join(fresh.select(*[quoted(k) for k in keys]), list(keys), "left_anti")
     merged = untouched.select(*[quoted(c) for c in current.columns]).unionByName(fresh)
-    staged = stage(merged, "upsert")
-    write_table(staged, target, "overwrite", fmt)
-    return spark.table(target)
+    return replace_partitions(spark, target, merged, fmt)
