@@ -1,54 +1,27 @@
 """Removal of byte sequences that occur more than once in a corpus.
 
-Suffixes are sorted by polynomial hashes of their first bytes, which a table of prefix
-hashes gives in constant time for any place.  Suffixes that begin alike end up side by side; since a
-hash can deceive, their bytes are compared as well, one whole common extension at a time.
+Suffixes are sorted alphabetically with hashed comparisons (see ``suffix_sort``), so those that begin
+alike end up side by side.  Since a hash can deceive, the order is verified on the bytes.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_128_digest
 
 from workforce_analytics.llm.arrow import slices, whole_groups
 from workforce_analytics.llm.repeats import GROUP_SLICES, Measure, covered_runs, find_slices, mix, send_open, shared_slices, written
+from workforce_analytics.llm.suffix_sort import Suffixes, hashes_of_runs
 
 ANCHOR_BYTES = 48
 KEPT = "doc_id long, content binary, removed array<struct<start:long,end:long>>, n_bytes long"
 
-BASE = 0x9E3779B97F4A7C15
-INVERSE = pow(BASE, -1, 1 << 64)
-_powers = np.ones((2, 1), np.uint64)
-
-
-def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
-    """The first ``n`` powers of the base and of its inverse, modulo 2**64."""
-    global _powers
-    if n > _powers.shape[1]:
-        steps = np.ones((2, max(n, 1 << 17)), np.uint64)
-        steps[0, 1:], steps[1, 1:] = BASE, INVERSE
-        _powers = np.multiply.accumulate(steps, axis=1)
-    return _powers[0, :n], _powers[1, :n]
-
-
-def prefix_hashes(data: np.ndarray) -> np.ndarray:
-    """Polynomial hash of the bytes before each position."""
-    out = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum((data + np.uint64(1)) * powers(len(data))[0], out=out[1:])
-    return out
-
-
-def hashes_from(prefixes: np.ndarray, starts: np.ndarray | slice, length: int) -> np.ndarray:
-    """Hash of ``length`` bytes from each start, the same wherever they stand."""
-    ends = slice(length, None) if isinstance(starts, slice) else starts + length
-    begin = slice(0, len(prefixes) - length) if isinstance(starts, slice) else starts
-    return (prefixes[ends] - prefixes[begin]) * powers(len(prefixes))[1][begin]
-
-
 class Bytes:
     """A text as UTF-8 bytes."""
 
@@ -58,7 +31,7 @@ class Bytes:
     def anchors(self) -> np.ndarray:
         if len(self.raw) < ANCHOR_BYTES:
             return np.empty(0, np.uint64)
-        return mix(hashes_from(prefix_hashes(np.frombuffer(self.raw, np.uint8)), slice(None), ANCHOR_BYTES))
+        return mix(hashes_of_runs(np.frombuffer(self.raw, np.uint8), ANCHOR_BYTES))
 
     def content(self, start: int, end: int) -> bytes:
         return self.raw[start:end]
@@ -73,30 +46,24 @@ def repeated_ranges(table: pa.Table, window: int) -> Iterator[tuple[int, int, in
     owner = np.repeat(np.arange(len(contents)), windows)
     nth = np.arange(len(owner)) - np.repeat(np.cumsum(windows) - windows, windows)
     place = (np.cumsum(lengths) - lengths)[owner] + nth
-    hashes = hashes_from(prefix_hashes(np.frombuffer(raw, np.uint8)), place, window)
-    order = np.argsort(hashes, kind="stable")
-    same = np.append(False, hashes[order[1:]] == hashes[order[:-1]])
-    # The suffix beside it that begins alike: the one before, or for the first of them the one after.
-    beside = np.full(len(order), -1)
-    beside[order[:-1][same[1:]]] = place[order[1:][same[1:]]]
-    beside[order[1:][same[1:]]] = place[order[:-1][same[1:]]]
-    hit = np.flatnonzero(beside >= 0)
-    if not len(hit):
-        return
-    apart = beside[hit] - place[hit]
-    begins = np.flatnonzero(np.append(True, (np.diff(hit) > 1) | (np.diff(owner[hit]) > 0) | (np.diff(apart) != 0)))
-    doc, start = table["doc_id"].to_numpy(), table["start"].to_numpy()
-    for a, b in zip(hit[begins].tolist(), hit[np.append(begins[1:], len(hit)) - 1].tolist(), strict=True):
-        here, there, size = int(place[a]), int(beside[a]), b - a + window
-        own = owner[a]
-        if raw[here : here + size] == raw[there : there + size]:
-            yield int(doc[own]), int(start[own] + nth[a]), int(start[own] + nth[b]) + window
-            continue
-        for at in range(a, b + 1):  # a hash collision: look at every suffix with this hash
-            mine = raw[place[at] : place[at] + window]
-            others = place[np.flatnonzero(hashes == hashes[at])]
-            if any(o != place[at] and raw[o : o + window] == mine for o in others.tolist()):
-                yield int(doc[own]), int(start[own] + nth[at]), int(start[own] + nth[at]) + window
+    suffixes = Suffixes(raw, window)
+    ordered = suffixes.sort(place)
+    shared = suffixes.common(ordered[:-1], ordered[1:])
+    if suffixes.verified(ordered, shared):
+        repeated = np.zeros(len(raw), bool)
+        repeated[ordered[:-1][shared == window]] = True
+        repeated[ordered[1:][shared == window]] = True
+        hit = np.flatnonzero(repeated[place])
+    else:  # a hash deceived, so every suffix is looked up by a longer one
+        digests = [xxh3_128_digest(raw[at : at + window]) for at in place.tolist()]
+        often = Counter(digests)
+        hit = np.array([k for k, digest in enumerate(digests) if often[digest] > 1], np.int64)
+    if len(hit):
+        begins = np.flatnonzero(np.append(True, (np.diff(hit) > 1) | (np.diff(owner[hit]) > 0)))
+        last = hit[np.append(begins[1:], len(hit)) - 1]
+        start = table["start"].to_numpy()[owner] + nth
+        docs = table["doc_id"].to_numpy()[owner[last]]
+        yield from zip(docs.tolist(), start[hit[begins]].tolist(), (start[last] + window).tolist(), strict=True)
 
 
 def drop_repeated_bytes(docs: DataFrame, window: int = 400, group_slices: int = GROUP_SLICES) -> DataFrame:
@@ -115,7 +82,7 @@ def drop_repeated_bytes(docs: DataFrame, window: int = 400, group_slices: int =
     contents, windows = send_open(docs, shared.where("doc_id = first_id AND variants > 1"), measure, group_slices)
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in whole_groups(batches, "anchor"):
+        for table in whole_groups(slices(batches, 250), "anchor"):
             rows = list(repeated_ranges(table, window))
             if rows:
                 arrays = [pa.array(column, pa.int64()) for column in zip(*rows, strict=True)]
