@@ -52,17 +52,19 @@ class Suffixes:
         self.data = np.frombuffer(raw, np.uint8)
         self.longest = longest
         self.prefixes = prefix_hashes(self.data)
-        self.scale = powers(len(self.prefixes))[1]
+        self.powers, self.scale = powers(len(self.prefixes))
 
     def common(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         """Number of bytes that the suffixes at ``a`` and at ``b`` share from their start."""
-        before_a, before_b, scale_a, scale_b = (t.take(at) for t in (self.prefixes, self.scale) for at in (a, b))
+        # Powers of the base stand for positions; the ratio moves what is hashed at a to b.
+        ratio = self.scale.take(a) * self.powers.take(b)
+        offset = self.prefixes.take(a) * ratio - self.prefixes.take(b)
         shared, left = np.zeros(len(a), np.int64), self.longest
         while left:
             half = (left + 1) // 2
-            hash_a = (self.prefixes.take(a + shared + half) - before_a) * scale_a
-            hash_b = (self.prefixes.take(b + shared + half) - before_b) * scale_b
-            shared += half * (hash_a == hash_b)
+            end = shared + half
+            same = self.prefixes.take(a + end) * ratio - self.prefixes.take(b + end) == offset
+            shared += half * same
             left //= 2
         return shared
 
@@ -97,14 +99,13 @@ class Suffixes:
                 behind = self.smaller(places[middle], places[left[searched]])
                 low[searched] = np.where(behind, middle + 1, low[searched])
                 high[searched] = np.where(behind, high[searched], middle)
-            others, free = np.ones(len(places), bool), np.ones(len(places), bool)
-            others[left] = False
             # Places within a run never fall, so that no suffix is lost where a hash deceives.
-            target = left + np.maximum.accumulate(low) - right
+            target = np.flatnonzero(moves) + np.maximum.accumulate(low) - right
+            free = np.ones(len(live), bool)
             free[target] = False
-            merged = np.empty_like(places)
-            merged[target], merged[free] = places[left], places[others]
-            places = merged
+            before, merged = places[live], np.empty_like(live)
+            merged[target], merged[free] = before[moves], before[~moves]
+            places[live] = merged
             width *= 2
         return places
 
