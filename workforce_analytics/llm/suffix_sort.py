@@ -93,7 +93,9 @@ class Suffixes:
             left, right = live[moves], right[moves]
             # Each suffix of a left run goes behind those of the right run that are smaller.
             low, high = right.copy(), np.minimum(right + width, last[left])
-            searched = np.arange(len(left))
+            # Two runs are often in order as they stand; one comparison tells.
+            unsorted = self.smaller(places[right[::width]], places[right[::width] - 1])
+            searched = np.flatnonzero(np.repeat(unsorted, width))
             while len(searched := searched[low[searched] < high[searched]]):
                 middle = (low[searched] + high[searched]) >> 1
                 behind = self.smaller(places[middle], places[left[searched]])
