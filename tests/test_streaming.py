@@ -97,3 +97,6 @@ def test_crash_between_data_and_manifest_loses_nothing(spark, tmp_path, data_roo
     write(second, 1)
     expected = latest.latest_per_employee_date(fact, include_open_positions=True)
     assert _rows(snapshot_ingest.curated_rows(spark, paths, fact.schema)) == _rows(expected)
+    # So does a replay after the batch was recorded.
+    write(second, 1)
+    assert _rows(snapshot_ingest.curated_rows(spark, paths, fact.schema)) == _rows(expected)

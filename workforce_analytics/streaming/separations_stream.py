@@ -61,7 +61,7 @@ def leaver_batch_writer(paths: LeaverPaths, schema: T.StructType):
 
     def write(batch: DataFrame, batch_id: int) -> None:
         rows = batch.withColumn(MONTH, month_start(F.col("Termination_Date")))
-        months = upsert_latest(seps, rows, ["Employee_ID", "Termination_Date"], order, batch_id, "separations")
+        months = upsert_latest(seps, rows, ["Employee_ID", "Termination_Date"], order, batch_id)
         if months:
             current = seps.current(batch.sparkSession).where(F.col(MONTH).isin(months))
             monthly.replace_months(monthly_counts(current), months, batch_id)

@@ -50,7 +50,7 @@ def snapshot_batch_writer(paths: IngestPaths, schema: StructType, binding: Colum
         keyed = quoted(emp).isNotNull() & quoted(date).isNotNull()
         replace_batch_partition(batch.where(~keyed), paths.quarantine, batch_id)
         valid = batch.where(keyed).withColumn(MONTH, month_start(quoted(date)))
-        upsert_latest(store, valid, [emp, date], load_order(binding), batch_id, "snapshot-ingest")
+        upsert_latest(store, valid, [emp, date], load_order(binding), batch_id)
 
     return write
 

@@ -4,8 +4,8 @@ A store keeps its rows under ``<path>/data``, partitioned by month and by a ``_v
 column, and a small manifest under ``<path>/manifest`` that records, per micro-batch, which
 months it rewrote.  The current content of a month is its highest recorded version.
 
-A micro-batch reads the current version of the months it touches (partition pruning), merges
-its rows in, stages the result, writes it as new version folders, and only then records those
+A micro-batch reads the months it touches as earlier batches left them (partition pruning), merges
+its rows in, writes the result once, as new version folders, and only then records those
 versions in the manifest.  Nothing is ever overwritten in place, so a crash at any point leaves
 every month readable at its previous or its new version.  A replayed batch writes the same rows
 under the same version and the same manifest entries, so replays change nothing.
@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from workforce_analytics.operators.latest import latest_rows
-from workforce_analytics.sources.sinks import stage
 
 VERSION = "_version"
 BATCH = "_batch_id"
@@ -70,9 +69,14 @@ class VersionedStore:
             f"{self.path}/manifest"
         )
 
-    def current(self, spark: SparkSession) -> DataFrame:
-        """The current rows: for each month, those of its highest recorded version."""
+    def current(self, spark: SparkSession, before_batch: int | None = None) -> DataFrame:
+        """The current rows: for each month, those of its highest recorded version.
+
+        With ``before_batch``, the rows as they were before that batch.
+        """
         manifest = spark.read.schema(self.manifest_schema).parquet(f"{self.path}/manifest")
+        if before_batch is not None:
+            manifest = manifest.where(F.col(VERSION) < before_batch)
         versions = manifest.groupBy(self.partition).agg(F.max(VERSION).alias(VERSION))
         data = spark.read.schema(self.data_schema).parquet(f"{self.path}/data")
         # One row per month: a bounded table, broadcast so the data scan prunes by partition.
@@ -87,7 +91,7 @@ class VersionedStore:
 
 
 def upsert_latest(
-    store: VersionedStore, batch: DataFrame, keys: Sequence[str], order: Sequence[Column], batch_id: int, purpose: str
+    store: VersionedStore, batch: DataFrame, keys: Sequence[str], order: Sequence[Column], batch_id: int
 ) -> list:
     """Keep one row per key in ``store``: the first by ``order`` among its current rows and the
     batch.  Returns the months that were rewritten."""
@@ -95,9 +99,10 @@ def upsert_latest(
     months = touched_partitions(batch, store.partition)
     if not months:
         return months
-    stored = store.current(spark).where(F.col(store.partition).isin(months))
+    # A replayed batch must not read what it is about to replace.
+    stored = store.current(spark, before_batch=batch_id).where(F.col(store.partition).isin(months))
     merged = latest_rows(stored.unionByName(batch.select(*store.schema.fieldNames())), keys, order)
-    store.replace_months(stage(merged, purpose), months, batch_id)
+    store.replace_months(merged, months, batch_id)
     return months
 
 
