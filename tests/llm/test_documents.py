@@ -127,6 +127,13 @@ def test_templates_with_variable_fields_recur(spark):
     assert drop_recurring_lines(spark.createDataFrame([], TEXT)).count() == 0
 
 
+def test_lines_with_many_numbers_recur(spark):
+    lines = ["Page {0} of {1}", "Posted on {0} March 20{1}", "Copyright 20{1}", "24/7"]
+    rows = [(i, "\n".join([f"own{'abcdefgh'[i]}", *lines, "{0}.{1}"]).format(i + 1, i + 10)) for i in range(8)]
+    got = {r["doc_id"]: r["text"] for r in drop_recurring_lines(spark.createDataFrame(rows, TEXT)).collect()}
+    assert got == {0: rows[0][1]} | {i: f"own{'abcdefgh'[i]}\n{i + 1}.{i + 10}" for i in range(1, 8)}
+
+
 def test_benchmark_passages_are_found_with_edits(spark):
     rng = random.Random(6)
     items = [(i, " ".join(sentence(rng, 25, 3000)) + ".") for i in range(20)] + [(90, None), (91, "w1 w2"), (None, "w1 w2 w3 w4 w5")]

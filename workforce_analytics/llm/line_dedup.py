@@ -21,6 +21,13 @@ def _masked(text: Column) -> Column:
     return F.regexp_replace(text, r"[^ ]*\d[^ ]*", WILDCARD)
 
 
+def _words() -> Column:
+    """Words of a line in their places; a line that holds nothing but digits is a single word."""
+    masked = _masked(F.col("content"))
+    no_words = F.trim(F.replace(masked, F.lit(WILDCARD), F.lit(""))) == ""
+    return F.when(no_words, F.array("content")).otherwise(F.split(masked, " "))
+
+
 def _lines() -> Column:
     return F.split(F.coalesce(F.col("text"), F.lit("")), "\n")
 
@@ -46,9 +53,9 @@ def recurring_lines(docs: DataFrame, min_documents: int = 5, depth: int = 3, min
         .withColumn("leaf", F.xxhash64("tokens", _masked(F.substring_index("content", " ", depth))))
     )
     full = lines.groupBy("leaf").agg(F.count("*").alias("lines")).where(F.col("lines") >= min_documents).select("leaf")
-    tokens = lines.join(full, "leaf").select(
-        "leaf", "doc_id", "row", "line", "tokens", F.posexplode(F.split(_masked(F.col("content")), " ")).alias("place", "token")
-    )
+    words = lines.join(full, "leaf").withColumn("words", _words())
+    fixed = F.size(F.array_remove("words", WILDCARD)).alias("fixed")
+    tokens = words.select("leaf", "doc_id", "row", "line", fixed, F.posexplode("words").alias("place", "token"))
     tokens = tokens.where(F.col("token") != WILDCARD).withColumn("token", F.xxhash64("token")).checkpoint()
     constant = (
         tokens.groupBy("leaf", "place", "token").agg(F.count("*").alias("n")).where(F.col("n") >= min_documents).drop("n")
@@ -56,9 +63,9 @@ def recurring_lines(docs: DataFrame, min_documents: int = 5, depth: int = 3, min
     template = [F.bit_xor(F.xxhash64(F.lit(salt), "place", "token")).alias(name) for salt, name in ((1, "t1"), (2, "t2"))]
     templates = (
         tokens.join(constant, ["leaf", "place", "token"])
-        .groupBy("leaf", "doc_id", "row", "line", "tokens")
+        .groupBy("leaf", "doc_id", "row", "line", "fixed")
         .agg(F.count("*").alias("constants"), *template)
-        .where(F.col("constants") >= F.col("tokens") * min_constant)
+        .where(F.col("constants") >= F.col("fixed") * min_constant)
         .select("leaf", "t1", "t2", "doc_id", "line")
     )
     holders = templates.groupBy("leaf", "t1", "t2", "doc_id").agg(F.lit(1).alias("one"))
@@ -72,7 +79,8 @@ def drop_recurring_lines(docs: DataFrame, min_documents: int = 5, depth: int = 3
 
     A template recurs if at least ``min_documents`` documents have it; the one with the smallest
     ``doc_id`` keeps its lines, so nothing vanishes from the corpus.  ``depth`` is the number of
-    leading tokens in the tree; of a line's tokens at least the share ``min_constant`` must be constant.
+    leading tokens in the tree; of a line's tokens without a digit at least the share ``min_constant`` must
+    be constant.  A line in which every token holds a digit recurs only unchanged.
 
     Returns all columns of ``docs`` with the new text, and with ``n_lines`` and ``n_removed``.
 
