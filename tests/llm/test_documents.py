@@ -134,6 +134,16 @@ def test_lines_with_many_numbers_recur(spark):
     assert got == {0: rows[0][1]} | {i: f"own{'abcdefgh'[i]}\n{i + 1}.{i + 10}" for i in range(1, 8)}
 
 
+def test_fields_whose_values_recur_stay_fields(spark):
+    # Each month stands in 50 lines and each name in 6, but a pair of both in two at most; the second template is rare.
+    months, names = [f"month{c}" for c in "abcdefghijkl"], [f"name{a}{b}" for a in "abcdefghij" for b in "abcdefghij"]
+    places = [(i % 12, i * 7 % 100) for i in range(600)]
+    rows = [(i, f"Posted on {i} {months[m]} by {names[(n + i // 300) % 100]} in General news today") for i, (m, n) in enumerate(places)]
+    rows += [(1000 + i, f"Posted on {i} {months[i]} by {names[i]} in Local sports today") for i in range(8)]
+    got = drop_recurring_lines(spark.createDataFrame(rows, TEXT)).where("n_removed = 0").collect()
+    assert {r["doc_id"] for r in got} == {0, 1000}
+
+
 def test_benchmark_passages_are_found_with_edits(spark):
     rng = random.Random(6)
     items = [(i, " ".join(sentence(rng, 25, 3000)) + ".") for i in range(20)] + [(90, None), (91, "w1 w2"), (None, "w1 w2 w3 w4 w5")]

@@ -1,14 +1,20 @@
 """Repeated lines across documents, found as log templates.
 
 Lines are sorted into a tree of fixed depth: the first level is a line's number of tokens, the next
-ones its leading tokens, with tokens that hold a digit as a wildcard.  Within a leaf a token is
-constant where many lines have the same one in its place; all others are variable fields.  A line's
-template is its leaf with the constant tokens and their places.  Lines whose template recurs
+ones its leading tokens, with tokens that hold a digit as a wildcard.  A line's template is its leaf with the
+line's most common tokens and their places, common meaning how many lines of the leaf have the token there;
+the others are variable fields.  As tokens are only compared with those of their own line, a template
+is the same in a small corpus and in a large one.  Lines whose template recurs
 over many documents, such as licences, menus and bylines, stay only in the first of them.
+
+A frequent template can make field values look common in a rarer one of the same leaf.  So lines with
+a recurring template are set aside, and the rest of their leaf is counted anew until nothing more recurs.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,6 +42,27 @@ def _tidy(line: Column) -> Column:
     return F.trim(F.regexp_replace(line, r"[ \t\r\f]+", " "))
 
 
+def _recurring(tokens: DataFrame, min_documents: int, min_constant: float) -> DataFrame:
+    """Lines whose template at least ``min_documents`` documents have, with the first of these as ``first_id``."""
+    common = tokens.groupBy("leaf", "place", "token").agg(F.count("*").alias("n")).where(F.col("n") >= min_documents)
+    needed = F.ceil(F.col("fixed") * min_constant).cast("int")
+    least = F.get(F.sort_array("common.n", asc=False), needed - 1)
+    constant = F.array_sort(F.transform(F.filter("common", lambda c: c["n"] >= F.col("least")), lambda c: c["part"]))
+    templates = (
+        tokens.join(common, ["leaf", "place", "token"])
+        .groupBy("leaf", "doc_id", "row", "line", "fixed")
+        .agg(F.collect_list(F.struct("n", F.xxhash64("place", "token").alias("part"))).alias("common"))
+        .where(F.size("common") >= needed)
+        .withColumn("least", least)
+        .withColumn("constant", constant)
+        .select("leaf", F.xxhash64(F.lit(1), "constant").alias("t1"), F.xxhash64(F.lit(2), "constant").alias("t2"), "doc_id", "row", "line")
+    )
+    holders = templates.groupBy("leaf", "t1", "t2", "doc_id").agg(F.lit(1).alias("one"))
+    recurring = holders.groupBy("leaf", "t1", "t2").agg(F.count("*").alias("documents"), F.min("doc_id").alias("first_id"))
+    recurring = recurring.where(F.col("documents") >= min_documents)
+    return templates.join(recurring, ["leaf", "t1", "t2"]).select("leaf", "doc_id", "row", "line", "first_id")
+
+
 def recurring_lines(docs: DataFrame, min_documents: int = 5, depth: int = 3, min_constant: float = 0.7) -> DataFrame:
     """Lines to drop: ``doc_id``, ``line`` (position from 0).
 
@@ -57,21 +84,14 @@ def recurring_lines(docs: DataFrame, min_documents: int = 5, depth: int = 3, min
     fixed = F.size(F.array_remove("words", WILDCARD)).alias("fixed")
     tokens = words.select("leaf", "doc_id", "row", "line", fixed, F.posexplode("words").alias("place", "token"))
     tokens = tokens.where(F.col("token") != WILDCARD).withColumn("token", F.xxhash64("token")).checkpoint()
-    constant = (
-        tokens.groupBy("leaf", "place", "token").agg(F.count("*").alias("n")).where(F.col("n") >= min_documents).drop("n")
-    )
-    template = [F.bit_xor(F.xxhash64(F.lit(salt), "place", "token")).alias(name) for salt, name in ((1, "t1"), (2, "t2"))]
-    templates = (
-        tokens.join(constant, ["leaf", "place", "token"])
-        .groupBy("leaf", "doc_id", "row", "line", "fixed")
-        .agg(F.count("*").alias("constants"), *template)
-        .where(F.col("constants") >= F.col("fixed") * min_constant)
-        .select("leaf", "t1", "t2", "doc_id", "line")
-    )
-    holders = templates.groupBy("leaf", "t1", "t2", "doc_id").agg(F.lit(1).alias("one"))
-    recurring = holders.groupBy("leaf", "t1", "t2").agg(F.count("*").alias("documents"), F.min("doc_id").alias("first_id"))
-    recurring = recurring.where(F.col("documents") >= min_documents)
-    return templates.join(recurring, ["leaf", "t1", "t2"]).where("doc_id <> first_id").select("doc_id", "line")
+    dropped = []
+    while True:
+        recurring = _recurring(tokens, min_documents, min_constant).checkpoint()
+        dropped.append(recurring.where("doc_id <> first_id").select("doc_id", "line"))
+        if recurring.isEmpty():
+            return reduce(DataFrame.union, dropped)
+        changed = recurring.select("leaf").distinct()
+        tokens = tokens.join(changed, "leaf", "left_semi").join(recurring, ["leaf", "row", "line"], "left_anti").checkpoint()
 
 
 def drop_recurring_lines(docs: DataFrame, min_documents: int = 5, depth: int = 3, min_constant: float = 0.7) -> DataFrame:
@@ -79,8 +99,8 @@ def drop_recurring_lines(docs: DataFrame, min_documents: int = 5, depth: int = 3
 
     A template recurs if at least ``min_documents`` documents have it; the one with the smallest
     ``doc_id`` keeps its lines, so nothing vanishes from the corpus.  ``depth`` is the number of
-    leading tokens in the tree; of a line's tokens without a digit at least the share ``min_constant`` must
-    be constant.  A line in which every token holds a digit recurs only unchanged.
+    leading tokens in the tree; of a line's tokens without a digit the most common ones, at least the share
+    ``min_constant``, must agree.  A line in which every token holds a digit recurs only unchanged.
 
     Returns all columns of ``docs`` with the new text, and with ``n_lines`` and ``n_removed``.
 
