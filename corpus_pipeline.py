@@ -24,8 +24,11 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove lines whose template recurs across documents, and documents of which nothing is left."""
-    cleaned = line_dedup.drop_recurring_lines(docs).where((F.col("n_removed") == 0) | (F.trim("text") != ""))
+    """Remove lines that recur across documents, and documents of which nothing is left.
+
+    Copied documents keep their long lines; the next stage removes them whole.
+    """
+    cleaned = line_dedup.drop_recurring_lines(docs, spare_copies=True).where((F.col("n_removed") == 0) | (F.trim("text") != ""))
     return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 

@@ -144,6 +144,18 @@ def test_fields_whose_values_recur_stay_fields(spark):
     assert {r["doc_id"] for r in got} == {0, 1000}
 
 
+def test_long_lines_recur_from_two_documents_on(spark):
+    rng = random.Random(4)
+    own = [" ".join(sentence(rng, 30, 5000)) for _ in range(4)]
+    long, short = "this notice stands in two documents that otherwise differ", "see also"
+    rows = [(0, f"{own[0]}\n{long}\n{short}"), (1, f"{own[1]}\n{long}\n{short}"), (2, f"{own[0]}\n{own[2]} {own[3]}"), (3, f"{own[0]}\n{short}")]
+    docs = spark.createDataFrame(rows, TEXT)
+    left = {r["doc_id"]: r["text"] for r in drop_recurring_lines(docs).collect()}
+    assert left == {0: rows[0][1], 1: f"{own[1]}\n{short}", 2: f"{own[2]} {own[3]}", 3: short}
+    spared = {r["doc_id"]: r["text"] for r in drop_recurring_lines(docs, spare_copies=True).collect()}
+    assert spared == left | {3: rows[3][1]}  # the copy of document 0
+
+
 def test_benchmark_passages_are_found_with_edits(spark):
     rng = random.Random(6)
     items = [(i, " ".join(sentence(rng, 25, 3000)) + ".") for i in range(20)] + [(90, None), (91, "w1 w2"), (None, "w1 w2 w3 w4 w5")]

@@ -9,6 +9,8 @@ over many documents, such as licences, menus and bylines, stay only in the first
 
 A frequent template can make field values look common in a rarer one of the same leaf.  So lines with
 a recurring template are set aside, and the rest of their leaf is counted anew until nothing more recurs.
+
+Long lines hardly ever agree by chance, so two documents with the same one are enough.
 """
 
 from __future__ import annotations
@@ -22,6 +24,9 @@ from workforce_analytics.sources.workspace import ensure_checkpoint_dir
 
 WILDCARD = "<*>"
 
+# A line is long from so many words on, or so many characters where a script has no spaces.
+LONG_WORDS, LONG_CHARS = 8, 64
+
 
 def _masked(text: Column) -> Column:
     return F.regexp_replace(text, r"[^ ]*\d[^ ]*", WILDCARD)
@@ -63,22 +68,44 @@ def _recurring(tokens: DataFrame, min_documents: int, min_constant: float) -> Da
     return templates.join(recurring, ["leaf", "t1", "t2"]).select("leaf", "doc_id", "row", "line", "first_id")
 
 
+def _tidy_lines(docs: DataFrame) -> DataFrame:
+    """Lines with text: ``doc_id``, ``row``, ``line``, ``content`` and its number of ``tokens``."""
+    return (
+        docs.where("doc_id IS NOT NULL")
+        .select("doc_id", F.monotonically_increasing_id().alias("row"), F.posexplode(_lines()).alias("line", "content"))
+        .select("doc_id", "row", "line", _tidy(F.col("content")).alias("content"))
+        .where("content <> ''")
+        .withColumn("tokens", F.length("content") - F.length(F.replace("content", F.lit(" "), F.lit(""))) + 1)
+    )
+
+
+def repeated_long_lines(docs: DataFrame, spare_copies: bool = False) -> DataFrame:
+    """Long lines that a document with a smaller ``doc_id`` also has: ``doc_id``, ``line``.
+
+    With ``spare_copies``, without those of documents that have half of their text or more from a single other one.
+    """
+    size = F.length("content").alias("chars")
+    long = _tidy_lines(docs).where((F.col("tokens") >= LONG_WORDS) | (F.length("content") >= LONG_CHARS))
+    long = long.select("doc_id", "line", size, F.xxhash64("content").alias("h1"), F.xxhash64(F.lit(2), "content").alias("h2"))
+    shared = long.groupBy("h1", "h2").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id")).where("first_id < last_id")
+    repeated = long.join(shared, ["h1", "h2"]).where("doc_id <> first_id").select("doc_id", "line", "first_id", "chars")
+    if spare_copies:
+        repeated = repeated.checkpoint()
+        sizes = docs.groupBy("doc_id").agg(F.sum(F.length("text")).alias("size"))
+        common = repeated.groupBy("doc_id", "first_id").agg(F.sum("chars").alias("common"))
+        copies = common.join(sizes, "doc_id").where("common * 2 >= size").select("doc_id")
+        repeated = repeated.join(copies, "doc_id", "left_anti")
+    return repeated.select("doc_id", "line")
+
+
 def recurring_lines(docs: DataFrame, min_documents: int = 5, depth: int = 3, min_constant: float = 0.7) -> DataFrame:
-    """Lines to drop: ``doc_id``, ``line`` (position from 0).
+    """Lines to drop for their template: ``doc_id``, ``line`` (position from 0).
 
     See :func:`drop_recurring_lines`.  Work on tokens is left to lines whose leaf holds at least
     ``min_documents`` lines; every count is taken over all documents.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    tidy = _tidy(F.col("content"))
-    lines = (
-        docs.where("doc_id IS NOT NULL")
-        .select("doc_id", F.monotonically_increasing_id().alias("row"), F.posexplode(_lines()).alias("line", "content"))
-        .select("doc_id", "row", "line", tidy.alias("content"))
-        .where("content <> ''")
-        .withColumn("tokens", F.length("content") - F.length(F.replace("content", F.lit(" "), F.lit(""))) + 1)
-        .withColumn("leaf", F.xxhash64("tokens", _masked(F.substring_index("content", " ", depth))))
-    )
+    lines = _tidy_lines(docs).withColumn("leaf", F.xxhash64("tokens", _masked(F.substring_index("content", " ", depth))))
     full = lines.groupBy("leaf").agg(F.count("*").alias("lines")).where(F.col("lines") >= min_documents).select("leaf")
     words = lines.join(full, "leaf").withColumn("words", _words())
     fixed = F.size(F.array_remove("words", WILDCARD)).alias("fixed")
@@ -94,21 +121,26 @@ def recurring_lines(docs: DataFrame, min_documents: int = 5, depth: int = 3, min
         tokens = tokens.join(changed, "leaf", "left_semi").join(recurring, ["leaf", "row", "line"], "left_anti").checkpoint()
 
 
-def drop_recurring_lines(docs: DataFrame, min_documents: int = 5, depth: int = 3, min_constant: float = 0.7) -> DataFrame:
-    """Remove from each ``text`` of ``docs`` the lines whose template recurs across documents.
+def drop_recurring_lines(
+    docs: DataFrame, min_documents: int = 5, depth: int = 3, min_constant: float = 0.7, spare_copies: bool = False
+) -> DataFrame:
+    """Remove from each ``text`` of ``docs`` the lines that recur across documents.
 
-    A template recurs if at least ``min_documents`` documents have it; the one with the smallest
+    A long line recurs if two documents have it, a template if at least ``min_documents`` do; the one with the smallest
     ``doc_id`` keeps its lines, so nothing vanishes from the corpus.  ``depth`` is the number of
     leading tokens in the tree; of a line's tokens without a digit the most common ones, at least the share
     ``min_constant``, must agree.  A line in which every token holds a digit recurs only unchanged.
 
+    ``spare_copies`` is for callers that remove copied documents afterwards: it leaves long lines
+    in documents that are largely a copy of one other, so that the copy can still be recognised.
+
     Returns all columns of ``docs`` with the new text, and with ``n_lines`` and ``n_removed``.
 
     Blank lines always stay; a null text stays null; rows without a doc_id stay as they are; of
     repeated rows each loses the same lines; an empty table gives no rows.
     """
-    dropped = recurring_lines(docs, min_documents, depth, min_constant).groupBy("doc_id")
-    dropped = dropped.agg(F.array_sort(F.collect_set("line")).alias("_dropped"))
+    dropped = recurring_lines(docs, min_documents, depth, min_constant).union(repeated_long_lines(docs, spare_copies))
+    dropped = dropped.groupBy("doc_id").agg(F.array_sort(F.collect_set("line")).alias("_dropped"))
     lines, at = F.col("_lines"), F.col("_dropped")
     # The runs of lines between dropped ones.
     stops = F.concat(at, F.array(F.size(lines)))
