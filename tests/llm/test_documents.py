@@ -107,6 +107,13 @@ def test_texts_without_a_language(spark):
     assert identify_language(spark.createDataFrame([], TEXT), dictionaries).count() == 0
 
 
+def test_copies_take_one_place_in_a_dictionary(spark):
+    texts = [f"text {c}" for c in "abcdefgh"]
+    rows = [(t, "en") for t in texts for _ in range(50)]
+    words = fit_dictionaries(spark.createDataFrame(rows, "text string, lang string"), excerpts=8)["en"].decode()
+    assert sorted(words.split()) == sorted(" ".join(texts).split())
+
+
 def test_templates_with_variable_fields_recur(spark):
     rng = random.Random(2)
     own = [" ".join(sentence(rng, 20, 5000)).translate(str.maketrans("0123456789", "abcdefghij")) for _ in range(12)]

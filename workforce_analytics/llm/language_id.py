@@ -27,7 +27,7 @@ def letters(text: str) -> bytes:
 def fit_dictionaries(labelled: DataFrame, excerpts: int = 200, excerpt_chars: int = 300) -> dict[str, bytes]:
     """Dictionary of each language from ``labelled`` (``text``, ``lang``), the most frequent language first.
 
-    Fits on a bounded sample: of every language ``excerpts`` texts, chosen by hash, with
+    Fits on a bounded sample: of every language ``excerpts`` different texts, chosen by hash, with
     ``excerpt_chars`` characters from a place that the hash also sets.  Rows with a null in either
     column are left out.
     """
@@ -36,7 +36,9 @@ def fit_dictionaries(labelled: DataFrame, excerpts: int = 200, excerpt_chars: in
     sample = (
         labelled.where("text IS NOT NULL AND lang IS NOT NULL")
         .select("lang", chance.alias("chance"), F.substring("text", start, F.lit(excerpt_chars)).alias("excerpt"))
-        .withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("chance", "excerpt")))
+        .groupBy("lang", "chance")
+        .agg(F.min("excerpt").alias("excerpt"))
+        .withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("chance")))
         .where(F.col("place") <= excerpts)
     )
     frequent = labelled.where("text IS NOT NULL AND lang IS NOT NULL").groupBy("lang").count().collect()
