@@ -8,11 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from workforce_analytics.llm import (
+    best_fit,
     byte_dedup,
     chat,
     decontaminate,
     exact_dedup,
+    hard_negatives,
     language_id,
+    lexical_search,
     line_dedup,
     packing,
     simhash,
@@ -116,3 +119,20 @@ def benchmark_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
 def exact_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Group of equal texts that each document belongs to, and the one that stays."""
     return exact_dedup.exact_duplicates(_table(spark, sf_dir, "documents"))
+
+
+def mined_negatives(embeddings: DataFrame) -> DataFrame:
+    """Hard negatives for every fiftieth row."""
+    return hard_negatives.hard_negatives(embeddings, F.col("vec_id") % 50 == 0)
+
+
+def tightly_packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Pieces of all documents and their places in as few sequences as can be found, with a checksum of their ids."""
+    pieces = best_fit.cut_documents(_table(spark, sf_dir, "documents"), tokenizer_file())
+    digests = pieces.select("key", "doc_id", "piece", "start", "length", F.crc32("tokens").alias("ids_crc32"))
+    return digests.join(best_fit.place_pieces(pieces), "key").drop("key")
+
+
+def documents_for_items(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten documents that rank highest for each benchmark item."""
+    return lexical_search.search_items(_table(spark, sf_dir, "documents"), _table(spark, sf_dir, "benchmark"))
