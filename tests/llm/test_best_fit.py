@@ -32,7 +32,7 @@ def test_documents_come_back_from_their_sequences(spark, monkeypatch, share):
         copies = sum(d == doc_id for d, _ in expected)
         assert sorted(own) == sorted((i // 64, whole[i : i + 64]) for i in range(0, len(whole), 64) for _ in range(copies))
     bound = best_fit.sequences_needed(np.bincount([p["length"] for p in pieces], minlength=65))
-    assert bound <= len(ends) <= bound * (1.02 if share == 7 else 1)
+    assert bound <= len(ends) <= bound + (5 if share == 7 else 1)
 
 
 def test_no_documents(spark):

@@ -17,7 +17,8 @@ from workforce_analytics.llm.decontaminate import alignment_scores, benchmark_pa
 from workforce_analytics.llm.exact_dedup import MAX_DEPTH, directory, exact_duplicates
 from workforce_analytics.llm.language_id import fit_dictionaries, identify_language
 from workforce_analytics.llm.line_dedup import drop_recurring_lines
-from workforce_analytics.llm.packing import WordIds, pack_documents, piece_lengths, write_buckets
+from workforce_analytics.llm.packing import pack_documents, piece_lengths, write_buckets
+from workforce_analytics.llm.word_ids import WordIds
 
 TEXT = "doc_id long, text string"
 
@@ -46,9 +47,10 @@ def test_words_give_the_ids_of_the_whole_text():
     words, tokenizer = WordIds(definition), Tokenizer.from_str(definition)
     parts = [*"aZ09éÉßΣςİıſ²½'’\"<|>.,;!-/\\ \t\n\x1f\x85\u00a0\u3000\u200d\ufeff\u0301中한🙂ªǅ", "'s", "'LL", "<|endoftext|>", "don't", "WORLD"]
     chance = random.Random(3)
-    for _ in range(20_000):
-        text = "".join(chance.choices(parts, k=chance.randint(0, 9)))
-        assert list(words.encode(text)) == tokenizer.encode(text, add_special_tokens=False).ids, text
+    texts = ["".join(chance.choices(parts, k=chance.randint(0, 9))) for _ in range(20_000)]
+    ids, starts = words.encode(texts)
+    for text, begin, end in zip(texts, starts, starts[1:], strict=False):
+        assert ids[begin:end].tolist() == tokenizer.encode(text, add_special_tokens=False).ids, text
 
 
 def test_directory_halves_overfull_buckets():

@@ -8,10 +8,7 @@ job reads buckets with batch sizes in inverse proportion to their lengths.
 
 from __future__ import annotations
 
-import string
-import unicodedata
 from collections.abc import Iterable, Iterator
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -19,52 +16,13 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer, pre_tokenizers
 
 from workforce_analytics.llm.arrow import slices
+from workforce_analytics.llm.word_ids import WordIds
 
 PIECES = (
     "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, bucket int, tokens binary"
 )
-PUNCTUATION = string.punctuation.encode()
-
-# Words a task remembers the ids of; the memory is emptied when it is full.
-REMEMBERED_WORDS = 1_000_000
-
-
-class WordIds(dict):
-    """Token ids by word (bytes without white space), worked out on first use.
-
-    For tokenizers that drop white space and split letters from punctuation, such as BPE
-    vocabularies with word ends: there a text's ids are its words' ids in a row.
-    """
-
-    def __init__(self, definition: str):
-        super().__init__()
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.alphabet = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
-
-    def __missing__(self, word: bytes) -> list[int]:
-        stem = word if b"<|" in word else word.rstrip(PUNCTUATION)  # control tokens stay in one piece
-        letters = stem.decode()
-        if stem and len(stem) < len(word) and letters[-1].lower()[-1].isalpha():  # a capital may end in a loose accent
-            ids = self[stem] + self[word[len(stem) :]]
-        else:
-            low = letters.lower()
-            if len(stem) == len(word) and low.isalpha() and "Σ" not in letters and unicodedata.is_normalized("NFC", letters):
-                ids = [t.id for t in self.tokenizer.model.tokenize(self.alphabet.pre_tokenize_str(low)[0][0])]
-            else:
-                ids = self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
-        if len(self) >= REMEMBERED_WORDS:
-            self.clear()
-        self[word] = ids
-        return ids
-
-    def encode(self, text: str) -> Iterator[int]:
-        raw = text.encode()
-        if b"<|" not in raw:  # control tokens are spelt in lower case
-            raw = raw.lower()
-        return chain.from_iterable(map(self.__getitem__, raw.split()))
 
 
 def piece_lengths(n_tokens: int, max_length: int) -> list[int]:
@@ -94,8 +52,9 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, max_length: int = 2048,
         first = TaskContext.get().partitionId() << 33
         for batch in slices(batches, 500):
             rows: dict[str, list] = {name.split()[0]: [] for name in PIECES.split(", ")}
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist(), strict=True):
-                ids = np.fromiter(chain(words.encode(text or ""), (end_id,)), "<u4")
+            ids_of_all, starts = words.encode([text or "" for text in batch["text"].to_pylist()])
+            for doc_id, begin, end in zip(batch["doc_id"].to_pylist(), starts, starts[1:], strict=False):
+                ids = np.append(ids_of_all[begin:end], np.uint32(end_id)).astype("<u4", copy=False)
                 start = 0
                 for length in piece_lengths(len(ids), max_length):
                     bucket = length.bit_length() - 1
