@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from oracle import assert_same_rows, reference_sql
 from workforce_analytics.plans import reports
@@ -58,7 +59,9 @@ def test_reports_under_skew(spark, skewed_dir, split_early, name):
     assert_same_rows(getattr(reports, name)(spark, skewed_dir), skewed_dir, reference_sql(name), 1e-9)
 
 
-def test_the_open_position_id_is_split(spark, skewed_dir, split_early):
-    frame = reports.star_snapshot(spark, skewed_dir)
-    frame.collect()
-    assert "skew=true" in frame._jdf.queryExecution().executedPlan().toString()
+def test_the_open_position_id_is_spread(spark, skewed_dir, split_early):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    placed = reports.star_snapshot(spark, skewed_dir).select("employee_id", F.spark_partition_id().alias("task"))
+    shares = [r["count"] for r in placed.groupBy("employee_id", "task").count().where("employee_id = 99999999").collect()]
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert max(shares) < sum(shares) / 2 and len(shares) > 3

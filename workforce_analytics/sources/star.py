@@ -1,16 +1,18 @@
 """Flatten the HR star schema into the 22-column workforce snapshot.
 
-Left joins from each workforce row to the compensation fact (on employee and date), to the
-employee dimension (on employee alone, so its history multiplies rows, as the source model
-defines it) and to the job dimension.  NULL keys match nothing.
+Every workforce row takes its pay from the compensation record of the same employee and date and its job
+family from the job catalogue.  The employee dimension adds no column: a row only occurs as often as its
+employee has versions there, once if none.  So the dimension is reduced to a count per employee, and rows are repeated
+last, when all other joins are done.
+
+One id, that of open positions, holds a large part of all rows.  The counts are therefore joined in shares by
+snapshot date, which spreads such an id over several tasks.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from workforce_analytics.functions.columns import as_double
 from workforce_analytics.sources.tables import (
     COMPENSATION_TABLE,
     EMPLOYEE_TABLE,
@@ -18,46 +20,56 @@ from workforce_analytics.sources.tables import (
     WORKFORCE_TABLE,
 )
 
-# Star-schema source query, in Spark SQL, over the four gold tables named by format fields.  The
-# employee dimension adds no column; it only repeats rows.
+
+def _double(expression: str) -> str:
+    return f"try_cast({expression} AS double)"
+
+
+# Each result column and where it comes from.
+SNAPSHOT_COLUMNS = {
+    "employee_id": "fact.Employee_ID",
+    "snapshot_date": "fact.Snapshot_Date",
+    "tenure_months": _double("Attr_tenure"),
+    "salary_change_pct": _double("Attr_change_in_inflation"),
+    "promotion_count_12m": _double("Attr_prmtn"),
+    "performance_rating": _double("Attr_rating_high"),
+    "manager_changes_12m": _double("Attr_mgr_change"),
+    "internal_moves_12m": _double("Attr_ltral"),
+    "absence_days_90d": _double("HC_Total_Days_On_Leave"),
+    "engagement_score": _double("Attr_OV_Engagement"),
+    "location": "Location_Description",
+    "job_family": "coalesce(family, Employee_Function)",
+    "top_performer_flag": _double("Potential"),
+    "critical_role_flag": _double("Eligibility_for_Scorecard_Flag"),
+    "leadership_pipeline_flag": _double("Attr_OV_Talent_Development"),
+    "current_role": "Position_Title",
+    "headcount": _double("FTE_Factor"),
+    "diversity_ratio": _double("Attr_OV_Inclusion"),
+    "compensation_amount": _double("coalesce(amount, Wage)"),
+    "pay_band": "coalesce(grade, GS)",
+    "business_unit": "HR_Sector",
+    "hiring_velocity_score": _double("Attr_prmtn"),
+}
+
 STAR_SNAPSHOT_QUERY = """
 WITH versions AS (
-  SELECT Employee_ID AS person FROM {employee}
+  SELECT Employee_ID AS person, count(*) AS copies FROM {employee} GROUP BY Employee_ID
+), shares AS (
+  SELECT person, copies, explode(sequence(0, 15)) AS share FROM versions WHERE copies > 1
 ), pay AS (
   SELECT Employee_ID AS person, Snapshot_Date AS day, Base_Pay_Amount AS amount, Supervisory_Current_Position_Pay_Grade AS grade
   FROM {compensation}
-), facts AS (
-  SELECT fact.*, jobs.Job_Family AS family, pay.amount, pay.grade
+), catalogue AS (
+  SELECT ID AS code, Job_Family AS family FROM {job}
+), single AS (
+  SELECT COLUMNS, coalesce(copies, 1) AS copies
   FROM {workforce} AS fact
-  LEFT JOIN {job} AS jobs ON jobs.ID = fact.Job_Code
-  LEFT JOIN pay ON pay.day = fact.Snapshot_Date AND pay.person = fact.Employee_ID
-  LEFT JOIN versions ON versions.person = fact.Employee_ID
+  LEFT JOIN catalogue ON code = Job_Code
+  LEFT JOIN pay ON pay.person = fact.Employee_ID AND day = fact.Snapshot_Date
+  LEFT JOIN shares ON shares.person = fact.Employee_ID AND share = pmod(hash(fact.Snapshot_Date), 16)
 )
-SELECT Employee_ID AS employee_id, Snapshot_Date AS snapshot_date, {measures},
-  Location_Description AS location, coalesce(family, Employee_Function) AS job_family,
-  {flags},
-  Position_Title AS current_role, try_cast(FTE_Factor AS double) AS headcount,
-  try_cast(Attr_OV_Inclusion AS double) AS diversity_ratio, try_cast(coalesce(amount, Wage) AS double) AS compensation_amount,
-  coalesce(grade, GS) AS pay_band, HR_Sector AS business_unit, try_cast(Attr_prmtn AS double) AS hiring_velocity_score
-FROM facts
-"""
-
-# Result column and its source column, both read as double.
-MEASURES = {
-    "tenure_months": "Attr_tenure",
-    "salary_change_pct": "Attr_change_in_inflation",
-    "promotion_count_12m": "Attr_prmtn",
-    "performance_rating": "Attr_rating_high",
-    "manager_changes_12m": "Attr_mgr_change",
-    "internal_moves_12m": "Attr_ltral",
-    "absence_days_90d": "HC_Total_Days_On_Leave",
-    "engagement_score": "Attr_OV_Engagement",
-}
-FLAGS = {
-    "top_performer_flag": "Potential",
-    "critical_role_flag": "Eligibility_for_Scorecard_Flag",
-    "leadership_pipeline_flag": "Attr_OV_Talent_Development",
-}
+SELECT NAMES FROM single LATERAL VIEW explode(sequence(1, copies)) AS copy
+""".replace("COLUMNS", ", ".join(f"{source} AS {name}" for name, source in SNAPSHOT_COLUMNS.items())).replace("NAMES", ", ".join(SNAPSHOT_COLUMNS))
 
 
 def star_snapshot_query(
@@ -67,60 +79,9 @@ def star_snapshot_query(
     job: str = JOB_TABLE,
 ) -> str:
     """The star-schema source query over the given table names, for a profile's ``sql_query``."""
-    doubles = [", ".join(f"try_cast({c} AS double) AS {name}" for name, c in part.items()) for part in (MEASURES, FLAGS)]
-    return STAR_SNAPSHOT_QUERY.format(
-        workforce=workforce, compensation=compensation, employee=employee, job=job, measures=doubles[0], flags=doubles[1]
-    )
+    return STAR_SNAPSHOT_QUERY.format(workforce=workforce, compensation=compensation, employee=employee, job=job)
 
 
 def star_snapshot(workforce: DataFrame, compensation: DataFrame, employee: DataFrame, job: DataFrame) -> DataFrame:
-    """The flattened 22-column snapshot, built with the DataFrame API.
-
-    The job dimension is joined first: it is a small catalogue that the planner broadcasts by
-    its file size, so that join moves no fact rows.  The compensation fact is joined on
-    (employee, date).  The employee dimension adds
-    no column, only one copy of each fact row per version of the employee.  The open-position id
-    piles up in one partition of these joins; adaptive execution splits it.
-    """
-    w = workforce.alias("w")
-    j = job.select(F.col("ID").alias("_job_id"), F.col("Job_Family").alias("_job_family"))
-    c = compensation.select(
-        F.col("Employee_ID").alias("_c_emp"),
-        F.col("Snapshot_Date").alias("_c_date"),
-        F.col("Base_Pay_Amount").alias("_c_pay"),
-        F.col("Supervisory_Current_Position_Pay_Grade").alias("_c_grade"),
-    )
-    versions = employee.select(F.col("Employee_ID").alias("_e_emp"))
-    facts = w.join(j, F.col("w.Job_Code") == F.col("_job_id"), "left").select(
-        "w.*", "_job_family", F.col("w.Employee_ID").alias("_c_emp"), F.col("w.Snapshot_Date").alias("_c_date")
-    )
-    joined = facts.join(c, ["_c_emp", "_c_date"], "left").alias("w")
-    joined = joined.withColumn("_e_emp", F.col("w.Employee_ID")).join(versions, ["_e_emp"], "left")
-
-    def num(name: str):
-        return as_double(F.col(f"w.{name}"))
-
-    return joined.select(
-        F.col("w.Employee_ID").alias("employee_id"),
-        F.col("w.Snapshot_Date").alias("snapshot_date"),
-        num("Attr_tenure").alias("tenure_months"),
-        num("Attr_change_in_inflation").alias("salary_change_pct"),
-        num("Attr_prmtn").alias("promotion_count_12m"),
-        num("Attr_rating_high").alias("performance_rating"),
-        num("Attr_mgr_change").alias("manager_changes_12m"),
-        num("Attr_ltral").alias("internal_moves_12m"),
-        num("HC_Total_Days_On_Leave").alias("absence_days_90d"),
-        num("Attr_OV_Engagement").alias("engagement_score"),
-        F.col("w.Location_Description").alias("location"),
-        F.coalesce(F.col("_job_family"), F.col("w.Employee_Function")).alias("job_family"),
-        num("Potential").alias("top_performer_flag"),
-        num("Eligibility_for_Scorecard_Flag").alias("critical_role_flag"),
-        num("Attr_OV_Talent_Development").alias("leadership_pipeline_flag"),
-        F.col("w.Position_Title").alias("current_role"),
-        num("FTE_Factor").alias("headcount"),
-        num("Attr_OV_Inclusion").alias("diversity_ratio"),
-        as_double(F.coalesce(F.col("_c_pay"), F.col("w.Wage"))).alias("compensation_amount"),
-        F.coalesce(F.col("_c_grade"), F.col("w.GS")).alias("pay_band"),
-        F.col("w.HR_Sector").alias("business_unit"),
-        num("Attr_prmtn").alias("hiring_velocity_score"),
-    )
+    """The flattened 22-column snapshot of four frames."""
+    return workforce.sparkSession.sql(STAR_SNAPSHOT_QUERY, workforce=workforce, compensation=compensation, employee=employee, job=job)
