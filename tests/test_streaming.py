@@ -48,7 +48,7 @@ def test_replayed_batch_changes_nothing(spark, tmp_path, data_root):
     fact = reports.workforce(spark, str(data_root / "sf0.001"))
     paths = snapshot_ingest.IngestPaths(str(tmp_path / "c"), str(tmp_path / "q"), str(tmp_path / "k"))
     snapshot_ingest.prepare(spark, paths, fact.schema)
-    write = snapshot_ingest.snapshot_batch_writer(paths, fact.schema)
+    write = snapshot_ingest.snapshot_batch_writer(paths)
     write(fact, 0)
     first = _rows(snapshot_ingest.curated_rows(spark, paths, fact.schema))
     write(fact, 0)
@@ -75,28 +75,22 @@ def test_leaver_counts_match_batch(spark, tmp_path, data_root):
     assert _rows(got) == _rows(want)
 
 
-def test_crash_between_data_and_manifest_loses_nothing(spark, tmp_path, data_root):
-    from workforce_analytics.streaming.upserts import VERSION, overwrite_partitions
-
-    fact = reports.workforce(spark, str(data_root / "sf0.001"))
-    first = fact.where(F.col("Load_Timestamp") < F.lit("2025-01-01T00:00:00+00:00").cast("timestamp"))
-    second = fact.where(F.col("Load_Timestamp") >= F.lit("2025-01-01T00:00:00+00:00").cast("timestamp"))
+def test_many_batches_store_every_record_once(spark, tmp_path, data_root):
+    fact = reports.workforce(spark, str(data_root / "sf0.001")).where("Employee_ID % 10 = 1").cache()
     paths = snapshot_ingest.IngestPaths(str(tmp_path / "c"), str(tmp_path / "q"), str(tmp_path / "k"))
     snapshot_ingest.prepare(spark, paths, fact.schema)
-    write = snapshot_ingest.snapshot_batch_writer(paths, fact.schema)
-    write(first, 0)
-    before = _rows(snapshot_ingest.curated_rows(spark, paths, fact.schema))
-    # Batch 1 dies after writing its data folders but before recording them.
-    store = snapshot_ingest.curated_store(paths, fact.schema)
-    partial = second.where(F.col("Snapshot_Date").isNotNull()).withColumn(
-        snapshot_ingest.MONTH, F.trunc("Snapshot_Date", "month")
-    ).withColumn(VERSION, F.lit(1).cast("long"))
-    overwrite_partitions(partial, f"{paths.curated}/data", [snapshot_ingest.MONTH, VERSION])
-    assert _rows(snapshot_ingest.curated_rows(spark, paths, fact.schema)) == before
-    # The restarted stream replays batch 1 in full.
-    write(second, 1)
+    write = snapshot_ingest.snapshot_batch_writer(paths)
+    for batch_id in [0, 1, 1, 2, 3, 4, 4, 5, 6, 7]:  # batches 1 and 4 run twice
+        write(fact.where(F.pmod(F.hash("Record_ID"), F.lit(8)) == 7 - batch_id), batch_id)
+    assert spark.read.parquet(paths.curated).count() <= fact.where("Snapshot_Date IS NOT NULL").count()
     expected = latest.latest_per_employee_date(fact, include_open_positions=True)
     assert _rows(snapshot_ingest.curated_rows(spark, paths, fact.schema)) == _rows(expected)
-    # So does a replay after the batch was recorded.
-    write(second, 1)
-    assert _rows(snapshot_ingest.curated_rows(spark, paths, fact.schema)) == _rows(expected)
+
+
+def test_replayed_leavers_are_counted_once(spark, tmp_path, data_root):
+    records = reports.separations(spark, str(data_root / "sf0.001"))
+    paths = separations_stream.LeaverPaths(str(tmp_path / "s"), str(tmp_path / "m"), str(tmp_path / "k"))
+    write = separations_stream.leaver_batch_writer(paths, records.schema)
+    for batch_id in (0, 1, 1):
+        write(records.where(F.pmod(F.hash("Separation_ID"), F.lit(2)) == batch_id), batch_id)
+    assert _rows(separations_stream.leaver_counts(spark, paths)) == _rows(separations_stream.monthly_counts(records))

@@ -2,9 +2,8 @@
 
 A separation is a distinct (employee, termination date); when it is keyed in twice, the latest
 record (greatest creation time, then record id) supplies reason and flag.  Each micro-batch
-upserts the separations it carries into a month-partitioned store and recounts only the months
-it touched, so late records update their month and replays change nothing.  Both stores are
-versioned (see ``upserts``), so a crash never leaves a month without its counts.
+adds its records and recounts only the months it touched, so late records update their month.  A
+repeated batch replaces its own records (see ``batches``) and gives the same counts.
 """
 
 from __future__ import annotations
@@ -16,18 +15,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from workforce_analytics.functions.expressions import month_start
-from workforce_analytics.streaming.upserts import VersionedStore, upsert_latest
+from workforce_analytics.operators.retention import latest_separations
+from workforce_analytics.streaming.batches import create_folder, read_batches, write_batch
 
-MONTH = "_termination_month"
 VOLUNTARY = "Voluntary"
-
-MONTHLY_SCHEMA = T.StructType(
-    [
-        T.StructField("month", T.DateType()),
-        T.StructField("separations", T.LongType()),
-        T.StructField("regretted_voluntary", T.LongType()),
-        T.StructField(MONTH, T.DateType()),
-    ]
+MONTH = "month"
+COUNTS = T.StructType(
+    [T.StructField("separations", T.LongType()), T.StructField("regretted_voluntary", T.LongType()), T.StructField(MONTH, T.DateType())]
 )
 
 
@@ -38,50 +32,38 @@ class LeaverPaths:
     checkpoint: str
 
 
-def separation_store(paths: LeaverPaths, schema: T.StructType) -> VersionedStore:
-    return VersionedStore(paths.separations, T.StructType([*schema.fields, T.StructField(MONTH, T.DateType())]), MONTH)
-
-
-def monthly_store(paths: LeaverPaths) -> VersionedStore:
-    return VersionedStore(paths.monthly, MONTHLY_SCHEMA, MONTH)
-
-
 def monthly_counts(separations: DataFrame) -> DataFrame:
-    """Separations and regretted voluntary separations per termination month."""
+    """Separations and regretted voluntary separations per termination month, from records that may repeat."""
     regretted = (F.col("Termination_Reason") == VOLUNTARY) & (F.col("Regretted_Flag") == F.lit(True))
-    return separations.groupBy(MONTH).agg(
-        F.count(F.lit(1)).alias("separations"), F.count_if(regretted).alias("regretted_voluntary")
-    ).select(F.col(MONTH).alias("month"), "separations", "regretted_voluntary", F.col(MONTH))
+    return (
+        latest_separations(separations)
+        .groupBy(month_start(F.col("Termination_Date")).alias(MONTH))
+        .agg(F.count(F.lit(1)).alias("separations"), F.count_if(regretted).alias("regretted_voluntary"))
+    )
 
 
 def leaver_batch_writer(paths: LeaverPaths, schema: T.StructType):
-    """The ``foreachBatch`` function that upserts separations and recounts the touched months."""
-    order = [F.col("Record_Created").desc(), F.col("Separation_ID").desc()]
-    seps, monthly = separation_store(paths, schema), monthly_store(paths)
+    """The ``foreachBatch`` function that stores separation records and recounts the touched months."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumn(MONTH, month_start(F.col("Termination_Date")))
-        months = upsert_latest(seps, rows, ["Employee_ID", "Termination_Date"], order, batch_id)
-        if months:
-            current = seps.current(batch.sparkSession).where(F.col(MONTH).isin(months))
-            monthly.replace_months(monthly_counts(current), months, batch_id)
+        write_batch(batch, paths.separations, batch_id)
+        records = read_batches(batch.sparkSession, paths.separations, schema)
+        touched = batch.select(month_start(F.col("Termination_Date")).alias(MONTH)).distinct()
+        counts = monthly_counts(records.join(F.broadcast(touched), month_start(F.col("Termination_Date")) == F.col(MONTH), "left_semi"))
+        counts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(MONTH).parquet(paths.monthly)
 
     return write
 
 
 def start_leaver_counts(stream: DataFrame, paths: LeaverPaths, available_now: bool = True):
     """Start the monthly leaver-count query over a streaming frame of separation records."""
-    spark = stream.sparkSession
-    separation_store(paths, stream.schema).prepare(spark)
-    monthly_store(paths).prepare(spark)
-    writer = stream.writeStream.foreachBatch(leaver_batch_writer(paths, stream.schema)).option(
-        "checkpointLocation", paths.checkpoint
-    )
+    create_folder(stream.sparkSession, paths.separations, stream.schema)
+    writer = stream.writeStream.foreachBatch(leaver_batch_writer(paths, stream.schema)).option("checkpointLocation", paths.checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
 
 
 def leaver_counts(spark: SparkSession, paths: LeaverPaths) -> DataFrame:
-    """The monthly counts as they stand."""
-    return monthly_store(paths).current(spark).select("month", "separations", "regretted_voluntary")
+    """The monthly counts as they stand, once a batch has arrived."""
+    return spark.read.schema(COUNTS).parquet(paths.monthly).select(MONTH, "separations", "regretted_voluntary")
