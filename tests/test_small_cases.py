@@ -126,3 +126,17 @@ def test_drift_of_a_shifted_feature(spark):
     got = {r["month"].month: r["psi"] for r in feature_drift_psi(frame, features=["tenure_months"], bins=2).collect()}
     assert got[1] == pytest.approx(0)
     assert got[2] == pytest.approx((0.25 - 0.5) * math.log(0.25 / 0.5) + (0.75 - 0.5) * math.log(0.75 / 0.5))
+
+
+def test_grades_differ_beyond_case_and_white_space(spark):
+    # Made-up grades of one employee and date.
+    fact = spark.sql("SELECT 1L AS Employee_ID, DATE'2024-01-31' AS Snapshot_Date, explode(array('g7', 'G8')) AS GS")
+    pay = spark.sql("SELECT 1L AS Employee_ID, DATE'2024-01-31' AS Snapshot_Date, 'G7\\t' AS Supervisory_Current_Position_Pay_Grade")
+    found = history.comp_grade_mismatch(fact, pay).collect()
+    assert [(r["workforce_grade"], r["pairs"]) for r in found] == [("G8", 1)]
+
+
+def test_small_groups_are_counted_exactly(spark):
+    fact = spark.range(40_000).selectExpr("id AS Employee_ID", "CAST(id % 4000 AS STRING) AS HR_Sector", "DATE'2024-01-31' AS Snapshot_Date")
+    counts = headcount.approx_distinct_employees_by_unit_month(fact).groupBy("approx_employees").count().collect()
+    assert [tuple(r) for r in counts] == [(10, 4000)]

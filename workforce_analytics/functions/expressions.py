@@ -40,9 +40,14 @@ def month_timestamp(date: Column) -> Column:
     return F.date_trunc("month", date)
 
 
+def text_key(text: Column) -> Column:
+    """A text with case and surrounding white space ignored; NULL stays NULL."""
+    return F.lower(F.btrim(text, F.lit(WHITE_SPACE)))
+
+
 def unit_key(unit: Column) -> Column:
-    """A business unit with case and surrounding white space ignored; NULL stays NULL."""
-    return F.lower(F.btrim(unit, F.lit(WHITE_SPACE)))
+    """What variants of a business unit's name have in common."""
+    return text_key(unit)
 
 
 def gender_key(gender: Column) -> Column:

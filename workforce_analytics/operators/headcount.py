@@ -58,14 +58,18 @@ def headcount_by_job_family_month(df: DataFrame, jobs: DataFrame, binding: Colum
 
 
 def approx_distinct_employees_by_unit_month(
-    df: DataFrame, binding: ColumnBinding = GOLD_BINDING, relative_error: float = 0.01
+    df: DataFrame, binding: ColumnBinding = GOLD_BINDING, log_entries: int = 14
 ) -> DataFrame:
-    """Approximate distinct employees per unit (exact text) and month, from mergeable sketches."""
+    """Approximate distinct employees per unit (exact text) and month.
+
+    Theta sketches hold up to 2 to the power of ``log_entries`` hashes: groups below that are exact, larger ones are off by
+    less than 1 % as a rule.
+    """
     date = binding("event_date")
     return (
         df.where(quoted(date).isNotNull())
         .groupBy(quoted(binding("business_unit")), month_start(quoted(date)).alias("month"))
-        .agg(F.approx_count_distinct(quoted(binding("employee_id")), relative_error).alias("approx_employees"))
+        .agg(F.theta_sketch_estimate(F.theta_sketch_agg(quoted(binding("employee_id")), log_entries)).alias("approx_employees"))
     )
 
 

@@ -5,8 +5,7 @@ Point-in-time ("as-of") lookups never pair every fact row with every version.  T
 over each employee's timeline carries the version in effect forward.  An employee's timeline
 holds one row per distinct date, so no task sees more than one employee's history; the result
 is then joined back to the fact rows on (employee, date), a key that even the open-position id
-spreads over every month.  That join-back is size-checked: the lookup is broadcast when small,
-and otherwise joined with hot keys salted.
+spreads over every month.
 """
 
 from __future__ import annotations
@@ -17,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from workforce_analytics.functions.columns import GOLD_BINDING, ColumnBinding, numeric, quoted
-from workforce_analytics.functions.expressions import band_rank, safe_ratio, unit_key
+from workforce_analytics.functions.expressions import band_rank, safe_ratio, text_key, unit_key
 from workforce_analytics.operators.latest import latest_per_employee_date, latest_rows
 from workforce_analytics.operators.scores import attrition_columns
 
@@ -123,7 +122,7 @@ def comp_grade_mismatch(df: DataFrame, compensation: DataFrame, binding: ColumnB
         .agg(F.count(F.lit(1)).alias("_nc"))
     )
     joined = left.join(right, ["Employee_ID", "Snapshot_Date"], "inner")
-    differ = F.lower(F.trim("workforce_grade")) != F.lower(F.trim("comp_grade"))
+    differ = text_key(F.col("workforce_grade")) != text_key(F.col("comp_grade"))
     return joined.where(differ).select(
         "Employee_ID", "Snapshot_Date", "workforce_grade", "comp_grade", (F.col("_nw") * F.col("_nc")).alias("pairs")
     )
