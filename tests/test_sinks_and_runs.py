@@ -43,6 +43,17 @@ def test_partitioned_write_prunes_by_unit(spark, database):
     assert sorted(r["id"] for r in spark.table(target).collect()) == [1, 2, 3, 4]
 
 
+def test_partitions_by_text_keep_every_text(spark, database):
+    target = f"{database}.texts"
+    rows = [(1, "A "), (2, "a"), (3, None), (4, ""), (5, "="), (6, "x/y=%20"), (7, "__HIVE_DEFAULT_PARTITION__"), (8, ""), (9, "null")]
+    sinks.write_by_text(spark.createDataFrame(rows, "id INT, unit STRING"), target, "unit")
+    assert sorted(map(tuple, spark.table(target).select("id", "unit").collect())) == rows
+    for value in {unit for _, unit in rows}:
+        read = sinks.rows_by_text(spark, target, "unit", value)
+        assert sorted(map(tuple, read.collect())) == [r for r in rows if r[1] == value]
+        assert "PartitionFilters: [(" in read._jdf.queryExecution().toString() or value is None
+
+
 def test_merge_keeps_unmatched_and_null_keys(spark, database):
     target = f"{database}.m"
     old = spark.createDataFrame([(1, 1, "old"), (2, 1, "old"), (None, 1, "old")], "k INT, d INT, v STRING")
@@ -168,43 +179,45 @@ def test_error_mode_checks_every_target_first(spark, database):
 
 
 def _rows(spark, database):
-    return {key: sorted(map(str, spark.table(f"{database}.{key}").collect())) for key in OUTPUT_KEYS}
+    return {key: sorted(map(str, spark.table(f"{database}.{key}").drop(scoring_run.RUN_NUMBER).collect())) for key in OUTPUT_KEYS}
 
 
-def test_append_after_broken_runs_adds_rows_once(spark, database, monkeypatch):
+@pytest.mark.parametrize(("logged", "earlier_runs"), [(True, 1), (False, 0)])
+def test_append_after_broken_runs_adds_rows_once(spark, database, logged, earlier_runs):
     golden(spark).createOrReplaceTempView("golden_rows")
-    profile = Profile.from_mapping(_profile(database, write_mode="append"))
-    scoring_run.run_scoring(spark, profile)
-    once = _rows(spark, database)
+    mapping = _profile(database, write_mode="append")
+    mapping["run_log"]["enabled"] = logged
+    profile = Profile.from_mapping(mapping)
+    clean = {"attrition_table": 7, "demand_forecast_table": 5, "workforce_health_table": 3}
+    for _ in range(earlier_runs):
+        scoring_run.run_scoring(spark, profile)
 
     def break_off(key):
         if key == OUTPUT_KEYS[2]:
-            assert attempts.attempts(spark, profile).where("status = 'started'").count() == 1
+            assert not logged or attempts.attempts(spark, profile).where("status = 'started'").count() == 1
             raise InterruptedError
 
     with pytest.raises(InterruptedError):
         scoring_run.run_scoring(spark, profile, parallel_writes=1, on_written=break_off)
-    assert _rows(spark, database) != once
-
-    # The next run breaks off while it puts the tables back, after the first one.
-    replaced = []
-
-    def write(df, target, mode, fmt):
-        if mode == "overwrite":
-            if replaced:
-                raise InterruptedError
-            replaced.append(target)
-        sinks.write_table(df, target, mode, fmt)
-
-    with monkeypatch.context() as patch:
-        patch.setattr(attempts, "write_table", write)
-        with pytest.raises(InterruptedError):
-            scoring_run.run_scoring(spark, profile)
-    assert len(replaced) == 1
-    scoring_run.run_scoring(spark, profile)
-    assert _rows(spark, database) == {key: sorted(rows * 2) for key, rows in once.items()}
-    assert [r["status"] for r in attempts.attempts(spark, profile).orderBy("started_at").collect()] == ["finished", "failed", "finished"]
-    assert sorted(len(r["metrics"]) for r in spark.table(f"{database}.log").collect()) == [0, 8, 8]
+    assert scoring_run.run_scoring(spark, profile)["source_row_count"] == 7
+    held = _rows(spark, database)
+    assert {key: len(held[key]) for key in clean} == {key: n * (earlier_runs + 1) for key, n in clean.items()}
+    if logged:
+        states = [r["status"] for r in attempts.attempts(spark, profile).orderBy("started_at").collect()]
+        assert states == ["finished", "failed", "finished"]
+        assert sorted(len(r["metrics"]) for r in spark.table(f"{database}.log").collect()) == [0, 8, 8]
+    else:
+        assert not spark.catalog.tableExists(f"{database}.log_attempts")
+
+
+def test_append_refuses_tables_that_end_with_different_runs(spark, database):
+    golden(spark).createOrReplaceTempView("golden_rows")
+    profile = Profile.from_mapping(_profile(database, write_mode="append"))
+    for _ in range(2):
+        scoring_run.run_scoring(spark, profile)
+    spark.sql(f"DROP TABLE {database}.flight_risk_table")
+    with pytest.raises(ValueError, match="different runs"):
+        scoring_run.run_scoring(spark, profile)
 
 
 def test_other_columns_are_refused_before_any_append(spark, database):

@@ -1,29 +1,25 @@
-"""Attempts at a scoring run: a record before the first write, and the way back when one breaks off.
+"""Record of every attempt at a scoring run, from before its first write.
 
 The attempts table lies beside the run log.  Every change of an attempt's state appends a row; its latest
-row holds.  Before an append run writes, it notes the files that its targets hold.  If it breaks off, the next
-run first puts the targets back to those files, so nothing is appended twice.  Two runs must not append to
-the same targets at once, and nothing else may change the targets between a broken run and the next.
+row holds.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Mapping, Sequence
-from urllib.parse import unquote
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from workforce_analytics.plans.profile import Profile
 from workforce_analytics.sources.sinks import write_table
-from workforce_analytics.sources.workspace import work_path
 
 STARTED, FAILED, FINISHED = "started", "failed", "finished"
 
 ATTEMPT_SCHEMA = (
     "run_id STRING, at TIMESTAMP, status STRING, run_name STRING, experiment STRING, source_table STRING, write_mode STRING, "
-    "tags MAP<STRING, STRING>, metrics MAP<STRING, DOUBLE>, held MAP<STRING, ARRAY<STRING>>, staged MAP<STRING, STRING>"
+    "tags MAP<STRING, STRING>, metrics MAP<STRING, DOUBLE>"
 )
 
 
@@ -32,26 +28,14 @@ def attempts_table(profile: Profile) -> str:
     return f"{name[:-1]}_attempts`" if name.endswith("`") else f"{name}_attempts"
 
 
-def record(
-    spark: SparkSession,
-    profile: Profile,
-    run_id: str,
-    status: str,
-    metrics: Mapping[str, float] | None = None,
-    held: Mapping[str, Sequence[str]] | None = None,
-    staged: Mapping[str, str] | None = None,
-) -> None:
-    """Note an attempt's new state; nothing when logging is switched off.
-
-    ``held`` are the files of each target before the attempt, for as long as they may have to be put back.
-    ``staged`` are the copies that a restoration under way writes back.
-    """
+def record(spark: SparkSession, profile: Profile, run_id: str, status: str, metrics: Mapping[str, float] | None = None) -> None:
+    """Note an attempt's new state; nothing when logging is switched off."""
     log = profile.run_log
     if not log.enabled:
         return
     row = (
         run_id, dt.datetime.now(dt.timezone.utc), status, log.run_name, log.experiment, profile.source_table, profile.write_mode,
-        dict(log.tags), dict(metrics or {}), held, staged,
+        dict(log.tags), dict(metrics or {}),
     )
     write_table(spark.createDataFrame([row], ATTEMPT_SCHEMA), attempts_table(profile), "append", profile.output_format)
 
@@ -61,45 +45,3 @@ def attempts(spark: SparkSession, profile: Profile) -> DataFrame:
     rows = spark.table(attempts_table(profile))
     latest = F.max_by(F.struct(*[c for c in rows.columns if c not in ("run_id", "at")]), "at").alias("latest")
     return rows.groupBy("run_id").agg(F.min("at").alias("started_at"), latest).select("run_id", "started_at", "latest.*")
-
-
-def files_held(spark: SparkSession, targets: Sequence[str]) -> dict[str, list[str]]:
-    """The files of each target; none for a table that does not exist yet."""
-    return {t: spark.table(t).inputFiles() if spark.catalog.tableExists(t) else [] for t in targets}
-
-
-def restore_targets(spark: SparkSession, profile: Profile) -> None:
-    """Undo what earlier attempts appended to this profile's targets before they broke off.
-
-    All restored tables are staged before the first is replaced, and the attempt's record names the copies: a
-    restoration that breaks off itself is taken up from them.
-    """
-    if not (profile.run_log.enabled and spark.catalog.tableExists(attempts_table(profile))):
-        return
-    targets = set(map(str, profile.outputs.values()))
-    open_attempts = attempts(spark, profile).where(F.col("status") != FINISHED).where("held IS NOT NULL OR staged IS NOT NULL")
-    for attempt in open_attempts.orderBy("started_at").collect():
-        if not targets & set(attempt["staged"] or attempt["held"]):
-            continue
-        if profile.write_mode == "append":
-            staged = attempt["staged"]
-            if staged is None:
-                staged = _stage_held(spark, attempt["held"], profile.output_format)
-                record(spark, profile, attempt["run_id"], FAILED, staged=staged)
-            for target, path in staged.items():
-                write_table(spark.read.parquet(path), target, "overwrite", profile.output_format)
-        record(spark, profile, attempt["run_id"], FAILED)
-
-
-def _stage_held(spark: SparkSession, held: Mapping[str, Sequence[str]], fmt: str) -> dict[str, str]:
-    """Copies of the tables that have changed since they held the files ``held``, without the new rows."""
-    staged = {}
-    for target, now in files_held(spark, list(held)).items():
-        before = held[target]
-        if set(now) == set(before):
-            continue
-        table = spark.table(target)
-        rows = spark.read.schema(table.schema).format(fmt).load([unquote(f) for f in before]) if before else table.limit(0)
-        staged[target] = work_path(spark, "restored")
-        rows.write.parquet(staged[target])
-    return staged

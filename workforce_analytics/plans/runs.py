@@ -106,7 +106,7 @@ def sink_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
     target = f"{database}.attrition_by_unit"
     fact = tables.read_parquet_table(spark, data_dir, tables.WORKFORCE_TABLE)
     result = scores.attrition_risk(fact, carry=["HR_Sector"])
-    sinks.write_table(result, target, partition_by=["HR_Sector"])
+    sinks.write_by_text(result, target, "HR_Sector")
     return spark.table(target).select(*result.columns)
 
 

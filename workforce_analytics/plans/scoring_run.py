@@ -3,9 +3,11 @@
 Row counts come from ``Observation`` metrics collected by the writes themselves, so the run
 does not scan anything again to count it.  A SQL source (such as the star-schema join) is
 written once to the shared work folder and every result reads that copy, so the joins run
-once instead of once per result.  In append mode all seven results are staged first and only
-appended once all of them succeeded.  A run that breaks off between two appends leaves a record, by
-which the next run puts the tables back before it appends its own rows.
+once instead of once per result.
+
+The seven tables are partitioned by the number of the run that wrote the rows.  A run that appends takes the number
+after the last one that all seven tables hold.  So after a run that broke off, the next takes the same
+number and replaces the partitions that the broken one had written.
 """
 
 from __future__ import annotations
@@ -24,7 +26,7 @@ from workforce_analytics.functions.columns import LOGICAL_COLUMNS
 from workforce_analytics.operators.quality import validate_input
 from workforce_analytics.plans import attempts
 from workforce_analytics.plans.profile import OUTPUT_KEYS, Profile
-from workforce_analytics.sources.sinks import stage, write_table
+from workforce_analytics.sources.sinks import overwrite_partition, stage, write_table
 from workforce_analytics.sources.tables import load_source
 
 # Name of each result in the run's row counts, by output key.
@@ -38,6 +40,9 @@ METRIC_NAMES = {
     "workforce_health_table": "workforce_health",
 }
 
+# Partition column of the seven tables.
+RUN_NUMBER = "scoring_run"
+
 RUN_LOG_SCHEMA = T.StructType(
     [
         T.StructField("run_id", T.StringType()),
@@ -124,15 +129,32 @@ def _check_targets(spark: SparkSession, profile: Profile) -> None:
             raise ValueError(f"run log: database {'.'.join(parts[:-1])!r} does not exist")
 
 
-def _write_counted(df: DataFrame, target: str, mode: str, fmt: str) -> float:
-    """Write and return the number of rows written, observed during the write."""
+def next_run_number(spark: SparkSession, profile: Profile) -> int:
+    """1 after the last run that all seven tables hold; every run writes at least one row to each of them, or to none."""
+    last = []
+    for key in OUTPUT_KEYS:
+        target = str(profile.outputs[key])
+        held = spark.table(target).agg(F.max(RUN_NUMBER)).first()[0] if spark.catalog.tableExists(target) else None
+        last.append(held or 0)
+    if max(last) > min(last) + 1:
+        raise ValueError(f"the output tables end with different runs, {min(last)} to {max(last)}; write them anew in overwrite mode")
+    return min(last) + 1
+
+
+def _write_counted(df: DataFrame, target: str, mode: str, fmt: str, run_number: int) -> float:
+    """Write a run's rows and return their number, observed during the write."""
+    spark = df.sparkSession
+    numbered = df.withColumn(RUN_NUMBER, F.lit(run_number))
     if mode == "ignore":
         # The write may be skipped, in which case no metric would ever arrive.
-        write_table(df, target, mode, fmt)
+        write_table(numbered, target, mode, fmt, [RUN_NUMBER])
         return float(df.count())
     observation = Observation()
-    observed = df.observe(observation, F.count(F.lit(1)).alias("rows"))
-    write_table(observed, target, mode, fmt)
+    count = F.count(F.lit(1)).alias("rows")
+    if mode == "append" and spark.catalog.tableExists(target):
+        overwrite_partition(df.observe(observation, count), target, RUN_NUMBER, run_number)
+    else:
+        write_table(numbered.observe(observation, count), target, mode, fmt, [RUN_NUMBER])
     return float(observation.get["rows"])
 
 
@@ -167,17 +189,23 @@ def run_scoring(
     if str(profile.source.get("sql_query") or "").strip():
         source = stage(source, "source")
     results = compute_results(source, profile)
-    appends = profile.write_mode == "append"
-    if appends:
+    run_number = 1
+    if profile.write_mode == "append":
         _check_schemas(spark, profile, results)
-    attempts.restore_targets(spark, profile)
+        run_number = next_run_number(spark, profile)
     run_id = str(uuid.uuid4())
-    held = attempts.files_held(spark, [str(profile.outputs[key]) for key in OUTPUT_KEYS]) if appends else None
-    attempts.record(spark, profile, run_id, attempts.STARTED, held=held)
+    attempts.record(spark, profile, run_id, attempts.STARTED)
+
+    def write(key: str) -> float:
+        rows = _write_counted(results[key], str(profile.outputs[key]), profile.write_mode, profile.output_format, run_number)
+        if on_written:
+            on_written(key)
+        return rows
+
     try:
-        counts = _write_results(profile, results, parallel_writes, on_written)
+        counts = dict(zip(OUTPUT_KEYS, _in_parallel(write, OUTPUT_KEYS, parallel_writes), strict=True))
     except Exception:
-        attempts.record(spark, profile, run_id, attempts.FAILED, held=held)
+        attempts.record(spark, profile, run_id, attempts.FAILED)
         log_run(spark, profile, {}, run_id)  # a record without counts marks a run that broke off
         raise
     metrics = {"source_row_count": counts["attrition_table"]}
@@ -191,27 +219,11 @@ def _check_schemas(spark: SparkSession, profile: Profile, results: Mapping[str,
     """Appending to a table with other columns would fail after other tables had grown; refuse it first."""
     for key in OUTPUT_KEYS:
         target = str(profile.outputs[key])
-        if spark.catalog.tableExists(target) and sorted(spark.table(target).dtypes) != sorted(results[key].dtypes):
+        columns = sorted([*results[key].dtypes, (RUN_NUMBER, "int")])
+        if spark.catalog.tableExists(target) and sorted(spark.table(target).dtypes) != columns:
             raise ValueError(f"output {key}: table {target!r} has other columns than the result")
 
 
-def _write_results(
-    profile: Profile, results: Mapping[str, DataFrame], parallel_writes: int, on_written: Callable[[str], None] | None
-) -> dict[str, float]:
-    """Write the seven tables and return their row counts."""
-    mode, fmt = profile.write_mode, profile.output_format
-    if mode == "append":
-        results = dict(zip(OUTPUT_KEYS, _in_parallel(lambda key: stage(results[key], key), OUTPUT_KEYS, parallel_writes)))
-
-    def write(key: str) -> float:
-        rows = _write_counted(results[key], profile.outputs[key], mode, fmt)
-        if on_written:
-            on_written(key)
-        return rows
-
-    return dict(zip(OUTPUT_KEYS, _in_parallel(write, OUTPUT_KEYS, parallel_writes)))
-
-
 def metrics_frame(spark: SparkSession, metrics: Mapping[str, float]) -> DataFrame:
     """The run's counts as rows of (metric, row_count)."""
     schema = T.StructType([T.StructField("metric", T.StringType()), T.StructField("row_count", T.DoubleType())])

@@ -42,6 +42,29 @@ def write_table(
     writer.saveAsTable(target)
 
 
+def overwrite_partition(df: DataFrame, target: str, column: str, value: int) -> None:
+    """Make ``df`` the content of one partition of ``target``, which is partitioned by the integer ``column`` alone."""
+    spark = df.sparkSession
+    names = [quoted(c) for c in spark.table(target).columns if c != column]
+    spark.sql(f"INSERT OVERWRITE TABLE {target} PARTITION (`{column}` = {value:d}) SELECT * FROM {{rows}}", rows=df.select(names))
+
+
+def write_by_text(df: DataFrame, target: str, column: str) -> None:
+    """Overwrite ``target`` with one partition per value of a text column, whose text is kept exactly.
+
+    A partition's name cannot be an empty text, so rows lie under ``<column>_partition``, which puts an equals sign before
+    it; ``column`` itself stays a column of the data.  NULL has a partition of its own.
+    """
+    by = f"{column}_partition"
+    write_table(df.withColumn(by, F.concat(F.lit("="), quoted(column))), target, partition_by=[by])
+
+
+def rows_by_text(spark: SparkSession, target: str, column: str, value: str | None) -> DataFrame:
+    """The rows that :func:`write_by_text` wrote for one value; only its partition is read."""
+    by = f"{column}_partition"
+    return spark.table(target).where(quoted(by).eqNullSafe(F.lit(None if value is None else "=" + value))).drop(by)
+
+
 def stage(df: DataFrame, purpose: str, reader: SparkSession | None = None) -> DataFrame:
     """Materialise ``df`` as Parquet in the shared work folder and return a frame reading it back, in the
     session ``reader`` if one is given.
