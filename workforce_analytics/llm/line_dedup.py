@@ -29,7 +29,7 @@ LONG_WORDS, LONG_CHARS = 8, 64
 
 
 def _masked(text: Column) -> Column:
-    return F.regexp_replace(text, r"[^ ]*\d[^ ]*", WILDCARD)
+    return F.when(F.regexp_like(text, F.lit(r"\d")), F.regexp_replace(text, r"(?<![^ ])[^ \d]*+\d[^ ]*+", WILDCARD)).otherwise(text)
 
 
 def _words() -> Column:
@@ -43,8 +43,12 @@ def _lines() -> Column:
     return F.split(F.coalesce(F.col("text"), F.lit("")), "\n")
 
 
-def _tidy(line: Column) -> Column:
-    return F.trim(F.regexp_replace(line, r"[ \t\r\f]+", " "))
+def _tidied_lines() -> Column:
+    """Lines with single spaces between their words; most texts have them already and need no search."""
+    text = F.col("text")
+    uneven = reduce(Column.__or__, (F.contains(text, F.lit(space)) for space in ("  ", "\t", "\r", "\f")))
+    even = F.when(uneven, F.regexp_replace(text, r"[ \t\r\f]{2,}|[\t\r\f]", " ")).otherwise(text)
+    return F.transform(F.split(even, "\n"), lambda line: F.trim(line))
 
 
 def _recurring(tokens: DataFrame, min_documents: int, min_constant: float) -> DataFrame:
@@ -72,8 +76,7 @@ def _tidy_lines(docs: DataFrame) -> DataFrame:
     """Lines with text: ``doc_id``, ``row``, ``line``, ``content`` and its number of ``tokens``."""
     return (
         docs.where("doc_id IS NOT NULL")
-        .select("doc_id", F.monotonically_increasing_id().alias("row"), F.posexplode(_lines()).alias("line", "content"))
-        .select("doc_id", "row", "line", _tidy(F.col("content")).alias("content"))
+        .select("doc_id", F.monotonically_increasing_id().alias("row"), F.posexplode(_tidied_lines()).alias("line", "content"))
         .where("content <> ''")
         .withColumn("tokens", F.length("content") - F.length(F.replace("content", F.lit(" "), F.lit(""))) + 1)
     )
