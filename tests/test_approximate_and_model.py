@@ -92,3 +92,14 @@ def test_feature_drift_properties(spark, sf_dir):
     assert out.where(F.col("psi") < 0).count() == 0
     dated = fact.where(F.col("Snapshot_Date").isNotNull()).count()
     assert out.agg(F.sum("rows")).first()[0] == 8 * dated
+
+
+def test_only_better_models_are_promoted(spark, data_root, tmp_path):
+    fact, separations = reports.workforce(spark, str(data_root / "sf0.001")), reports.separations(spark, str(data_root / "sf0.001"))
+    days = [dt.date(2025, 6, 30), dt.date(2026, 3, 31), dt.date(2023, 3, 31)]
+    rows = model.quarterly_refresh(fact, separations, days, str(tmp_path)).collect()
+    assert [r["refresh_date"] for r in rows] == sorted(days)
+    assert tuple(rows[0])[1:] == (0, 0, 0, None, None, False)  # nothing to learn from yet
+    assert rows[1]["promoted"] and rows[1]["current_auc"] is None
+    assert rows[2]["promoted"] == (rows[2]["new_auc"] > rows[2]["current_auc"])
+    assert {path.name for path in tmp_path.iterdir()} == {str(r["refresh_date"]) for r in rows if r["promoted"]}

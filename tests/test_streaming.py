@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from workforce_analytics.operators import latest
 from workforce_analytics.operators.retention import latest_separations
 from workforce_analytics.plans import reports
-from workforce_analytics.streaming import separations_stream, snapshot_ingest
+from workforce_analytics.streaming import missing_employees, separations_stream, snapshot_ingest
 
 
 def _land(frame, folder, parts, prefix):
@@ -94,3 +94,25 @@ def test_replayed_leavers_are_counted_once(spark, tmp_path, data_root):
     for batch_id in (0, 1, 1):
         write(records.where(F.pmod(F.hash("Separation_ID"), F.lit(2)) == batch_id), batch_id)
     assert _rows(separations_stream.leaver_counts(spark, paths)) == _rows(separations_stream.monthly_counts(records))
+
+
+def test_absences_are_reported_corrected_and_withdrawn(spark, tmp_path):
+    # Made-up months of two employees; employee 2 leaves in April.
+    def load(emp, *months):
+        frame = spark.createDataFrame([(emp, m) for m in months], "Employee_ID long, month int")
+        return frame.selectExpr("Employee_ID", "make_date(2024, month, 15) AS Snapshot_Date")
+
+    paths = missing_employees.WatchPaths(str(tmp_path / "p"), str(tmp_path / "k"))
+    left = spark.sql("SELECT 2L AS Employee_ID, DATE'2024-04-30' AS Termination_Date")
+
+    def arrive(name, frame):
+        frame.coalesce(1).write.parquet(str(tmp_path / "landing" / name))
+        missing_employees.start_watch(_stream(spark, tmp_path / "landing", frame.schema, "*/*.parquet"), paths).awaitTermination()
+        report = missing_employees.missing_employees(spark, paths, left).collect()
+        return sorted((r["Employee_ID"], r["missing_from"].month, r["months_missing"], r["returned"] and r["returned"].month) for r in report)
+
+    assert arrive("a", load(1, 1, 2).union(load(2, 1, 2, 3))) == [(1, 3, 1, None)]
+    assert arrive("b", load(2, 5)) == [(1, 3, 3, None)]  # the gap of employee 2 begins with the recorded separation
+    assert arrive("c", load(1, 6)) == [(1, 3, 3, 6)]
+    assert arrive("d", load(1, 4)) == [(1, 3, 1, 4), (1, 5, 1, 6)]
+    assert arrive("e", load(1, 3, 4, 5)) == []

@@ -108,7 +108,7 @@ def leave_probability(model: Model, rows: DataFrame) -> DataFrame:
 
 def auc(scored: DataFrame, score: str = "leave_probability") -> float:
     """Area under the ROC curve of ``score`` against ``label``."""
-    return BinaryClassificationEvaluator(labelCol="label", rawPredictionCol=score, metricName="areaUnderROC").evaluate(scored)
+    return BinaryClassificationEvaluator(labelCol="label", rawPredictionCol=score, metricName="areaUnderROC", numBins=0).evaluate(scored)
 
 
 def _between(date: str, start: dt.date | str | None, end: dt.date | str) -> Column:
@@ -213,3 +213,37 @@ def time_ordered_tuning(
         [(*s, folds, means[s], min(scores[s]), max(scores[s]), s == best) for s in settings],
         "reg_param double, elastic_net double, folds int, mean_auc double, min_auc double, max_auc double, chosen boolean",
     )
+
+
+def quarterly_refresh(
+    df: DataFrame, separations: DataFrame, refresh_dates: Sequence[dt.date], folder: str, binding: ColumnBinding = GOLD_BINDING
+) -> DataFrame:
+    """Retrain the classifier at each date, and promote the new model only if it ranks recent leavers better.
+
+    A model learns from rows dated up to 270 days before the refresh and is judged on those from 180 to 90 days
+    before it, whose labels are known by then and were in no training.  Promoted models are saved under ``folder``, one
+    per date; the model in use is loaded from there for every comparison and stays as it is if the new one isn't better.
+    """
+    spark = df.sparkSession
+    date = quoted(binding("event_date"))
+    rows = training_rows(df, separations, binding)
+    in_use, report = None, []
+    for day in sorted(refresh_dates):
+        learnt, judged_from, judged_to = (day - dt.timedelta(days=n) for n in (270, 180, 90))
+        train, judge = rows.where(date <= F.lit(learnt)), rows.where((date > F.lit(judged_from)) & (date <= F.lit(judged_to)))
+        judging_rows, leavers = judge.agg(F.count("*"), F.coalesce(F.sum(LABEL), F.lit(0))).first()
+        training = train.count()
+        model = fit(train) if training else None
+        comparable = 0 < leavers < judging_rows
+        new_auc = auc(leave_probability(model, judge)) if model and comparable else None
+        current_auc = auc(leave_probability(PipelineModel.load(in_use), judge)) if in_use and comparable else None
+        better = in_use is None or (None not in (new_auc, current_auc) and new_auc > current_auc)
+        promoted = model is not None and better
+        if promoted:
+            in_use = f"{folder}/{day.isoformat()}"
+            model.save(in_use)
+        report.append((day, training, judging_rows, leavers, current_auc, new_auc, promoted))
+    return spark.createDataFrame(
+        report,
+        "refresh_date date, training_rows long, judging_rows long, leavers long, current_auc double, new_auc double, promoted boolean",
+    )

@@ -161,12 +161,11 @@ def cohort_retention(df: DataFrame, binding: ColumnBinding = GOLD_BINDING, max_m
     )
 
 
-def tenure_survival_curve(df: DataFrame, separations: DataFrame, binding: ColumnBinding = GOLD_BINDING) -> DataFrame:
-    """Kaplan-Meier retention per business unit, from an employee's first snapshot to termination.
+def lifetimes(df: DataFrame, separations: DataFrame, binding: ColumnBinding = GOLD_BINDING) -> DataFrame:
+    """Each real employee's ``start`` (first snapshot), ``unit`` then, and ``days`` until they left (``event`` 1) or were last seen (0).
 
     The unit is taken from the latest-loaded row on the first snapshot date.  Employees without a
-    termination on or after their start are censored at their last snapshot.  One row per unit
-    and event time; ``survival`` is the running product of ``1 - events / at_risk``.
+    termination on or after their start are censored at their last snapshot.
     """
     emp, date, unit = binding("employee_id"), binding("event_date"), binding("business_unit")
     rows = df.where(real_employee(binding) & quoted(date).isNotNull())
@@ -178,11 +177,21 @@ def tenure_survival_curve(df: DataFrame, separations: DataFrame, binding: Column
     ends = separations.select(F.col("Employee_ID").alias(emp), "Termination_Date").join(
         people.select(emp, "start"), [emp], "inner"
     ).where(F.col("Termination_Date") >= F.col("start")).groupBy(emp).agg(F.min("Termination_Date").alias("ended"))
-    lives = people.join(ends, [emp], "left").select(
+    return people.join(ends, [emp], "left").select(
+        quoted(emp),
+        "start",
         "unit",
         F.datediff(F.coalesce("ended", "last_seen"), F.col("start")).alias("days"),
         F.col("ended").isNotNull().cast("int").alias("event"),
     )
+
+
+def tenure_survival_curve(df: DataFrame, separations: DataFrame, binding: ColumnBinding = GOLD_BINDING) -> DataFrame:
+    """Kaplan-Meier retention per business unit, from an employee's first snapshot to termination (see :func:`lifetimes`).
+
+    One row per unit and event time; ``survival`` is the running product of ``1 - events / at_risk``.
+    """
+    lives = lifetimes(df, separations, binding)
     per_time = lives.groupBy("unit", "days").agg(F.count(F.lit(1)).alias("n"), F.sum("event").cast("long").alias("events"))
     later_first = Window.partitionBy("unit").orderBy(F.col("days").desc()).rowsBetween(Window.unboundedPreceding, 0)
     with_risk = per_time.withColumn("at_risk", F.sum("n").over(later_first)).where(F.col("events") > 0)

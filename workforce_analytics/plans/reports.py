@@ -14,7 +14,9 @@ from workforce_analytics.functions import columns as cols
 from workforce_analytics.operators import (
     compensation,
     current,
+    disclosure,
     drift,
+    hazard,
     headcount,
     health,
     history,
@@ -392,3 +394,13 @@ def headcount_projection(spark: SparkSession, data_dir: str) -> DataFrame:
 def adjusted_pay_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gender pay gap of current employees at equal grade, function and tenure."""
     return pay_gap.adjusted_pay_gap(workforce(spark, data_dir), employees(spark, data_dir))
+
+
+def publishable_headcount(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current headcount per unit and ethnicity with totals, small groups protected."""
+    return disclosure.publishable_headcount(workforce(spark, data_dir), employees(spark, data_dir))
+
+
+def leaving_hazard_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Effect of each attrition feature on the risk of leaving, estimated from actual leavers."""
+    return hazard.leaving_hazard_factors(workforce(spark, data_dir), separations(spark, data_dir))

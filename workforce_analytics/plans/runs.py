@@ -4,17 +4,18 @@ their results to tables in a fresh database under the session's shared checkpoin
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from workforce_analytics.functions.columns import GOLD_BINDING, SNAPSHOT_BINDING, ColumnBinding
-from workforce_analytics.operators import scores
+from workforce_analytics.operators import model, scores
 from workforce_analytics.plans import erasure, scoring_run
 from workforce_analytics.plans.profile import OUTPUT_KEYS, Profile
 from workforce_analytics.sources import curate, sinks, star, tables
 from workforce_analytics.sources.workspace import scratch_database, work_path
-from workforce_analytics.streaming import separations_stream, snapshot_ingest
+from workforce_analytics.streaming import missing_employees, separations_stream, snapshot_ingest
 
 GOLD_TABLES = (
     tables.WORKFORCE_TABLE,
@@ -167,3 +168,17 @@ def regretted_leaver_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     stream = _table_stream(spark, data_dir, tables.SEPARATIONS_TABLE)
     separations_stream.start_leaver_counts(stream, paths).awaitTermination()
     return separations_stream.leaver_counts(spark, paths)
+
+
+def missing_employee_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the workforce fact and report employees who vanish from it without a separation."""
+    root = work_path(spark, "missing-employees")
+    paths = missing_employees.WatchPaths(f"{root}/presence", f"{root}/checkpoint")
+    missing_employees.start_watch(_table_stream(spark, data_dir, tables.WORKFORCE_TABLE), paths).awaitTermination()
+    return missing_employees.missing_employees(spark, paths, tables.read_parquet_table(spark, data_dir, tables.SEPARATIONS_TABLE))
+
+
+def attrition_model_refresh(spark: SparkSession, data_dir: str, refresh_dates: Sequence[dt.date]) -> DataFrame:
+    """Retrain the leaving classifier at each date; better models replace the one in use."""
+    fact, separations = (tables.read_parquet_table(spark, data_dir, t) for t in (tables.WORKFORCE_TABLE, tables.SEPARATIONS_TABLE))
+    return model.quarterly_refresh(fact, separations, refresh_dates, work_path(spark, "leaving-models"))
