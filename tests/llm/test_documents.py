@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 from workforce_analytics.llm import queries
 from workforce_analytics.llm.decontaminate import alignment_scores, benchmark_passages
 from workforce_analytics.llm.exact_dedup import MAX_DEPTH, directory, exact_duplicates
-from workforce_analytics.llm.language_id import fit_dictionaries, identify_language
+from workforce_analytics.llm.language_id import Compressors, fit_dictionaries, identify_language
 from workforce_analytics.llm.line_dedup import drop_recurring_lines
 from workforce_analytics.llm.packing import pack_documents, piece_lengths, write_buckets
 from workforce_analytics.llm.word_ids import WordIds
@@ -190,6 +190,21 @@ def test_benchmark_passages_are_found_with_edits(spark):
     assert benchmark_passages(with_odd_columns(spark, rows), benchmark.limit(0)).count() == 0
 
 
+def test_long_items_and_parts_of_items_are_found(spark):
+    rng = random.Random(12)
+    long, other = sentence(rng, 20_000, 9000), sentence(rng, 500, 9000)
+    benchmark = spark.createDataFrame([(1, " ".join(long)), (2, " ".join(other))], "item_id long, text string")
+    docs = spark.createDataFrame([(1, " ".join(["own", *long])), (2, " ".join(["own"] * 9 + other[150:350])), (3, " ".join(other[:20]))], TEXT)
+    got = {(r["doc_id"], r["item_id"]): r["score"] for r in benchmark_passages(docs, benchmark, common_share=1).collect()}
+    assert got == {(1, 1): 1.0, (2, 2): 0.4}
+
+
+@pytest.mark.parametrize("text", ["½ ² ①", "12 34", "_ -", "", None])
+def test_texts_without_letters_have_no_language(text):
+    model = Compressors({"en": b"the cat and the dog", "fr": "le chat été".encode()}, 2048)
+    assert model.classify(text) == ("und", 0.0)
+
+
 def test_alignment_scores_match_the_plain_recurrence():
     rng = random.Random(8)
     for _ in range(60):

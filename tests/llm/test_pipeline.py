@@ -41,6 +41,18 @@ def test_stages_take_effect(spark, tmp_path):
     assert left["benchmark"] == left["packing"] == set(range(40)) - {9}
 
 
+def test_rows_without_an_id_and_repeated_rows(spark, tmp_path):
+    rng = random.Random(6)
+    one, two, item = (" ".join(sentence(rng, 60, 900)) for _ in range(3))
+    rows = [(None, one), (None, two), (None, f"{two} {item}"), (5, one), (5, one), (5, two), (4, None), (None, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+    assert sorted(map(str, map(tuple, kept))) == sorted(map(str, [(5, one), (5, two), (None, f"{two} {item}"), (4, None)]))
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    clean = corpus_pipeline.drop_benchmark_leaks(spark, docs, str(tmp_path)).collect()
+    assert sorted(map(str, map(tuple, clean))) == sorted(str(r) for r in rows if r != (None, f"{two} {item}"))
+
+
 def test_run_on_the_documents(spark, sf_dir, odd_dir):
     for folder in (sf_dir, odd_dir):
         pieces = corpus_pipeline.run(spark, folder)

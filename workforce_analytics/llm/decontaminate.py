@@ -26,6 +26,9 @@ WORD_BYTES = bytes(b if chr(b).isalnum() or b > 127 else 32 for b in range(128))
 # The benchmark is held by every task, so its size is checked.
 MAX_BENCHMARK_CHARS = 100_000_000
 
+# Words of documents that are aligned at once.
+ALIGNED_WORDS = 1_000_000
+
 
 def words_of(texts: pa.Array) -> Iterator[list[bytes]]:
     for text in pc.utf8_lower(texts).to_pylist():
@@ -90,28 +93,42 @@ class Benchmark:
 
 def alignment_scores(items: list[np.ndarray], windows: list[np.ndarray]) -> np.ndarray:
     """Smith-Waterman score of each item with its window: 1 for a match, -1 for a change or gap."""
+    best = np.zeros(len(items), np.int64)
+    group: list[int] = []
+    for k in sorted(range(len(items)), key=lambda k: len(windows[k])):
+        if group and (len(group) + 1) * len(windows[k]) > ALIGNED_WORDS:
+            best[group] = _align([items[g] for g in group], [windows[g] for g in group])
+            group = []
+        group.append(k)
+    if group:
+        best[group] = _align([items[g] for g in group], [windows[g] for g in group])
+    return best
+
+
+def _align(items: list[np.ndarray], windows: list[np.ndarray]) -> np.ndarray:
     tall, wide = max(map(len, items)), max(map(len, windows))
+    number = np.int16 if tall + wide < np.iinfo(np.int16).max else np.int32
     a, b = np.full((len(items), tall), -1, np.int32), np.full((len(items), wide), -2, np.int32)
     for k, (item, window) in enumerate(zip(items, windows, strict=True)):
         a[k, : len(item)], b[k, : len(window)] = item, window
-    steps = np.arange(wide + 1, dtype=np.int16)
-    row = np.zeros((len(items), wide + 1), np.int16)
-    best = np.zeros(len(items), np.int16)
+    steps = np.arange(wide + 1, dtype=number)
+    row = np.zeros((len(items), wide + 1), number)
+    best = np.zeros(len(items), number)
     for i in range(tall):
         new = np.maximum(row - 1, 0)
-        new[:, 1:] = np.maximum(new[:, 1:], row[:, :-1] + np.where(b == a[:, i : i + 1], 1, -1).astype(np.int16))
+        new[:, 1:] = np.maximum(new[:, 1:], row[:, :-1] + np.where(b == a[:, i : i + 1], 1, -1).astype(number))
         row = np.maximum.accumulate(new + steps, axis=1) - steps  # gaps along the window cost 1 a word
         best = np.maximum(best, row.max(axis=1))
     return best
 
 
 def benchmark_passages(
-    docs: DataFrame, benchmark: DataFrame, n: int = 4, min_score: float = 0.5, common_share: float = 0.001
+    docs: DataFrame, benchmark: DataFrame, n: int = 4, min_score: float = 0.5, common_share: float = 0.001, min_words: int = 50
 ) -> DataFrame:
     """Find passages of ``benchmark`` (``item_id``, ``text``) in ``docs`` (``doc_id``, ``text``).
 
     Returns one row per document and item that align: ``doc_id``, ``item_id``, ``score`` (the best
-    alignment's score over the item's number of words, 1 for an exact copy, at least ``min_score``)
+    alignment's score over the item's number of words, 1 for an exact copy, at least ``min_score`` unless ``min_words`` match)
     and ``first_word`` (where in the document the passage begins, in words).  ``n`` is the number of words per seed;
     n-grams in more than the share ``common_share`` of documents may count as common phrases.
 
@@ -169,7 +186,8 @@ def benchmark_passages(
                         windows.append(codes[max(start - spare, 0) : start + size + spare])
             if not item:
                 continue
-            scores = alignment_scores([known.items[k] for k in item], windows) / [len(known.items[k]) for k in item]
+            matching = alignment_scores([known.items[k] for k in item], windows)
+            scores = matching / [len(known.items[k]) for k in item]
             hits = pa.table(
                 {
                     "doc_id": batch["doc_id"].take(pa.array(owner)),
@@ -179,7 +197,7 @@ def benchmark_passages(
                     "first_word": np.array(first, np.int64),
                 }
             )
-            hits = hits.filter(pc.greater_equal(hits["score"], min_score)).sort_by([("score", "descending"), ("first_word", "ascending")])
+            hits = hits.filter(pa.array((scores >= min_score) | (matching >= min_words))).sort_by([("score", "descending"), ("first_word", "ascending")])
             best = hits.group_by(["row", "item_id"], use_threads=False).aggregate([(c, "first") for c in ("doc_id", "score", "first_word")])
             best = best.select(["doc_id_first", "item_id", "score_first", "first_word_first"])
             yield from best.rename_columns([c.split()[0] for c in HITS.split(", ")]).to_batches()

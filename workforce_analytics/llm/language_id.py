@@ -20,8 +20,9 @@ UNDETERMINED = "und"
 
 
 def letters(text: str) -> bytes:
-    """Words of a text in lower case; digits and symbols say nothing about its language."""
-    return NO_LETTERS.sub(" ", text.lower()).strip().encode()
+    """Words of a text in lower case, or nothing if it has no letter; digits and symbols say nothing about its language."""
+    words = NO_LETTERS.sub(" ", text.lower()).strip()
+    return words.encode() if any(map(str.isalpha, words)) else b""  # fractions and the like count as word characters, too
 
 
 def fit_dictionaries(labelled: DataFrame, excerpts: int = 200, excerpt_chars: int = 300) -> dict[str, bytes]:
