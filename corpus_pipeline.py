@@ -32,17 +32,32 @@ def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 
+def numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """Documents with a ``row`` number of their own, as a doc_id may be missing or repeated; written, so that it stays the same."""
+    path = work_path(spark, "numbered")
+    docs.withColumn("row", F.monotonically_increasing_id()).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest doc_id of each group of near duplicates."""
-    kept = simhash.near_duplicates(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    """Keep one document of each group of near duplicates: the one with the smallest doc_id, one without an id last.
+
+    Rows count each for themselves, so of rows that repeat a document one stays.
+    """
+    rows = numbered(spark, docs)
+    groups = simhash.near_duplicates(rows.select(F.col("row").alias("doc_id"), "text"))
+    members = groups.select(F.col("doc_id").alias("row"), "component_id").join(rows.select("row", "doc_id"), "row")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")
+    kept = members.groupBy("component_id").agg(F.min(order).alias("first")).select("first.row")
+    return rows.join(kept, "row", "left_semi").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark passage."""
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    leaks = decontaminate.benchmark_passages(docs, benchmark).select("doc_id")
-    return docs.join(leaks, "doc_id", "left_anti")
+    rows = numbered(spark, docs)
+    leaks = decontaminate.benchmark_passages(rows.select(F.col("row").alias("doc_id"), "text"), benchmark)
+    return rows.join(leaks.select(F.col("doc_id").alias("row")), "row", "left_anti").select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
