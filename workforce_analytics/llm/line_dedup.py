@@ -65,6 +65,7 @@ def _recurring(tokens: DataFrame, min_documents: int, min_constant: float) -> Da
         .withColumn("least", least)
         .withColumn("constant", constant)
         .select("leaf", F.xxhash64(F.lit(1), "constant").alias("t1"), F.xxhash64(F.lit(2), "constant").alias("t2"), "doc_id", "row", "line")
+        .checkpoint()
     )
     holders = templates.groupBy("leaf", "t1", "t2", "doc_id").agg(F.lit(1).alias("one"))
     recurring = holders.groupBy("leaf", "t1", "t2").agg(F.count("*").alias("documents"), F.min("doc_id").alias("first_id"))
@@ -88,7 +89,7 @@ def repeated_long_lines(docs: DataFrame, spare_copies: bool = False) -> DataFram
     With ``spare_copies``, without those of documents that have half of their text or more from a single other one.
     """
     size = F.length("content").alias("chars")
-    long = _tidy_lines(docs).where((F.col("tokens") >= LONG_WORDS) | (F.length("content") >= LONG_CHARS))
+    long = _tidy_lines(docs).where((F.length("content") >= LONG_CHARS) | (F.col("tokens") >= LONG_WORDS))
     long = long.select("doc_id", "line", size, F.xxhash64("content").alias("h1"), F.xxhash64(F.lit(2), "content").alias("h2"))
     shared = long.groupBy("h1", "h2").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id")).where("first_id < last_id")
     repeated = long.join(shared, ["h1", "h2"]).where("doc_id <> first_id").select("doc_id", "line", "first_id", "chars")
