@@ -20,7 +20,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from workforce_analytics.sources.workspace import ensure_checkpoint_dir
+from workforce_analytics.sources.workspace import ensure_checkpoint_dir, work_path
 
 WILDCARD = "<*>"
 
@@ -83,14 +83,32 @@ def _tidy_lines(docs: DataFrame) -> DataFrame:
     )
 
 
-def repeated_long_lines(docs: DataFrame, spare_copies: bool = False) -> DataFrame:
-    """Long lines that a document with a smaller ``doc_id`` also has: ``doc_id``, ``line``.
+def _with_leaf(lines: DataFrame, depth: int) -> DataFrame:
+    return lines.withColumn("leaf", F.xxhash64("tokens", _masked(F.substring_index("content", " ", depth))))
+
+
+def line_keys(docs: DataFrame, depth: int = 3) -> DataFrame:
+    """What the counts over all lines need: place, leaf, size, and of long lines two hashes; written to the shared work folder."""
+    long = (F.length("content") >= LONG_CHARS) | (F.col("tokens") >= LONG_WORDS)
+    keys = _with_leaf(_tidy_lines(docs), depth).select(
+        "doc_id",
+        "line",
+        "leaf",
+        F.length("content").alias("chars"),
+        F.when(long, F.xxhash64("content")).alias("h1"),
+        F.when(long, F.xxhash64(F.lit(2), "content")).alias("h2"),
+    )
+    path = work_path(docs.sparkSession, "lines")
+    keys.write.parquet(path)
+    return docs.sparkSession.read.parquet(path)
+
+
+def repeated_long_lines(docs: DataFrame, keys: DataFrame, spare_copies: bool = False) -> DataFrame:
+    """Long lines that a document with a smaller ``doc_id`` also has: ``doc_id``, ``line``.  ``keys`` are the :func:`line_keys`.
 
     With ``spare_copies``, without those of documents that have half of their text or more from a single other one.
     """
-    size = F.length("content").alias("chars")
-    long = _tidy_lines(docs).where((F.length("content") >= LONG_CHARS) | (F.col("tokens") >= LONG_WORDS))
-    long = long.select("doc_id", "line", size, F.xxhash64("content").alias("h1"), F.xxhash64(F.lit(2), "content").alias("h2"))
+    long = keys.where("h1 IS NOT NULL").select("doc_id", "line", "chars", "h1", "h2")
     shared = long.groupBy("h1", "h2").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id")).where("first_id < last_id")
     repeated = long.join(shared, ["h1", "h2"]).where("doc_id <> first_id").select("doc_id", "line", "first_id", "chars")
     if spare_copies:
@@ -102,15 +120,15 @@ def repeated_long_lines(docs: DataFrame, spare_copies: bool = False) -> DataFram
     return repeated.select("doc_id", "line")
 
 
-def recurring_lines(docs: DataFrame, min_documents: int = 5, depth: int = 3, min_constant: float = 0.7) -> DataFrame:
-    """Lines to drop for their template: ``doc_id``, ``line`` (position from 0).
+def recurring_lines(docs: DataFrame, keys: DataFrame, min_documents: int = 5, depth: int = 3, min_constant: float = 0.7) -> DataFrame:
+    """Lines to drop for their template: ``doc_id``, ``line`` (position from 0).  ``keys`` are the :func:`line_keys`.
 
     See :func:`drop_recurring_lines`.  Work on tokens is left to lines whose leaf holds at least
     ``min_documents`` lines; every count is taken over all documents.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    lines = _tidy_lines(docs).withColumn("leaf", F.xxhash64("tokens", _masked(F.substring_index("content", " ", depth))))
-    full = lines.groupBy("leaf").agg(F.count("*").alias("lines")).where(F.col("lines") >= min_documents).select("leaf")
+    lines = _with_leaf(_tidy_lines(docs), depth)
+    full = keys.groupBy("leaf").agg(F.count("*").alias("lines")).where(F.col("lines") >= min_documents).select("leaf")
     words = lines.join(full, "leaf").withColumn("words", _words())
     fixed = F.size(F.array_remove("words", WILDCARD)).alias("fixed")
     tokens = words.select("leaf", "doc_id", "row", "line", fixed, F.posexplode("words").alias("place", "token"))
@@ -143,7 +161,8 @@ def drop_recurring_lines(
     Blank lines always stay; a null text stays null; rows without a doc_id stay as they are; of
     repeated rows each loses the same lines; an empty table gives no rows.
     """
-    dropped = recurring_lines(docs, min_documents, depth, min_constant).union(repeated_long_lines(docs, spare_copies))
+    keys = line_keys(docs, depth)
+    dropped = recurring_lines(docs, keys, min_documents, depth, min_constant).union(repeated_long_lines(docs, keys, spare_copies))
     dropped = dropped.groupBy("doc_id").agg(F.array_sort(F.collect_set("line")).alias("_dropped"))
     lines, at = F.col("_lines"), F.col("_dropped")
     # The runs of lines between dropped ones.
