@@ -153,6 +153,15 @@ def test_fields_whose_values_recur_stay_fields(spark):
     assert {r["doc_id"] for r in got} == {0, 1000}
 
 
+def test_lines_go_from_the_right_one_of_rows_with_one_doc_id(spark):
+    notice = "this notice stands in more than one document of this corpus"
+    rows = [(1, f"one\n{notice}"), (2, f"two\n{notice}"), (2, f"{notice}\nthree"), (2, "four\nfive"), (2, "four\nfive")]
+    rows += [(i, f"own{i}\nRead more") for i in range(10, 15)] + [(14, "Read more\nlast"), (14, "Read more\nlast"), (14, "a\nb")]
+    left = [(r["doc_id"], r["text"]) for r in drop_recurring_lines(spark.createDataFrame(rows, TEXT)).collect()]
+    expected = [rows[0], (2, "two"), (2, "three"), *rows[3:6], *((i, f"own{i}") for i in range(11, 15)), (14, "last"), (14, "last"), (14, "a\nb")]
+    assert sorted(left) == sorted(expected)
+
+
 def test_long_lines_recur_from_two_documents_on(spark):
     rng = random.Random(4)
     own = [" ".join(sentence(rng, 30, 5000)) for _ in range(4)]

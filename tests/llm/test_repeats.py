@@ -59,6 +59,29 @@ def test_bytes_match_brute_force(spark, seed, group_slices):
     assert any(r["removed"] for r in got)
 
 
+@pytest.mark.parametrize("group_slices", [50_000, 0])
+def test_rows_that_share_a_doc_id_or_have_none(spark, group_slices):
+    texts = [t for _, t in overlapping_texts(5, 30)]
+    ids = [None if k % 7 == 0 else k // 3 for k in range(len(texts))]
+    rows = list(zip(ids, texts, strict=True)) + [(2, texts[7]), (2, texts[7]), (None, texts[8]), (None, texts[8])]
+    docs = with_odd_columns(spark, rows)
+    first = {}
+    split = [(d, (t or "").encode().split()) for d, t in rows]
+    for d, words in split:
+        for s in range(len(words) - 13 if d is not None else 0):
+            first[tuple(words[s : s + 14])] = min(d, first.get(tuple(words[s : s + 14]), d))
+    expected = []
+    for d, words in split:
+        starts = [s for s in range(len(words) - 13) if d is not None and first[tuple(words[s : s + 14])] < d]
+        gone = {s + k for s in starts for k in range(14)}
+        expected.append((str(d), b" ".join(w for k, w in enumerate(words) if k not in gone).decode()))
+    got = drop_repeated_words(docs, window=14, group_slices=group_slices).collect()
+    assert sorted((str(r["doc_id"]), r["text"]) for r in got) == sorted(expected)
+    left = brute_bytes(list(enumerate(t for _, t in rows)), 70)
+    got = drop_repeated_bytes(docs, window=70, group_slices=group_slices).collect()
+    assert sorted((str(r["doc_id"]), bytes(r["content"])) for r in got) == sorted((str(d), left[k][0]) for k, (d, _) in enumerate(rows))
+
+
 def test_empty_table(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     assert drop_repeated_words(none).count() == 0

@@ -16,7 +16,21 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from workforce_analytics.llm.arrow import slices, whole_groups
-from workforce_analytics.llm.repeats import GROUP_SLICES, Measure, covered_runs, find_slices, mix, send_open, shared_slices, written
+from workforce_analytics.llm.repeats import (
+    GROUP_SLICES,
+    RANGES,
+    ROW,
+    Measure,
+    covered_runs,
+    find_slices,
+    found_ranges,
+    keyed,
+    mix,
+    ranges_by_row,
+    send_open,
+    shared_slices,
+    written,
+)
 from workforce_analytics.llm.suffix_sort import Suffixes, hashes_of_runs
 
 ANCHOR_BYTES = 48
@@ -38,7 +52,7 @@ class Bytes:
 
 
 def repeated_ranges(table: pa.Table, window: int) -> Iterator[tuple[int, int, int]]:
-    """Document and byte range of the windows that occur more than once in ``table``."""
+    """Row and byte range of the windows that occur more than once in ``table``."""
     contents = table["content"].to_pylist()
     raw = b"".join(contents)
     lengths = np.fromiter(map(len, contents), np.int64, len(contents))
@@ -62,8 +76,7 @@ def repeated_ranges(table: pa.Table, window: int) -> Iterator[tuple[int, int, in
         begins = np.flatnonzero(np.append(True, (np.diff(hit) > 1) | (np.diff(owner[hit]) > 0)))
         last = hit[np.append(begins[1:], len(hit)) - 1]
         start = table["start"].to_numpy()[owner] + nth
-        docs = table["doc_id"].to_numpy()[owner[last]]
-        yield from zip(docs.tolist(), start[hit[begins]].tolist(), (start[last] + window).tolist(), strict=True)
+        yield from zip(owner[last].tolist(), start[hit[begins]].tolist(), (start[last] + window).tolist(), strict=True)
 
 
 def drop_repeated_bytes(docs: DataFrame, window: int = 400, group_slices: int = GROUP_SLICES) -> DataFrame:
@@ -74,32 +87,30 @@ def drop_repeated_bytes(docs: DataFrame, window: int = 400, group_slices: int =
     UTF-8), ``removed`` (maximal byte ranges, the end excluded) and ``n_bytes``.
 
     A null text is empty; texts shorter than a window stay whole; repeated rows are copies of each
-    other and lose what they share; other columns are ignored; an empty table gives no rows.
+    other and lose what they share, also if they share their doc_id or have none; other columns are ignored; an
+    empty table gives no rows.
     """
     measure = Measure(window, ANCHOR_BYTES, Bytes)
-    docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    # A missing doc_id counts as 0 here: rows are also told apart by their texts, and equal texts lose the same.
+    docs = keyed(docs).withColumn("given_id", F.col("doc_id")).fillna(0, "doc_id")
     shared = shared_slices(written(find_slices(docs, measure)))
     contents, windows = send_open(docs, shared.where("doc_id = first_id AND variants > 1"), measure, group_slices)
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(slices(batches, 250), "anchor"):
-            rows = list(repeated_ranges(table, window))
-            if rows:
-                arrays = [pa.array(column, pa.int64()) for column in zip(*rows, strict=True)]
-                yield pa.RecordBatch.from_arrays(arrays, ["doc_id", "start", "end"])
+            yield from found_ranges(table, repeated_ranges(table, window))
 
     end = F.col("start") + window
-    whole = shared.where("copies > 1").select("doc_id", "start", (end + F.col("windows") - 1).alias("end"))
+    whole = shared.where("copies > 1").select(*ROW, "start", (end + F.col("windows") - 1).alias("end"))
     grouped = contents.repartition("anchor").sortWithinPartitions("anchor")
-    sorted_out = grouped.mapInArrow(compare, "doc_id long, start long, end long")
+    sorted_out = grouped.mapInArrow(compare, RANGES)
     often = windows.groupBy("digest").agg(F.count("*").alias("n")).where("n > 1")
-    single = windows.join(often, "digest").select("doc_id", "start", end.alias("end"))
-    removed = whole.union(sorted_out).union(single).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
+    single = windows.join(often, "digest").select(*ROW, "start", end.alias("end"))
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, 200):
             rows = []
-            for doc_id, text, ranges in zip(*(batch[c].to_pylist() for c in ("doc_id", "text", "ranges")), strict=True):
+            for doc_id, text, ranges in zip(*(batch[c].to_pylist() for c in ("given_id", "text", "ranges")), strict=True):
                 raw = (text or "").encode()
                 runs = covered_runs(*np.array([(r["start"], r["end"]) for r in ranges]).T) if ranges else []
                 edges = [0, *(edge for run in runs for edge in run), len(raw)]
@@ -110,4 +121,4 @@ def drop_repeated_bytes(docs: DataFrame, window: int = 400, group_slices: int =
             arrays = [pa.array(column, t) for column, t in zip(zip(*rows, strict=True), types, strict=True)]
             yield pa.RecordBatch.from_arrays(arrays, ["doc_id", "content", "removed", "n_bytes"])
 
-    return docs.join(removed, "doc_id", "left").mapInArrow(cut, KEPT)
+    return docs.join(ranges_by_row(whole, sorted_out, single), ROW, "left").mapInArrow(cut, KEPT)

@@ -39,6 +39,11 @@ def _words() -> Column:
     return F.when(no_words, F.array("content")).otherwise(F.split(masked, " "))
 
 
+def _text_hash() -> Column:
+    """Tells rows apart that share a doc_id."""
+    return F.xxhash64("text").alias("row")
+
+
 def _lines() -> Column:
     return F.split(F.coalesce(F.col("text"), F.lit("")), "\n")
 
@@ -61,6 +66,7 @@ def _recurring(tokens: DataFrame, min_documents: int, min_constant: float) -> Da
         tokens.join(common, ["leaf", "place", "token"])
         .groupBy("leaf", "doc_id", "row", "line", "fixed")
         .agg(F.collect_list(F.struct("n", F.xxhash64("place", "token").alias("part"))).alias("common"))
+        .withColumn("common", F.when(F.size("common") > F.col("fixed"), F.array_distinct("common")).otherwise(F.col("common")))  # repeated rows
         .where(F.size("common") >= needed)
         .withColumn("least", least)
         .withColumn("constant", constant)
@@ -77,7 +83,7 @@ def _tidy_lines(docs: DataFrame) -> DataFrame:
     """Lines with text: ``doc_id``, ``row``, ``line``, ``content`` and its number of ``tokens``."""
     return (
         docs.where("doc_id IS NOT NULL")
-        .select("doc_id", F.monotonically_increasing_id().alias("row"), F.posexplode(_tidied_lines()).alias("line", "content"))
+        .select("doc_id", _text_hash(), F.posexplode(_tidied_lines()).alias("line", "content"))
         .where("content <> ''")
         .withColumn("tokens", F.length("content") - F.length(F.replace("content", F.lit(" "), F.lit(""))) + 1)
     )
@@ -92,6 +98,7 @@ def line_keys(docs: DataFrame, depth: int = 3) -> DataFrame:
     long = (F.length("content") >= LONG_CHARS) | (F.col("tokens") >= LONG_WORDS)
     keys = _with_leaf(_tidy_lines(docs), depth).select(
         "doc_id",
+        "row",
         "line",
         "leaf",
         F.length("content").alias("chars"),
@@ -104,24 +111,24 @@ def line_keys(docs: DataFrame, depth: int = 3) -> DataFrame:
 
 
 def repeated_long_lines(docs: DataFrame, keys: DataFrame, spare_copies: bool = False) -> DataFrame:
-    """Long lines that a document with a smaller ``doc_id`` also has: ``doc_id``, ``line``.  ``keys`` are the :func:`line_keys`.
+    """Long lines that a document with a smaller ``doc_id`` also has: ``doc_id``, ``row``, ``line``.  ``keys`` are the :func:`line_keys`.
 
     With ``spare_copies``, without those of documents that have half of their text or more from a single other one.
     """
-    long = keys.where("h1 IS NOT NULL").select("doc_id", "line", "chars", "h1", "h2")
+    long = keys.where("h1 IS NOT NULL").select("doc_id", "row", "line", "chars", "h1", "h2")
     shared = long.groupBy("h1", "h2").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id")).where("first_id < last_id")
-    repeated = long.join(shared, ["h1", "h2"]).where("doc_id <> first_id").select("doc_id", "line", "first_id", "chars")
+    repeated = long.join(shared, ["h1", "h2"]).where("doc_id <> first_id").select("doc_id", "row", "line", "first_id", "chars")
     if spare_copies:
         repeated = repeated.checkpoint()
         sizes = docs.groupBy("doc_id").agg(F.sum(F.length("text")).alias("size"))
         common = repeated.groupBy("doc_id", "first_id").agg(F.sum("chars").alias("common"))
         copies = common.join(sizes, "doc_id").where("common * 2 >= size").select("doc_id")
         repeated = repeated.join(copies, "doc_id", "left_anti")
-    return repeated.select("doc_id", "line")
+    return repeated.select("doc_id", "row", "line")
 
 
 def recurring_lines(docs: DataFrame, keys: DataFrame, min_documents: int = 5, depth: int = 3, min_constant: float = 0.7) -> DataFrame:
-    """Lines to drop for their template: ``doc_id``, ``line`` (position from 0).  ``keys`` are the :func:`line_keys`.
+    """Lines to drop for their template: ``doc_id``, ``row``, ``line`` (position from 0).  ``keys`` are the :func:`line_keys`.
 
     See :func:`drop_recurring_lines`.  Work on tokens is left to lines whose leaf holds at least
     ``min_documents`` lines; every count is taken over all documents.
@@ -136,11 +143,11 @@ def recurring_lines(docs: DataFrame, keys: DataFrame, min_documents: int = 5, de
     dropped = []
     while True:
         recurring = _recurring(tokens, min_documents, min_constant).checkpoint()
-        dropped.append(recurring.where("doc_id <> first_id").select("doc_id", "line"))
+        dropped.append(recurring.where("doc_id <> first_id").select("doc_id", "row", "line"))
         if recurring.isEmpty():
             return reduce(DataFrame.union, dropped)
         changed = recurring.select("leaf").distinct()
-        tokens = tokens.join(changed, "leaf", "left_semi").join(recurring, ["leaf", "row", "line"], "left_anti").checkpoint()
+        tokens = tokens.join(changed, "leaf", "left_semi").join(recurring, ["leaf", "doc_id", "row", "line"], "left_anti").checkpoint()
 
 
 def drop_recurring_lines(
@@ -158,12 +165,12 @@ def drop_recurring_lines(
 
     Returns all columns of ``docs`` with the new text, and with ``n_lines`` and ``n_removed``.
 
-    Blank lines always stay; a null text stays null; rows without a doc_id stay as they are; of
-    repeated rows each loses the same lines; an empty table gives no rows.
+    Blank lines always stay; a null text stays null; rows without a doc_id stay as they are; rows that
+    share a doc_id are one document: each loses lines of its own text, none for the others' sake; an empty table gives no rows.
     """
     keys = line_keys(docs, depth)
     dropped = recurring_lines(docs, keys, min_documents, depth, min_constant).union(repeated_long_lines(docs, keys, spare_copies))
-    dropped = dropped.groupBy("doc_id").agg(F.array_sort(F.collect_set("line")).alias("_dropped"))
+    dropped = dropped.groupBy("doc_id", F.col("row").alias("_row")).agg(F.array_sort(F.collect_set("line")).alias("_dropped"))
     lines, at = F.col("_lines"), F.col("_dropped")
     # The runs of lines between dropped ones.
     stops = F.concat(at, F.array(F.size(lines)))
@@ -173,4 +180,4 @@ def drop_recurring_lines(
     text = F.when(at.isNull(), F.col("text")).otherwise(F.array_join(F.flatten(runs), "\n"))
     columns = [text.alias("text") if c == "text" else F.col(c) for c in docs.columns if c not in ("n_lines", "n_removed")]
     counts = [F.size(lines).cast("long").alias("n_lines"), F.coalesce(F.size(at), F.lit(0)).cast("long").alias("n_removed")]
-    return docs.join(dropped, "doc_id", "left").withColumn("_lines", _lines()).select(*columns, *counts)
+    return docs.withColumn("_row", _text_hash()).join(dropped, ["doc_id", "_row"], "left").withColumn("_lines", _lines()).select(*columns, *counts)

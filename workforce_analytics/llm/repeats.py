@@ -13,6 +13,7 @@ windows with the same anchor form a slice, the unit that is counted and compared
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from functools import reduce
 from typing import NamedTuple, Protocol
 
 import numpy as np
@@ -24,7 +25,12 @@ from xxhash import xxh3_64_intdigest, xxh3_128_digest
 from workforce_analytics.llm.arrow import slices
 from workforce_analytics.sources.workspace import work_path
 
-SLICES = "doc_id long, anchor long, content_hash long, start long, windows long"
+SLICES = "doc_id long, text_hash long, anchor long, content_hash long, start long, windows long"
+
+# What a row is found by again: several rows may share a doc_id, and those with the same text are treated alike.
+ROW = ["doc_id", "text_hash"]
+
+RANGES = "doc_id long, text_hash long, start long, end long"
 
 # Open slices of one anchor that a task compares in memory; beyond that their windows are counted by hash.
 GROUP_SLICES = 50_000
@@ -79,13 +85,19 @@ def slice_bounds(hashes: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray
     return at[first], first
 
 
+def keyed(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``text`` and the hash that tells rows with one doc_id apart."""
+    text = F.col("text").cast("string")
+    return docs.select(F.col("doc_id").cast("long"), text.alias("text"), F.xxhash64(text).alias("text_hash"))
+
+
 def find_slices(docs: DataFrame, measure: Measure) -> DataFrame:
-    """All slices of ``docs`` (``doc_id``, ``text``): anchor hash, content hash, first window, number of windows."""
+    """All slices of ``docs`` (see :func:`keyed`, no doc_id missing): anchor hash, content hash, first window, number of windows."""
 
     def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, 200):
             parts = []
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist(), strict=True):
+            for doc_id, text_hash, text in zip(*(batch[c].to_pylist() for c in (*ROW, "text")), strict=True):
                 symbols = measure.read(text)
                 hashes = symbols.anchors()
                 at, first = slice_bounds(hashes, measure.window - measure.anchor + 1)
@@ -95,7 +107,7 @@ def find_slices(docs: DataFrame, measure: Measure) -> DataFrame:
                 ends = first + windows - 1 + measure.window
                 contents = [xxh3_64_intdigest(symbols.content(a, b)) for a, b in zip(first.tolist(), ends.tolist(), strict=True)]
                 columns = hashes[at].view(np.int64), np.array(contents, np.uint64).view(np.int64), first, windows
-                parts.append((np.full(len(at), doc_id), *columns))
+                parts.append((np.full(len(at), doc_id), np.full(len(at), text_hash), *columns))
             if parts:
                 arrays = [pa.array(np.concatenate(column)) for column in zip(*parts, strict=True)]
                 yield pa.RecordBatch.from_arrays(arrays, [c.split()[0] for c in SLICES.split(", ")])
@@ -128,32 +140,45 @@ def shared_slices(found: DataFrame) -> DataFrame:
 def send_open(docs: DataFrame, open_slices: DataFrame, measure: Measure, group_slices: int) -> tuple[DataFrame, DataFrame]:
     """What is compared: contents of the open slices, and windows by hash for anchors with too many of them.
 
-    The first frame has ``doc_id``, ``anchor``, ``start`` and ``content``; the second ``doc_id``,
-    ``start`` and ``digest``, one row per window.
+    The first frame has ``doc_id``, ``text_hash``, ``anchor``, ``start`` and ``content``; the second ``doc_id``,
+    ``text_hash``, ``start`` and ``digest``, one row per window.
     """
     whole = F.col("variants") > group_slices
-    wanted = open_slices.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "start", "windows", whole.alias("whole"))).alias("wanted"))
+    wanted = open_slices.groupBy(*ROW).agg(F.collect_set(F.struct("anchor", "start", "windows", whole.alias("whole"))).alias("wanted"))
 
     def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, 200):
             rows = []
-            for doc_id, text, places in zip(*(batch[c].to_pylist() for c in ("doc_id", "text", "wanted")), strict=True):
+            for doc_id, text_hash, text, places in zip(*(batch[c].to_pylist() for c in (*ROW, "text", "wanted")), strict=True):
                 symbols = measure.read(text)
                 for place in places:
                     start, end = place["start"], place["start"] + place["windows"] - 1 + measure.window
                     if place["whole"]:
                         for at in range(start, start + place["windows"]):
-                            rows.append((doc_id, None, at, xxh3_128_digest(symbols.content(at, at + measure.window))))
+                            rows.append((doc_id, text_hash, None, at, xxh3_128_digest(symbols.content(at, at + measure.window))))
                     else:
-                        rows.append((doc_id, place["anchor"], start, symbols.content(start, end)))
+                        rows.append((doc_id, text_hash, place["anchor"], start, symbols.content(start, end)))
             if rows:
-                types = (pa.int64(), pa.int64(), pa.int64(), pa.binary())
+                types = (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary())
                 arrays = [pa.array(column, t) for column, t in zip(zip(*rows, strict=True), types, strict=True)]
-                yield pa.RecordBatch.from_arrays(arrays, ["doc_id", "anchor", "start", "content"])
+                yield pa.RecordBatch.from_arrays(arrays, [*ROW, "anchor", "start", "content"])
 
-    sent = docs.join(wanted, "doc_id").mapInArrow(send, "doc_id long, anchor long, start long, content binary")
+    sent = docs.join(wanted, ROW).mapInArrow(send, "doc_id long, text_hash long, anchor long, start long, content binary")
     sent = written(sent)
-    return sent.where("anchor IS NOT NULL"), sent.where("anchor IS NULL").select("doc_id", "start", F.col("content").alias("digest"))
+    return sent.where("anchor IS NOT NULL"), sent.where("anchor IS NULL").select(*ROW, "start", F.col("content").alias("digest"))
+
+
+def found_ranges(table: pa.Table, ranges: Iterable[tuple[int, int, int]]) -> Iterator[pa.RecordBatch]:
+    """Ranges, each with its row in ``table``, as batches of :data:`RANGES`."""
+    found = np.array(list(ranges), np.int64).reshape(-1, 3)
+    if len(found):
+        rows = table.select(ROW).take(pa.array(found[:, 0]))
+        yield from rows.append_column("start", pa.array(found[:, 1])).append_column("end", pa.array(found[:, 2])).to_batches()
+
+
+def ranges_by_row(*removed: DataFrame) -> DataFrame:
+    """All ranges of a row as one list, ``ranges``."""
+    return reduce(DataFrame.union, removed).groupBy(*ROW).agg(F.collect_set(F.struct("start", "end")).alias("ranges"))
 
 
 def covered_runs(starts: np.ndarray, ends: np.ndarray) -> list[tuple[int, int]]:

@@ -18,7 +18,21 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from workforce_analytics.llm.arrow import slices, whole_groups
-from workforce_analytics.llm.repeats import GROUP_SLICES, Measure, covered_runs, find_slices, mix, send_open, shared_slices, written
+from workforce_analytics.llm.repeats import (
+    GROUP_SLICES,
+    RANGES,
+    ROW,
+    Measure,
+    covered_runs,
+    find_slices,
+    found_ranges,
+    keyed,
+    mix,
+    ranges_by_row,
+    send_open,
+    shared_slices,
+    written,
+)
 
 ANCHOR_WORDS = 8
 KEPT = "doc_id long, text string, removed array<struct<start:long,end:long>>, n_words long, n_removed long"
@@ -76,7 +90,7 @@ def nodes_at_depth(codes: np.ndarray, depth: int) -> np.ndarray:
 
 
 def repeated_ranges(table: pa.Table, window: int) -> Iterator[tuple[int, int, int]]:
-    """Document and word range of the windows in ``table`` that a document with a smaller id also has."""
+    """Row and word range of the windows in ``table`` that a document with a smaller id also has."""
     numbers: dict[bytes, int] = {}
     texts = [c.split(b" ") for c in table["content"].to_pylist()]
     codes = np.array([numbers.setdefault(w, len(numbers)) for words in texts for w in words], np.int64)
@@ -93,7 +107,7 @@ def repeated_ranges(table: pa.Table, window: int) -> Iterator[tuple[int, int, in
         begins = np.flatnonzero(np.append(True, (np.diff(hit) > 1) | (np.diff(owner[hit]) > 0)))
         last = np.append(begins[1:], len(hit)) - 1
         start = table["start"].to_numpy()[owner[hit]] + nth[hit]
-        yield from zip(doc[hit[begins]].tolist(), start[begins].tolist(), (start[last] + window).tolist(), strict=True)
+        yield from zip(owner[hit[begins]].tolist(), start[begins].tolist(), (start[last] + window).tolist(), strict=True)
 
 
 def drop_repeated_words(docs: DataFrame, window: int = 50, group_slices: int = GROUP_SLICES) -> DataFrame:
@@ -103,28 +117,25 @@ def drop_repeated_words(docs: DataFrame, window: int = 50, group_slices: int = G
     but ASCII white space.  Returns ``doc_id``, ``text`` (the kept words, joined by spaces),
     ``removed`` (word ranges, the end excluded), ``n_words`` and ``n_removed``.
 
-    A null or empty text has no words; texts shorter than a window stay whole; repeated rows of one
-    doc_id do not remove each other; other columns are ignored; an empty table gives no rows.
+    A null or empty text has no words; texts shorter than a window stay whole; rows that share a doc_id
+    do not remove words from each other, whether their texts are equal or not; rows without a doc_id stay whole and
+    remove nothing elsewhere; other columns are ignored; an empty table gives no rows.
     """
     measure = Measure(window, ANCHOR_WORDS, Words)
-    docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    shared = shared_slices(written(find_slices(docs, measure)))
+    docs = keyed(docs)
+    shared = shared_slices(written(find_slices(docs.where("doc_id IS NOT NULL"), measure)))
     contents, windows = send_open(docs, shared.where("doc_id = first_id AND variants > 1"), measure, group_slices)
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "anchor"):
-            rows = list(repeated_ranges(table, window))
-            if rows:
-                arrays = [pa.array(column, pa.int64()) for column in zip(*rows, strict=True)]
-                yield pa.RecordBatch.from_arrays(arrays, ["doc_id", "start", "end"])
+            yield from found_ranges(table, repeated_ranges(table, window))
 
     end = F.col("start") + window
-    whole = shared.where("doc_id > first_id").select("doc_id", "start", (end + F.col("windows") - 1).alias("end"))
+    whole = shared.where("doc_id > first_id").select(*ROW, "start", (end + F.col("windows") - 1).alias("end"))
     grouped = contents.repartition("anchor").sortWithinPartitions("anchor")
-    trees = grouped.mapInArrow(compare, "doc_id long, start long, end long")
+    trees = grouped.mapInArrow(compare, RANGES)
     nodes = windows.groupBy("digest").agg(F.min("doc_id").alias("first_id"))
-    single = windows.join(nodes, "digest").where("doc_id > first_id").select("doc_id", "start", end.alias("end"))
-    removed = whole.union(trees).union(single).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
+    single = windows.join(nodes, "digest").where("doc_id > first_id").select(*ROW, "start", end.alias("end"))
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, 200):
@@ -143,4 +154,4 @@ def drop_repeated_words(docs: DataFrame, window: int = 50, group_slices: int = G
             arrays = [pa.array(column, t) for column, t in zip(zip(*rows, strict=True), types, strict=True)]
             yield pa.RecordBatch.from_arrays(arrays, ["doc_id", "text", "removed", "n_words", "n_removed"])
 
-    return docs.join(removed, "doc_id", "left").mapInArrow(cut, KEPT)
+    return docs.join(ranges_by_row(whole, trees, single), ROW, "left").mapInArrow(cut, KEPT)
