@@ -93,6 +93,13 @@ def _with_leaf(lines: DataFrame, depth: int) -> DataFrame:
     return lines.withColumn("leaf", F.xxhash64("tokens", _masked(F.substring_index("content", " ", depth))))
 
 
+def _written(frame: DataFrame) -> DataFrame:
+    """``frame`` as a table in the shared work folder; Spark knows its size and broadcasts it in joins only while it is small."""
+    path = work_path(frame.sparkSession, "lines")
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def line_keys(docs: DataFrame, depth: int = 3) -> DataFrame:
     """What the counts over all lines need: place, leaf, size, and of long lines two hashes; written to the shared work folder."""
     long = (F.length("content") >= LONG_CHARS) | (F.col("tokens") >= LONG_WORDS)
@@ -105,9 +112,7 @@ def line_keys(docs: DataFrame, depth: int = 3) -> DataFrame:
         F.when(long, F.xxhash64("content")).alias("h1"),
         F.when(long, F.xxhash64(F.lit(2), "content")).alias("h2"),
     )
-    path = work_path(docs.sparkSession, "lines")
-    keys.write.parquet(path)
-    return docs.sparkSession.read.parquet(path)
+    return _written(keys)
 
 
 def repeated_long_lines(docs: DataFrame, keys: DataFrame, spare_copies: bool = False) -> DataFrame:
@@ -136,6 +141,7 @@ def recurring_lines(docs: DataFrame, keys: DataFrame, min_documents: int = 5, de
     ensure_checkpoint_dir(docs.sparkSession)
     lines = _with_leaf(_tidy_lines(docs), depth)
     full = keys.groupBy("leaf").agg(F.count("*").alias("lines")).where(F.col("lines") >= min_documents).select("leaf")
+    full = _written(full)
     words = lines.join(full, "leaf").withColumn("words", _words())
     fixed = F.size(F.array_remove("words", WILDCARD)).alias("fixed")
     tokens = words.select("leaf", "doc_id", "row", "line", fixed, F.posexplode("words").alias("place", "token"))
@@ -170,7 +176,7 @@ def drop_recurring_lines(
     """
     keys = line_keys(docs, depth)
     dropped = recurring_lines(docs, keys, min_documents, depth, min_constant).union(repeated_long_lines(docs, keys, spare_copies))
-    dropped = dropped.groupBy("doc_id", F.col("row").alias("_row")).agg(F.array_sort(F.collect_set("line")).alias("_dropped"))
+    dropped = _written(dropped.groupBy("doc_id", F.col("row").alias("_row")).agg(F.array_sort(F.collect_set("line")).alias("_dropped")))
     lines, at = F.col("_lines"), F.col("_dropped")
     # The runs of lines between dropped ones.
     stops = F.concat(at, F.array(F.size(lines)))
