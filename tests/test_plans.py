@@ -62,3 +62,11 @@ def test_merge_with_a_small_batch_does_not_shuffle_the_target(spark, sf_dir):
     batch = fact.limit(1)
     text = plan(merge_rows(fact, batch, ["Employee_ID", "Snapshot_Date"]))
     assert "BroadcastHashJoin" in text and "LeftAnti" in text
+
+
+def test_star_join_moves_whole_workforce_rows_once(spark, sf_dir):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    lines = plan(reports.star_snapshot(spark, sf_dir)).splitlines()
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    moved = [above for above, below in zip(lines, lines[1:]) if "Exchange hashpartitioning" in above and "Attr_tenure" in below]
+    assert len([line for line in moved if "Job_Code" not in line]) == 1, moved  # the job catalogue is small and broadcast by default

@@ -5,8 +5,10 @@ family from the job catalogue.  The employee dimension adds no column: a row onl
 employee has versions there, once if none.  So the dimension is reduced to a count per employee, and rows are repeated
 last, when all other joins are done.
 
-One id, that of open positions, holds a large part of all rows.  The counts are therefore joined in shares by
-snapshot date, which spreads such an id over several tasks.
+Whole workforce rows move between tasks once.  Pay and counts are both joined by employee and date, so the second join
+finds the rows where the first one left them; only ids and dates move to work out the counts per date.  This also spreads
+the id of open positions, which holds a large part of all rows, over several tasks.  Rows without a date take part under a
+day of their own, on which no pay is looked up.
 """
 
 from __future__ import annotations
@@ -52,10 +54,14 @@ SNAPSHOT_COLUMNS = {
 }
 
 STAR_SNAPSHOT_QUERY = """
-WITH versions AS (
-  SELECT Employee_ID AS person, count(*) AS copies FROM {employee} GROUP BY Employee_ID
-), shares AS (
-  SELECT person, copies, explode(sequence(0, 15)) AS share FROM versions WHERE copies > 1
+WITH fact AS (
+  SELECT *, coalesce(Snapshot_Date, DATE'0001-01-01') AS fact_day FROM {workforce}
+), days AS (
+  SELECT DISTINCT Employee_ID AS person, fact_day AS day FROM fact
+), versions AS (
+  SELECT Employee_ID AS person, count(*) AS copies FROM {employee} GROUP BY Employee_ID HAVING count(*) > 1
+), repeats AS (
+  SELECT days.person, days.day, copies FROM days JOIN versions ON versions.person = days.person
 ), pay AS (
   SELECT Employee_ID AS person, Snapshot_Date AS day, Base_Pay_Amount AS amount, Supervisory_Current_Position_Pay_Grade AS grade
   FROM {compensation}
@@ -63,10 +69,10 @@ WITH versions AS (
   SELECT ID AS code, Job_Family AS family FROM {job}
 ), single AS (
   SELECT COLUMNS, coalesce(copies, 1) AS copies
-  FROM {workforce} AS fact
+  FROM fact
   LEFT JOIN catalogue ON code = Job_Code
-  LEFT JOIN pay ON pay.person = fact.Employee_ID AND day = fact.Snapshot_Date
-  LEFT JOIN shares ON shares.person = fact.Employee_ID AND share = pmod(hash(fact.Snapshot_Date), 16)
+  LEFT JOIN pay ON pay.person = fact.Employee_ID AND pay.day = fact_day AND fact.Snapshot_Date IS NOT NULL
+  LEFT JOIN repeats ON repeats.person = fact.Employee_ID AND repeats.day = fact_day
 )
 SELECT NAMES FROM single LATERAL VIEW explode(sequence(1, copies)) AS copy
 """.replace("COLUMNS", ", ".join(f"{source} AS {name}" for name, source in SNAPSHOT_COLUMNS.items())).replace("NAMES", ", ".join(SNAPSHOT_COLUMNS))
