@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from workforce_analytics.operators import latest
 from workforce_analytics.operators.retention import latest_separations
-from workforce_analytics.plans import reports
+from workforce_analytics.plans import reports, runs
 from workforce_analytics.streaming import missing_employees, separations_stream, snapshot_ingest
 
 
@@ -44,6 +44,16 @@ def test_snapshot_ingest_resumes(spark, tmp_path, data_root):
     assert _rows(quarantined) == sorted(_rows(keyless) * 2)
 
 
+def test_small_files_share_a_batch(spark, tmp_path, data_root):
+    fact = reports.workforce(spark, str(data_root / "sf0.001"))
+    fact.repartition(6).write.parquet(str(tmp_path / "fact_workforce_snapshot.parquet"))
+    sizes = []
+    stream = runs._table_stream(spark, str(tmp_path), "fact_workforce_snapshot")
+    writer = stream.writeStream.foreachBatch(lambda batch, _: sizes.append(batch.count())).trigger(availableNow=True)
+    writer.option("checkpointLocation", str(tmp_path / "k")).start().awaitTermination()
+    assert sizes == [fact.count()]
+
+
 def test_replayed_batch_changes_nothing(spark, tmp_path, data_root):
     fact = reports.workforce(spark, str(data_root / "sf0.001"))
     paths = snapshot_ingest.IngestPaths(str(tmp_path / "c"), str(tmp_path / "q"), str(tmp_path / "k"))

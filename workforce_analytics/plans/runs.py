@@ -142,11 +142,11 @@ def leaver_erasure(spark: SparkSession, data_dir: str, cutoff: dt.date | str) ->
 
 
 def _table_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A file stream over ``<data_dir>/<name>.parquet``, one file per micro-batch."""
+    """A file stream over ``<data_dir>/<name>.parquet`` in micro-batches of about two gigabytes, however many files hold them."""
     schema = tables.read_parquet_table(spark, data_dir, name).schema
     return (
         spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", 1)
+        .option("maxBytesPerTrigger", 2 << 30)
         .parquet(f"{data_dir.rstrip('/')}/{name}[.]parquet")
     )
 
