@@ -70,3 +70,14 @@ def test_star_join_moves_whole_workforce_rows_once(spark, sf_dir):
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     moved = [above for above, below in zip(lines, lines[1:]) if "Exchange hashpartitioning" in above and "Attr_tenure" in below]
     assert len([line for line in moved if "Job_Code" not in line]) == 1, moved  # the job catalogue is small and broadcast by default
+
+
+def test_merge_does_not_gather_a_table_by_its_partitions(spark, sf_dir):
+    from workforce_analytics.sources.sinks import touched_partitions, write_table
+
+    fact = reports.workforce(spark, sf_dir)
+    write_table(fact, "merged_by_date", partition_by=["Snapshot_Date"])
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    text = plan(touched_partitions(spark, "merged_by_date", fact.where("Record_ID % 7 = 0")))
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in text and "SortMergeJoin" not in text

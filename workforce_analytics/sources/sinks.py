@@ -100,7 +100,8 @@ def touched_partitions(spark: SparkSession, target: str, batch: DataFrame) -> Da
     same = F.lit(True)
     for i, c in enumerate(by):
         same = same & quoted(c).eqNullSafe(F.col(f"_in{i}"))
-    return table.join(values, same, "left_semi")
+    # A table has few partitions; without the broadcast all its rows would be gathered by partition value.
+    return table.join(F.broadcast(values), same, "left_semi")
 
 
 def replace_partitions(spark: SparkSession, target: str, rows: DataFrame, fmt: str = "parquet") -> DataFrame:
