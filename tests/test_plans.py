@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from workforce_analytics.plans import reports
+import pytest
+
+from workforce_analytics.plans import reports, runs
 
 
 def plan(df) -> str:
@@ -64,9 +66,10 @@ def test_merge_with_a_small_batch_does_not_shuffle_the_target(spark, sf_dir):
     assert "BroadcastHashJoin" in text and "LeftAnti" in text
 
 
-def test_star_join_moves_whole_workforce_rows_once(spark, sf_dir):
+@pytest.mark.parametrize("query", [reports.star_snapshot, runs.source_sql])
+def test_star_join_moves_whole_workforce_rows_once(spark, sf_dir, query):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    lines = plan(reports.star_snapshot(spark, sf_dir)).splitlines()
+    lines = plan(query(spark, sf_dir)).splitlines()
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     moved = [above for above, below in zip(lines, lines[1:]) if "Exchange hashpartitioning" in above and "Attr_tenure" in below]
     assert len([line for line in moved if "Job_Code" not in line]) == 1, moved  # the job catalogue is small and broadcast by default
