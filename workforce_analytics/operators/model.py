@@ -23,8 +23,9 @@ from pyspark.sql import functions as F
 
 from workforce_analytics.functions.columns import GOLD_BINDING, ColumnBinding, numeric, quoted
 from workforce_analytics.operators.latest import current_snapshots
+from workforce_analytics.operators.regressions import Setting, fit_together
 from workforce_analytics.operators.retention import labelled_snapshots
-from workforce_analytics.sources.workspace import ensure_checkpoint_dir
+from workforce_analytics.sources.sinks import stage
 
 LABEL = "left_90d"
 HORIZON_DAYS = 90
@@ -87,13 +88,14 @@ def training_rows(
 ) -> DataFrame:
     """Labelled model rows up to ``until``: ids, date, label and inputs.
 
-    They are checkpointed once to the shared folder: every fit and evaluation iterates over them, and the
-    labels come from windows and joins not worth recomputing.
+    They are written once to the shared folder: every fit and evaluation iterates over them, and the
+    labels come from windows and joins not worth recomputing.  Each file is in order of date, so that a reader of
+    a few months skips the rest.
     """
     rows = model_features(labelled_snapshots(df, separations, HORIZON_DAYS, LABEL, binding, until), binding)
     keys = [quoted(binding(role)) for role in ("record_id", "employee_id", "event_date")]
-    ensure_checkpoint_dir(df.sparkSession)
-    return rows.select(*keys, LABEL, F.col(LABEL).cast("double").alias("label"), *feature_names(rows)).checkpoint(eager=True)
+    rows = rows.select(*keys, LABEL, F.col(LABEL).cast("double").alias("label"), *feature_names(rows))
+    return stage(rows.sortWithinPartitions(quoted(binding("event_date"))), "training-rows")
 
 
 def fit(rows: DataFrame, reg_param: float = 0.01, elastic_net: float = 0.0) -> PipelineModel:
@@ -198,19 +200,20 @@ def time_ordered_tuning(
     """
     train_until = dt.date.fromisoformat(str(train_until or evaluation_windows(df, binding)[0]))
     rows = training_rows(df, separations, binding, train_until)
-    month = F.trunc(quoted(binding("event_date")), "month")
-    settings = [(float(reg), float(enet)) for reg in reg_params for enet in elastic_nets]
-    scores: dict[tuple[float, float], list[float]] = {setting: [] for setting in settings}
-    for train_before, first, last in validation_folds(train_until, folds, validation_months):
-        train, valid = rows.where(month < F.lit(train_before)), rows.where(month.between(F.lit(first), F.lit(last)))
-        prepared = preparation(feature_names(rows)).fit(train)
-        train, valid = prepared.transform(train), prepared.transform(valid)
-        for setting in settings:
-            scores[setting].append(auc(leave_probability(classifier(*setting).fit(train), valid)))
-    means = {setting: sum(found) / len(found) for setting, found in scores.items()}
-    best = max(settings, key=means.get)
+    date = binding("event_date")
+    pairs = [(float(reg), float(enet)) for reg in reg_params for enet in elastic_nets]
+    months = validation_folds(train_until, folds, validation_months)
+    settings = [Setting(before - dt.timedelta(days=1), *pair) for before, _, _ in months for pair in pairs]
+    fitted = iter(fit_together(rows, date, LABEL, feature_names(rows), settings))
+    scores: dict[tuple[float, float], list[float]] = {pair: [] for pair in pairs}
+    for _, first, last in months:
+        valid = rows.where((quoted(date) >= F.lit(first)) & (quoted(date) < F.add_months(F.lit(last), 1)))
+        for pair in pairs:
+            scores[pair].append(auc(valid.select("label", next(fitted).probability().alias("leave_probability"))))
+    means = {pair: sum(found) / len(found) for pair, found in scores.items()}
+    best = max(pairs, key=means.get)
     return df.sparkSession.createDataFrame(
-        [(*s, folds, means[s], min(scores[s]), max(scores[s]), s == best) for s in settings],
+        [(*s, folds, means[s], min(scores[s]), max(scores[s]), s == best) for s in pairs],
         "reg_param double, elastic_net double, folds int, mean_auc double, min_auc double, max_auc double, chosen boolean",
     )
 

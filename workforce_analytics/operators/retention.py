@@ -1,8 +1,7 @@
 """Leaving and staying: realised attrition, separations, cohorts, survival and score backtests.
 
-Labels ("left within N days") are found without pairing snapshots with separations: each
-employee's snapshot dates and termination dates form one timeline, and a window gives every
-snapshot the next termination strictly after it.
+Labels ("left within N days") come from the few employees and dates that a separation follows in time; only ids and
+dates move to find them, and they are joined to the snapshots afterwards.
 """
 
 from __future__ import annotations
@@ -20,19 +19,11 @@ from workforce_analytics.operators.scores import attrition_columns
 VOLUNTARY = "Voluntary"
 
 
-def next_termination(rows: DataFrame, separations: DataFrame, emp: str, date: str) -> DataFrame:
-    """``rows`` (one per employee and date) with ``next_termination``: the employee's earliest
-    termination date strictly after ``date``, or NULL."""
-    keyed = rows.select(F.col(emp), F.col(date).alias("_d"), F.lit(1).alias("_is_row"), F.lit(None).cast("date").alias("_t"))
-    terms = separations.select(
-        F.col("Employee_ID").alias(emp), F.col("Termination_Date").alias("_d"), F.lit(0).alias("_is_row"), F.col("Termination_Date").alias("_t")
-    )
-    window = Window.partitionBy(emp).orderBy(F.col("_d").desc(), F.col("_is_row").desc()).rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    timeline = keyed.unionByName(terms).withColumn("next_termination", F.min("_t").over(window))
-    found = timeline.where(F.col("_is_row") == 1).select(F.col(emp), F.col("_d").alias(date), "next_termination")
-    return rows.join(found, [emp, date], "left")
+def leaving_days(df: DataFrame, separations: DataFrame, emp: str, date: str, horizon_days: int) -> DataFrame:
+    """Each employee and date of ``df``, once, after which the employee leaves within ``horizon_days`` days."""
+    exits = separations.select(F.col("Employee_ID").alias("_leaver"), F.col("Termination_Date").alias("_exit")).distinct()
+    soon = (F.col("_exit") > quoted(date)) & (F.col("_exit") <= F.date_add(quoted(date), horizon_days))
+    return df.select(quoted(emp), quoted(date)).join(exits, (quoted(emp) == F.col("_leaver")) & soon).select(quoted(emp), quoted(date)).distinct()
 
 
 def observable_until(df: DataFrame, binding: ColumnBinding = GOLD_BINDING) -> Column:
@@ -55,9 +46,8 @@ def labelled_snapshots(
     if until is not None:
         bound = until if isinstance(until, Column) else F.lit(str(until)).cast("date")
         rows = rows.where(quoted(date) <= bound)
-    withnext = next_termination(rows, separations, emp, date)
-    left = F.col("next_termination").isNotNull() & (F.col("next_termination") <= F.date_add(quoted(date), horizon_days))
-    return withnext.withColumn(label, left.cast("int")).drop("next_termination")
+    leaving = leaving_days(df.where(real_employee(binding)), separations, emp, date, horizon_days).withColumn("_leaves", F.lit(1))
+    return rows.join(leaving, [emp, date], "left").withColumn(label, F.coalesce("_leaves", F.lit(0))).drop("_leaves")
 
 
 def _leave_summary(scored: DataFrame, group: list) -> DataFrame:
