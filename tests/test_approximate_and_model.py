@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from workforce_analytics.operators import model, scores
 from workforce_analytics.operators.latest import current_snapshots
+from workforce_analytics.operators.regressions import Regression
 from workforce_analytics.operators.retention import labelled_snapshots
 from workforce_analytics.plans import reports
 
@@ -103,3 +104,4 @@ def test_only_better_models_are_promoted(spark, data_root, tmp_path):
     assert rows[1]["promoted"] and rows[1]["current_auc"] is None
     assert rows[2]["promoted"] == (rows[2]["new_auc"] > rows[2]["current_auc"])
     assert {path.name for path in tmp_path.iterdir()} == {str(r["refresh_date"]) for r in rows if r["promoted"]}
+    assert all(Regression.load(spark, str(path)).inputs for path in tmp_path.iterdir())

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from workforce_analytics.functions.columns import GOLD_BINDING, ColumnBinding, numeric, quoted
 from workforce_analytics.operators.latest import current_snapshots
-from workforce_analytics.operators.regressions import Setting, fit_together
+from workforce_analytics.operators.regressions import Regression, Setting, fit_together
 from workforce_analytics.operators.retention import labelled_snapshots
 from workforce_analytics.sources.sinks import stage
 
@@ -228,23 +228,34 @@ def quarterly_refresh(
     per date; the model in use is loaded from there for every comparison and stays as it is if the new one isn't better.
     """
     spark = df.sparkSession
-    date = quoted(binding("event_date"))
+    date = binding("event_date")
     rows = training_rows(df, separations, binding)
+    per_date = rows.groupBy(quoted(date)).agg(F.count("*"), F.sum(LABEL)).collect()
+    days = sorted(refresh_dates)
+    learnt = {day: day - dt.timedelta(days=270) for day in days}
+    counts = {day: sum(n for at, n, _ in per_date if at <= learnt[day]) for day in days}
+    taught = [day for day in days if counts[day]]
+    models = fit_together(rows, date, LABEL, feature_names(rows), [Setting(learnt[day]) for day in taught]) if taught else []
+    fitted = dict(zip(taught, models, strict=True))
     in_use, report = None, []
-    for day in sorted(refresh_dates):
-        learnt, judged_from, judged_to = (day - dt.timedelta(days=n) for n in (270, 180, 90))
-        train, judge = rows.where(date <= F.lit(learnt)), rows.where((date > F.lit(judged_from)) & (date <= F.lit(judged_to)))
-        judging_rows, leavers = judge.agg(F.count("*"), F.coalesce(F.sum(LABEL), F.lit(0))).first()
-        training = train.count()
-        model = fit(train) if training else None
+    for day in days:
+        judged_from, judged_to = (day - dt.timedelta(days=n) for n in (180, 90))
+        judge = rows.where((quoted(date) > F.lit(judged_from)) & (quoted(date) <= F.lit(judged_to)))
+        judged = [(n, left) for at, n, left in per_date if judged_from < at <= judged_to]
+        judging_rows, leavers = (sum(numbers) for numbers in zip(*judged, strict=True)) if judged else (0, 0)
+        training, model = counts[day], fitted.get(day)
         comparable = 0 < leavers < judging_rows
-        new_auc = auc(leave_probability(model, judge)) if model and comparable else None
-        current_auc = auc(leave_probability(PipelineModel.load(in_use), judge)) if in_use and comparable else None
+
+        def judged_auc(one: Regression, judge: DataFrame = judge) -> float:
+            return auc(judge.select("label", one.probability().alias("leave_probability")))
+
+        new_auc = judged_auc(model) if model and comparable else None
+        current_auc = judged_auc(Regression.load(spark, in_use)) if in_use and comparable else None
         better = in_use is None or (None not in (new_auc, current_auc) and new_auc > current_auc)
         promoted = model is not None and better
         if promoted:
             in_use = f"{folder}/{day.isoformat()}"
-            model.save(in_use)
+            model.save(spark, in_use)
         report.append((day, training, judging_rows, leavers, current_auc, new_auc, promoted))
     return spark.createDataFrame(
         report,
