@@ -33,6 +33,13 @@ def test_band_statistics_are_broadcast(spark, sf_dir):
     assert "BroadcastHashJoin" in text
 
 
+def test_rows_are_not_gathered_by_pay_band(spark, sf_dir):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    text = plan(reports.compensation_anomaly(spark, sf_dir))
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in text and "SortMergeJoin" not in text
+
+
 def test_health_has_no_pairwise_join(spark, sf_dir):
     text = plan(reports.workforce_health(spark, sf_dir))
     assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text

@@ -65,3 +65,11 @@ def test_the_open_position_id_is_spread(spark, skewed_dir, split_early):
     shares = [r["count"] for r in placed.groupBy("employee_id", "task").count().where("employee_id = 99999999").collect()]
     spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert max(shares) < sum(shares) / 2 and len(shares) > 3
+
+
+def test_rows_of_a_person_stay_together_in_the_star_join(spark, skewed_dir, split_early):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    placed = reports.star_snapshot(spark, skewed_dir).select("employee_id", F.spark_partition_id().alias("task")).distinct()
+    most = placed.where("employee_id <> 99999999").groupBy("employee_id").count().agg(F.max("count")).first()[0]
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert most == 1

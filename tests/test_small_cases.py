@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 
 import pytest
 
 from workforce_analytics.operators import headcount, history, quality, retention
+from workforce_analytics.plans import reports
+from workforce_analytics.sources import star
 
 D = dt.date
 SCHEMA = "Record_ID long, Employee_ID long, Snapshot_Date date, HR_Sector string, Load_Timestamp timestamp"
@@ -140,3 +143,21 @@ def test_small_groups_are_counted_exactly(spark):
     fact = spark.range(40_000).selectExpr("id AS Employee_ID", "CAST(id % 4000 AS STRING) AS HR_Sector", "DATE'2024-01-31' AS Snapshot_Date")
     counts = headcount.approx_distinct_employees_by_unit_month(fact).groupBy("approx_employees").count().collect()
     assert [tuple(r) for r in counts] == [(10, 4000)]
+
+
+def test_star_join_of_people_open_positions_and_missing_keys(spark, sf_dir):
+    first, second = D(2024, 1, 31), D(2024, 2, 29)
+    rows = [(1, first), (1, second), (1, None), (99999999, first), (99999999, second), (99999999, None), (None, first)]
+    schema = reports.workforce(spark, sf_dir).select("Employee_ID", "Snapshot_Date", "Wage").schema
+    fact = spark.createDataFrame([(*row, None) for row in rows], schema)
+    others = [c for c in reports.workforce(spark, sf_dir).columns if c not in fact.columns]
+    fact = fact.selectExpr("*", *[f"NULL AS {c}" for c in others])
+    pay = "Employee_ID long, Snapshot_Date date, Base_Pay_Amount double, Supervisory_Current_Position_Pay_Grade string"
+    pays = spark.createDataFrame([(1, first, 10.0, "A"), (1, first, 11.0, "A"), (99999999, second, 20.0, "B")], pay)
+    people = spark.createDataFrame([(1,), (99999999,), (99999999,)], "Employee_ID long")
+    out = star.star_snapshot(fact, pays, people, spark.createDataFrame([], "ID long, Job_Family string"))
+    got = Counter(map(tuple, out.select("employee_id", "snapshot_date", "compensation_amount").collect()))
+    open_positions = [(99999999, first, None), (99999999, second, 20.0), (99999999, None, None)]
+    assert got == Counter(
+        [(1, first, 10.0), (1, first, 11.0), (1, second, None), (1, None, None), *open_positions, *open_positions, (None, first, None)]
+    )

@@ -5,16 +5,17 @@ family from the job catalogue.  The employee dimension adds no column: a row onl
 employee has versions there, once if none.  So the dimension is reduced to a count per employee, and rows are repeated
 last, when all other joins are done.
 
-Whole workforce rows move between tasks once.  Pay and counts are both joined by employee and date, so the second join
-finds the rows where the first one left them; only ids and dates move to work out the counts per date.  This also spreads
-the id of open positions, which holds a large part of all rows, over several tasks.  Rows without a date take part under a
-day of their own, on which no pay is looked up.
+Whole workforce rows move between tasks once, by employee, and stay together afterwards, so that totals per employee can
+be worked out where the rows are.  The id of open positions holds a large part of all rows, so its rows, and those
+without an id, are spread by date: ``place`` is their date, and the same day for everybody else.  Pay is found by
+employee and place first; only then are dates compared.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from workforce_analytics.functions.expressions import OPEN_POSITION_ID
 from workforce_analytics.sources.tables import (
     COMPENSATION_TABLE,
     EMPLOYEE_TABLE,
@@ -53,29 +54,33 @@ SNAPSHOT_COLUMNS = {
     "hiring_velocity_score": _double("Attr_prmtn"),
 }
 
-STAR_SNAPSHOT_QUERY = """
+ANY_DAY = "DATE'0001-01-01'"
+
+STAR_SNAPSHOT_QUERY = f"""
 WITH fact AS (
-  SELECT *, coalesce(Snapshot_Date, DATE'0001-01-01') AS fact_day FROM {workforce}
-), days AS (
-  SELECT DISTINCT Employee_ID AS person, fact_day AS day FROM fact
+  SELECT *, CASE WHEN Employee_ID <> {OPEN_POSITION_ID} THEN {ANY_DAY} ELSE coalesce(Snapshot_Date, {ANY_DAY}) END AS place FROM {{workforce}}
+), places AS (
+  SELECT DISTINCT place AS day FROM fact
 ), versions AS (
-  SELECT Employee_ID AS person, count(*) AS copies FROM {employee} GROUP BY Employee_ID HAVING count(*) > 1
+  SELECT Employee_ID AS person, count(*) AS copies FROM {{employee}} GROUP BY Employee_ID HAVING count(*) > 1
 ), repeats AS (
-  SELECT days.person, days.day, copies FROM days JOIN versions ON versions.person = days.person
+  SELECT /*+ BROADCAST(places) */ person, day, copies FROM versions JOIN places ON person = {OPEN_POSITION_ID} OR day = {ANY_DAY}
 ), pay AS (
-  SELECT Employee_ID AS person, Snapshot_Date AS day, Base_Pay_Amount AS amount, Supervisory_Current_Position_Pay_Grade AS grade
-  FROM {compensation}
+  SELECT
+    Employee_ID AS person, CASE WHEN Employee_ID <> {OPEN_POSITION_ID} THEN {ANY_DAY} ELSE Snapshot_Date END AS area, Snapshot_Date AS day,
+    Base_Pay_Amount AS amount, Supervisory_Current_Position_Pay_Grade AS grade
+  FROM {{compensation}}
 ), catalogue AS (
-  SELECT ID AS code, Job_Family AS family FROM {job}
+  SELECT ID AS code, Job_Family AS family FROM {{job}}
 ), single AS (
-  SELECT COLUMNS, coalesce(copies, 1) AS copies
+  SELECT {', '.join(f'{source} AS {name}' for name, source in SNAPSHOT_COLUMNS.items())}, coalesce(copies, 1) AS copies
   FROM fact
   LEFT JOIN catalogue ON code = Job_Code
-  LEFT JOIN pay ON pay.person = fact.Employee_ID AND pay.day = fact_day AND fact.Snapshot_Date IS NOT NULL
-  LEFT JOIN repeats ON repeats.person = fact.Employee_ID AND repeats.day = fact_day
+  LEFT JOIN pay ON pay.person = fact.Employee_ID AND area = place AND date_diff(pay.day, fact.Snapshot_Date) = 0
+  LEFT JOIN repeats ON repeats.person = fact.Employee_ID AND repeats.day = place
 )
-SELECT NAMES FROM single LATERAL VIEW explode(sequence(1, copies)) AS copy
-""".replace("COLUMNS", ", ".join(f"{source} AS {name}" for name, source in SNAPSHOT_COLUMNS.items())).replace("NAMES", ", ".join(SNAPSHOT_COLUMNS))
+SELECT {', '.join(SNAPSHOT_COLUMNS)} FROM single LATERAL VIEW explode(sequence(1, copies)) AS copy
+"""
 
 
 def star_snapshot_query(
